@@ -1,0 +1,30 @@
+"""Join helpers.
+
+``bounded_broadcast`` broadcasts a dimension only after counting it: a side at
+or under ``max_rows`` is shipped to every task; a larger one is left to a
+shuffle join (and to adaptive execution, which may still broadcast it from
+runtime sizes).  The count is an action over the small side only.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest dimension shipped whole to every task.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(small)`` when it has at most ``max_rows`` rows, else ``small``."""
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
+
+
+def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
+    """Join condition equating ``cols`` with NULL equal to NULL."""
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(right[c])
+        cond = term if cond is None else cond & term
+    return cond
