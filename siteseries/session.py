@@ -1,9 +1,16 @@
 """Session settings and the shared output folder.
 
-Jobs that own a table write it under ``<root>/tables/<name>``.  The root is the
-``siteseries.tables.dir`` setting when present, else the cluster's shared
-checkpoint folder (``spark.checkpoint.dir``).  Both must name storage every
-executor can reach; nothing here falls back to a machine-local folder.
+Jobs that own a table write it under ``<root>/<name>``.  The root is read from
+the session, first match wins:
+
+1. ``siteseries.tables.dir``;
+2. ``spark.checkpoint.dir`` (the cluster's shared checkpoint folder), plus
+   ``/tables``;
+3. the ``SparkContext`` checkpoint folder, plus ``/tables``;
+4. ``spark.sql.warehouse.dir``, plus ``/siteseries``.
+
+All of these name storage every executor can reach on a cluster; nothing here
+creates or falls back to a machine-local folder.
 """
 
 from __future__ import annotations
@@ -29,31 +36,16 @@ def apply_recommended(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session, or an error."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} (or {TABLES_CONF}) to a folder shared by all executors"
-        )
-    return root.rstrip("/")
-
-
 def tables_root(spark: SparkSession) -> str:
     """Folder under which jobs write the tables they own."""
     root = spark.conf.get(TABLES_CONF, None)
     if root:
         return root.rstrip("/")
-    return checkpoint_root(spark) + "/tables"
+    checkpoint = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if checkpoint:
+        return checkpoint.rstrip("/") + "/tables"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/siteseries"
 
 
 def table_path(spark: SparkSession, name: str) -> str:
     return f"{tables_root(spark)}/{name}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext`` checkpointing at the configured shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
