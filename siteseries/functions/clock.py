@@ -88,27 +88,20 @@ def add_hours(ts: Column, hours: int | Column) -> Column:
 
 
 def wall_clock(col: Column | str) -> Column:
-    """Text ``yyyy-MM-ddTHH:mm`` (no zone) to a zone-free timestamp; else NULL."""
-    c = F.col(col) if isinstance(col, str) else col
-    def part(i):
-        return F.regexp_extract(c, _WALL_MINUTES, i).cast("int")
+    """Text ``yyyy-MM-ddTHH:mm`` (no zone) to a zone-free timestamp; else NULL.
 
-    return F.when(
-        c.rlike(_WALL_MINUTES),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), F.lit(0)),
-    )
+    The pattern check rejects other layouts; the cast rejects impossible
+    dates such as February 30.  A zone-free cast never consults the session
+    time zone.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.rlike(_WALL_MINUTES), c.try_cast("timestamp_ntz"))
 
 
 def wall_clock_seconds(col: Column | str) -> Column:
     """The wall clock written at the start of ``yyyy-MM-ddTHH:mm:ss...``, offset ignored."""
     c = F.col(col) if isinstance(col, str) else col
-    def part(i):
-        return F.regexp_extract(c, _WALL_SECONDS_PREFIX, i).cast("int")
-
-    return F.when(
-        c.rlike(_WALL_SECONDS_PREFIX),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
-    )
+    return F.when(c.rlike(_WALL_SECONDS_PREFIX), F.substring(c, 1, 19).try_cast("timestamp_ntz"))
 
 
 def format_wall_minutes(ts: Column) -> Column:

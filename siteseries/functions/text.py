@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import html as _html
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,30 +9,24 @@ from pyspark.sql import functions as F
 _SPACE = "[\\s\\u00A0]"
 
 
-@F.pandas_udf("string")
-def _unescape(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: None if t is None else _html.unescape(t))
+#: JVM-side HTML4 unescaping (Apache Commons Text, on Spark's classpath).
+_UNESCAPER = ("org.apache.commons.text.StringEscapeUtils", "unescapeHtml4")
 
 
 def decode_entities(col: Column) -> Column:
-    """Decode HTML character references (``&amp;``, ``&#233;``, ``&eacute;`` ...).
+    """Decode HTML character references (``&amp;``, ``&#233;``, ``&eacute;``, ``&apos;`` ...).
 
-    Only text holding ``&`` goes through the Arrow-batched Python helper;
-    everything else stays a JVM expression.
+    Runs inside the JVM through ``reflect``, so it also works inside
+    higher-order functions and never leaves whole-stage code for Python.
     """
-    return F.when(col.contains("&"), _unescape(col)).otherwise(col)
-
-
-@F.pandas_udf("array<string>")
-def _unescape_each(lists: pd.Series) -> pd.Series:
-    return lists.map(
-        lambda xs: None if xs is None else [None if t is None else _html.unescape(t) for t in xs]
-    )
+    text = F.replace(col, F.lit("&apos;"), F.lit("'"))
+    decoded = F.reflect(F.lit(_UNESCAPER[0]), F.lit(_UNESCAPER[1]), text)
+    return F.when(col.contains("&"), decoded).otherwise(col)
 
 
 def decode_entities_each(col: Column) -> Column:
     """:func:`decode_entities` applied to every element of an array of text."""
-    return F.when(F.exists(col, lambda t: t.contains("&")), _unescape_each(col)).otherwise(col)
+    return F.transform(col, decode_entities)
 
 
 def strip_tags(col: Column) -> Column:

@@ -24,11 +24,15 @@ SITE_STRUCT = "struct<labels: int, temperature_2m: double, relative_humidity_2m:
 
 
 def per_site_hours(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Stage 1: row count and measures per ``(keys, labels)``."""
-    return rows.groupBy(*keys, "labels").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.struct(F.col("labels"), *[F.col(m) for m in measures])).alias("site"),
+    """Stage 1: row count and measures per ``(keys, labels)``.
+
+    Only groups with exactly one row are used, so each measure's ``max`` is
+    that row's value; plain numeric aggregates keep this a hash aggregate.
+    """
+    per_site = rows.groupBy(*keys, "labels").agg(
+        F.count(F.lit(1)).alias("n"), *[F.max(m).alias(m) for m in measures]
     )
+    return per_site.select(*keys, "labels", "n", F.struct("labels", *measures).alias("site"))
 
 
 def hour_summary(per_site: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,26 +45,50 @@ def hour_summary(per_site: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def align_sites(rows: DataFrame, site_count: int, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Hours where each of ``site_count`` sites has exactly one row: ``keys..., sites``."""
-    summary = hour_summary(per_site_hours(rows, keys, measures), keys)
-    kept = summary.where((F.col("sites_present") == site_count) & (F.col("sites_repeated") == 0))
+def _site_set(per_site: DataFrame) -> DataFrame:
+    """One row: the number of sites with rows and their labels (at most one entry per site)."""
+    return per_site.agg(
+        F.countDistinct("labels").alias("_site_count"),
+        F.array_sort(F.collect_set("labels")).alias("_all_labels"),
+    ).withColumn("_one", F.lit(1))
+
+
+def _with_site_set(summary: DataFrame, per_site: DataFrame) -> DataFrame:
+    # Attach the one-row site set to every hour: a broadcast of one row.
+    return summary.withColumn("_one", F.lit(1)).join(F.broadcast(_site_set(per_site)), "_one").drop("_one")
+
+
+def align_sites(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Hours where every site that has rows has exactly one: ``keys..., sites``.
+
+    The number of sites is computed inside the plan, so no driver round trip
+    is needed before the alignment runs.
+    """
+    per_site = per_site_hours(rows, keys, measures)
+    summary = _with_site_set(hour_summary(per_site, keys), per_site)
+    kept = summary.where((F.col("sites_present") == F.col("_site_count")) & (F.col("sites_repeated") == 0))
     return kept.select(*keys, "sites")
 
 
-def alignment_gaps(rows: DataFrame, labels: list[int], keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def alignment_gaps(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Hours some site has but alignment drops, with the sites that caused it."""
-    summary = hour_summary(per_site_hours(rows, keys, measures), keys)
-    all_labels = F.array(*[F.lit(int(v)) for v in sorted(labels)]) if labels else F.array().cast("array<int>")
+    per_site = per_site_hours(rows, keys, measures)
+    summary = _with_site_set(hour_summary(per_site, keys), per_site)
     dropped = summary.where(
-        (F.col("sites_present") != len(labels)) | (F.col("sites_repeated") > 0)
+        (F.col("sites_present") != F.col("_site_count")) | (F.col("sites_repeated") > 0)
     )
     return dropped.select(
         *keys, "sites_present", "sites_repeated",
-        F.array_sort(F.array_except(all_labels, F.col("_seen_labels"))).alias("missing_labels"),
+        F.array_sort(F.array_except(F.col("_all_labels"), F.col("_seen_labels"))).alias("missing_labels"),
     )
 
 
+def labels_of(aligned: DataFrame) -> list[int]:
+    """Site labels of an aligned table, read from one row (every row holds every site)."""
+    first = aligned.select(F.transform("sites", lambda s: s["labels"]).alias("l")).limit(1).collect()
+    return list(first[0]["l"]) if first else []
+
+
 def spread_sites(aligned: DataFrame, labels: list[int], measures: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Wide form: for each label ascending, one column per measure named ``<measure>_<label>``."""
     cols = [F.col(k) for k in keys]

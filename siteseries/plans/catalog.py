@@ -119,7 +119,9 @@ def build_active_sites(catalog: DataFrame) -> DataFrame:
 
 
 def active_sites_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_active_sites(catalog_of(spark, data_dir))
+    """The active-site dimension, cached: jobs join it several times (broadcast
+    size check, label lookup), and its plan re-parses the stored pages."""
+    return build_active_sites(catalog_of(spark, data_dir)).cache()
 
 
 # ---------------------------------------------------------------- jobs

@@ -33,9 +33,9 @@ def join_weather_power(aligned: DataFrame, power_rows: DataFrame) -> DataFrame:
     return joined.select(*TABLE_COLUMNS)
 
 
-def _write_wide_table(joined: DataFrame, labels: list[int], name: str) -> None:
+def _write_wide_table(joined: DataFrame, name: str) -> None:
     cols = [F.col("ordinal"), F.col("time")]
-    for i, label in enumerate(sorted(labels)):
+    for i, label in enumerate(align.labels_of(joined)):
         for m in weather.MEASURES:
             cols.append(F.col("sites")[i][m].alias(f"{m}_{label}"))
     cols += [F.col("zone"), F.col("Wind"), F.col("Year"), F.col("MonthDay")]
@@ -43,10 +43,10 @@ def _write_wide_table(joined: DataFrame, labels: list[int], name: str) -> None:
 
 
 def build_training(spark: SparkSession, data_dir: str):
-    aligned, labels = weather.wide_weather_of(spark, data_dir)
+    aligned = weather.wide_weather_of(spark, data_dir)
     clean = power.clean_power_of(spark, data_dir)
     train_power = clean.where(~in_holdout(F.col("time")))
-    return join_weather_power(aligned, train_power), train_power, labels
+    return join_weather_power(aligned, train_power), train_power
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +55,10 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes ``training_power`` (the clean power rows used) and
     ``training_table`` (weather columns spread per site, then power).
     """
-    joined, train_power, labels = build_training(spark, data_dir)
+    joined, train_power = build_training(spark, data_dir)
     write_table(train_power, "training_power")
     stored = write_table(joined, "training_table_sites")
-    _write_wide_table(stored, labels, "training_table")
+    _write_wide_table(stored, "training_table")
     return stored
 
 
@@ -81,10 +81,10 @@ def testing_table(spark: SparkSession, data_dir: str, policy: str | None = None)
     """Wide weather joined to holdout power repaired by ``policy`` (required); writes ``testing_table``."""
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {', '.join(POLICIES)}; got {policy!r}")
-    aligned, labels = weather.wide_weather_of(spark, data_dir)
+    aligned = weather.wide_weather_of(spark, data_dir)
     test_power = holdout_power(power.clean_power_of(spark, data_dir), policy)
     stored = write_table(join_weather_power(aligned, test_power), "testing_table_sites")
-    _write_wide_table(stored, labels, "testing_table")
+    _write_wide_table(stored, "testing_table")
     return stored
 
 
@@ -105,7 +105,7 @@ def testing_table_dedupe_interpolate(spark: SparkSession, data_dir: str) -> Data
 
 def wind_speed_power_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of each site's wind speed with each zone's power over training rows."""
-    joined, _, _ = build_training(spark, data_dir)
+    joined, _ = build_training(spark, data_dir)
     long = joined.select("zone", "Wind", F.explode("sites").alias("s")).select(
         F.col("s.labels").alias("labels"), "zone", F.col("s.wind_speed_10m").alias("x"), F.col("Wind").alias("y")
     ).where(F.col("x").isNotNull() & F.col("y").isNotNull())

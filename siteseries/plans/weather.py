@@ -44,20 +44,14 @@ def alignment_rows(weather: DataFrame, sites: DataFrame, drop_years=DROP_YEARS)
     return parsed.where(F.col("time").isNotNull() & _outside_years(F.col("time"), drop_years))
 
 
-def present_labels(rows: DataFrame) -> list[int]:
-    """Labels of the sites that have rows (small: one value per site)."""
-    return sorted(r["labels"] for r in rows.select("labels").distinct().collect())
-
-
-def build_wide_weather(weather: DataFrame, sites: DataFrame, drop_years=DROP_YEARS):
-    """``(aligned, labels)``: one row per hour every site has, and the site labels."""
+def build_wide_weather(weather: DataFrame, sites: DataFrame, drop_years=DROP_YEARS) -> DataFrame:
+    """One row per hour that every site with rows has: ``ordinal, time, sites``."""
     rows = alignment_rows(weather, sites, drop_years)
-    labels = present_labels(rows)
-    aligned = align.align_sites(rows, len(labels), ALIGN_KEYS, MEASURES)
-    return aligned.select("ordinal", "time", F.col("sites").cast(f"array<{align.SITE_STRUCT}>")), labels
+    aligned = align.align_sites(rows, ALIGN_KEYS, MEASURES)
+    return aligned.select("ordinal", "time", F.col("sites").cast(f"array<{align.SITE_STRUCT}>"))
 
 
-def wide_weather_of(spark: SparkSession, data_dir: str):
+def wide_weather_of(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = catalog.active_sites_of(spark, data_dir)
     return build_wide_weather(tables.site_weather(spark, data_dir), sites)
 
@@ -66,9 +60,8 @@ def wide_weather_of(spark: SparkSession, data_dir: str):
 
 def wide_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active sites' weather side by side; writes ``wide_weather`` with one column per measure and label."""
-    aligned, labels = wide_weather_of(spark, data_dir)
-    stored = write_table(aligned, "wide_weather_sites")
-    wide = align.spread_sites(stored, labels, MEASURES, ALIGN_KEYS)
+    stored = write_table(wide_weather_of(spark, data_dir), "wide_weather_sites")
+    wide = align.spread_sites(stored, align.labels_of(stored), MEASURES, ALIGN_KEYS)
     wide.write.mode("overwrite").parquet(table_path(spark, "wide_weather"))
     return stored
 
@@ -77,8 +70,7 @@ def alignment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours dropped from the wide table and the sites that caused each drop."""
     sites = catalog.active_sites_of(spark, data_dir)
     rows = alignment_rows(tables.site_weather(spark, data_dir), sites)
-    labels = present_labels(rows)
-    return align.alignment_gaps(rows, labels, ALIGN_KEYS, MEASURES)
+    return align.alignment_gaps(rows, ALIGN_KEYS, MEASURES)
 
 
 def active_site_weather(spark: SparkSession, data_dir: str) -> DataFrame:
