@@ -28,3 +28,17 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
         term = left[c].eqNullSafe(right[c])
         cond = term if cond is None else cond & term
     return cond
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``cols`` where NULL keys match each other; keeps ``left``'s key columns."""
+    if not cols:
+        raise ValueError("join_null_safe needs at least one key column")
+    renamed = right
+    for c in cols:
+        renamed = renamed.withColumnRenamed(c, f"_r_{c}")
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(renamed[f"_r_{c}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])

@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .joins import join_null_safe
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -61,7 +63,7 @@ def ordered_positions(
         )
     inner = Window.partitionBy(*keys, b).orderBy(*_cols(order))
     ranked = staged.withColumn("_rank", F.row_number().over(inner) - 1)
-    joined = ranked.join(offsets.drop("_bucket_rows"), [*keys, b], "inner")
+    joined = join_null_safe(ranked, offsets.drop("_bucket_rows"), [*keys, b])
     out = joined.withColumn(pos_col, (F.col("_offset") + F.col("_rank")).cast("long"))
     return out.drop(b, "_rank", "_offset")
 
