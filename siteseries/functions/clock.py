@@ -47,11 +47,9 @@ def parse_instant(col: Column | str) -> Column:
     Text without an offset, or that does not parse, gives NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    parsed = F.coalesce(
-        F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
-        F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")),
-    )
-    return F.when(c.rlike(_INSTANT_PATTERN), parsed)
+    whole_seconds = F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    fractional = F.when(c.contains("."), F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")))
+    return F.coalesce(whole_seconds, fractional)
 
 
 def hour_index(instant: Column, offset_hours: int = UTC5_OFFSET_HOURS) -> Column:

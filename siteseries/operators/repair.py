@@ -67,31 +67,45 @@ def nearest_moves(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     none and ``t-2h`` exactly one row with non-NULL ``Wind`` (the anchor), the
     row whose ``Wind`` is closer to the anchor moves to ``t-1h``; equal
     distances move the lower ``row_id``.  Output: ``keys..., time, move_id``.
+
+    Each hour's summary is sent to itself and to the two following hours and
+    regrouped, so one aggregation sees an hour together with the two hours
+    before it: two shuffles of the per-hour table, no self-join.
     """
     keys = list(keys)
     stats = hour_stats(df, keys)
-    candidates = stats.where((F.col("n") == 2) & (F.col("n_wind") == 2))
-    before = stats.select(*keys, add_hours(F.col("time"), 1).alias("time"))
-    anchors = stats.where((F.col("n") == 1) & (F.col("n_wind") == 1)).select(
-        *keys, add_hours(F.col("time"), 2).alias("time"), F.col("lo_wind").alias("anchor")
+    views = stats.select(
+        *keys, "time",
+        F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("_shift"),
+        "n", "n_wind", "lo_id", "hi_id", "lo_wind", "hi_wind",
+    ).withColumn("time", add_hours(F.col("time"), F.col("_shift")))
+
+    def at(shift, col):
+        return F.max(F.when(F.col("_shift") == shift, F.col(col)))
+
+    grouped = views.groupBy(*keys, "time").agg(
+        at(0, "n").alias("n"), at(0, "n_wind").alias("n_wind"),
+        at(0, "lo_id").alias("lo_id"), at(0, "hi_id").alias("hi_id"),
+        at(0, "lo_wind").alias("lo_wind"), at(0, "hi_wind").alias("hi_wind"),
+        at(1, "n").alias("n_before"),
+        at(2, "n").alias("n_anchor"), at(2, "n_wind").alias("anchor_wind_rows"),
+        at(2, "lo_wind").alias("anchor"),
     )
-    chosen = (
-        candidates.join(before, [*keys, "time"], "left_anti")
-        .join(anchors, [*keys, "time"], "inner")
-        .select(
-            *keys, "time",
-            F.when(
-                F.abs(F.col("lo_wind") - F.col("anchor")) <= F.abs(F.col("hi_wind") - F.col("anchor")),
-                F.col("lo_id"),
-            ).otherwise(F.col("hi_id")).alias("move_id"),
-        )
+    chosen = grouped.where(
+        (F.col("n") == 2) & (F.col("n_wind") == 2) & F.col("n_before").isNull()
+        & (F.col("n_anchor") == 1) & (F.col("anchor_wind_rows") == 1)
+    )
+    closer_low = F.abs(F.col("lo_wind") - F.col("anchor")) <= F.abs(F.col("hi_wind") - F.col("anchor"))
+    return chosen.select(
+        *keys, "time", F.when(closer_low, F.col("lo_id")).otherwise(F.col("hi_id")).alias("move_id")
     )
-    return chosen
 
 
 def repair_nearest(df: DataFrame, keys: Sequence[str] = ("zone",)) -> DataFrame:
     """Apply :func:`nearest_moves`; adds ``moved``.  Row count and values are kept."""
     keys = list(keys)
+    # Moves are at most one per repeated hour; adaptive execution broadcasts
+    # them when their runtime size is small and shuffles otherwise.
     moves = nearest_moves(df, keys)
     joined = df.join(moves, [*keys, "time"], "left")
     moved = F.coalesce(F.col("row_id") == F.col("move_id"), F.lit(False))
