@@ -149,8 +149,8 @@ def rows_per_year(spark: SparkSession, data_dir: str, years: list[int] | None =
         "zone", F.year(wall_clock_seconds(F.col("Date"))).alias("Year")
     ).where(F.col("Year").isNotNull())
     counts = raw.groupBy("zone", "Year").agg(F.count(F.lit(1)).alias("rows"))
-    grid = raw.select("zone").distinct().crossJoin(
-        F.broadcast(spark.createDataFrame([(y,) for y in years], "Year int"))
+    grid = raw.select("zone").distinct().select(
+        "zone", F.explode(F.array(*[F.lit(y) for y in years])).alias("Year")
     )
     return grid.join(counts, ["zone", "Year"], "left").select(
         "zone", F.col("Year").cast("int"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
@@ -220,9 +220,9 @@ def power_quality_by_year(spark: SparkSession, data_dir: str, years: list[int] |
         F.count(F.when(F.col("n") > 1, True)).alias("duplicated_hours"),
         F.count(F.lit(1)).alias("present"),
     )
-    year_table = F.broadcast(spark.createDataFrame([(y, _hours_in_year(y)) for y in years],
-                                                   "Year int, slots long"))
-    grid = base.select("zone").distinct().crossJoin(year_table)
+    year_slots = F.array(*[F.struct(F.lit(y).alias("Year"), F.lit(_hours_in_year(y)).cast("long").alias("slots"))
+                           for y in years])
+    grid = base.select("zone").distinct().select("zone", F.inline(year_slots))
     joined = grid.join(per_year, ["zone", "Year"], "left")
     return joined.select(
         "zone", F.col("Year").cast("int"),
@@ -247,15 +247,17 @@ def clock_change_days(years: list[int]) -> list[dt.date]:
 def dst_anomaly_report(spark: SparkSession, data_dir: str, years: list[int] | None = None) -> DataFrame:
     """Gaps and duplicates of each zone's parsed power on clock-change days."""
     years = list(STUDY_YEARS if years is None else years)
-    days = F.broadcast(spark.createDataFrame([(d,) for d in clock_change_days(years)], "day date"))
+    change_days = clock_change_days(years)
     base = base_rows(tables.power_readings(spark, data_dir)).withColumn("day", calendar_day(F.col("time")))
-    on_days = base.join(days, "day", "left_semi")
+    on_days = base.where(F.col("day").isin(change_days))
     per_hour = on_days.groupBy("zone", "day", "time").agg(F.count(F.lit(1)).alias("n"))
     per_day = per_hour.groupBy("zone", "day").agg(
         F.count(F.lit(1)).alias("present"),
         F.count(F.when(F.col("n") > 1, True)).alias("hours_duplicated"),
     )
-    grid = base.select("zone").distinct().crossJoin(days)
+    grid = base.select("zone").distinct().select(
+        "zone", F.explode(F.array(*[F.lit(d) for d in change_days])).alias("day")
+    )
     joined = grid.join(per_day, ["zone", "day"], "left")
     missing = (F.lit(24) - F.coalesce("present", F.lit(0))).cast("long")
     dup = F.coalesce("hours_duplicated", F.lit(0)).cast("long")

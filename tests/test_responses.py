@@ -49,6 +49,7 @@ def test_triage_outcomes(spark):
 
 
 def test_decode_and_quarantine(spark):
+    # Made-up response bodies, some deliberately broken for the test.
     rows = [
         ("good", 1, 200, None, body(nulls=True)),
         ("unequal", 1, 200, None, body(unequal=True)),
