@@ -161,17 +161,29 @@ def dedupe_interpolate(df: DataFrame, keys: Sequence[str] = ("zone",)) -> DataFr
     kept = df.groupBy(*keys, "time").agg(
         F.min("row_id").alias("row_id"), F.min_by("Wind", "row_id").alias("Wind")
     )
-    nxt = kept.select(*keys, add_hours(F.col("time"), -2).alias("time"), F.col("Wind").alias("_next_wind"))
-    taken = kept.select(*keys, add_hours(F.col("time"), -1).alias("time"))
-    fills = (
-        kept.join(nxt, [*keys, "time"], "inner")
-        .join(taken, [*keys, "time"], "left_anti")
-        .select(
-            *keys,
-            F.lit(None).cast("long").alias("row_id"),
-            add_hours(F.col("time"), 1).alias("time"),
-            ((F.col("Wind") + F.col("_next_wind")) / 2).alias("Wind"),
-            F.lit(True).alias("filled"),
-        )
+    # Each kept hour reports to the hour one and two before it; one regrouping
+    # then sees an hour with its next two hours.
+    views = kept.select(
+        *keys, "time", "Wind", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("_shift")
+    ).withColumn("time", add_hours(F.col("time"), -F.col("_shift")))
+
+    def seen(shift):
+        return F.max(F.when(F.col("_shift") == shift, F.lit(1)))
+
+    def wind(shift):
+        return F.max(F.when(F.col("_shift") == shift, F.col("Wind")))
+
+    grouped = views.groupBy(*keys, "time").agg(
+        seen(0).alias("_here"), seen(1).alias("_next1"), seen(2).alias("_next2"),
+        wind(0).alias("_w0"), wind(2).alias("_w2"),
+    )
+    fills = grouped.where(
+        F.col("_here").isNotNull() & F.col("_next1").isNull() & F.col("_next2").isNotNull()
+    ).select(
+        *keys,
+        F.lit(None).cast("long").alias("row_id"),
+        add_hours(F.col("time"), 1).alias("time"),
+        ((F.col("_w0") + F.col("_w2")) / 2).alias("Wind"),
+        F.lit(True).alias("filled"),
     )
     return kept.select(*keys, "row_id", "time", "Wind", F.lit(False).alias("filled")).unionByName(fills)

@@ -24,8 +24,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import join_null_safe
-
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -46,10 +44,13 @@ def ordered_positions(
     ``size_col`` the group's row count is added too.
     """
     keys = list(keys)
-    b = "_bucket"
-    staged = df.withColumn(b, bucket)
-    counts = staged.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_bucket_rows"))
-    running = Window.partitionBy(*keys).orderBy(b)
+    # One struct column per (group, bucket): struct equality treats NULL fields
+    # as equal, so NULL keys form a group, and the rank window and the offset
+    # join share one hash partitioning of the rows (a single shuffle of them).
+    group = F.struct(*[F.col(c) for c in keys]) if keys else F.lit(0)
+    staged = df.withColumn("_gk", F.struct(group.alias("k"), bucket.alias("b")))
+    counts = staged.groupBy("_gk").agg(F.count(F.lit(1)).alias("_bucket_rows"))
+    running = Window.partitionBy(F.col("_gk.k")).orderBy(F.col("_gk.b"))
     offsets = counts.withColumn(
         "_offset",
         F.coalesce(
@@ -59,13 +60,13 @@ def ordered_positions(
     )
     if size_col:
         offsets = offsets.withColumn(
-            size_col, F.sum("_bucket_rows").over(Window.partitionBy(*keys)).cast("long")
+            size_col, F.sum("_bucket_rows").over(Window.partitionBy(F.col("_gk.k"))).cast("long")
         )
-    inner = Window.partitionBy(*keys, b).orderBy(*_cols(order))
+    inner = Window.partitionBy("_gk").orderBy(*_cols(order))
     ranked = staged.withColumn("_rank", F.row_number().over(inner) - 1)
-    joined = join_null_safe(ranked, offsets.drop("_bucket_rows"), [*keys, b])
+    joined = ranked.join(offsets.drop("_bucket_rows"), "_gk", "inner")
     out = joined.withColumn(pos_col, (F.col("_offset") + F.col("_rank")).cast("long"))
-    return out.drop(b, "_rank", "_offset")
+    return out.drop("_gk", "_rank", "_offset")
 
 
 def stride_sample(
