@@ -327,6 +327,41 @@ FROM triage t JOIN f
 GROUP BY f.day, t.outcome"""
 
 
+_DECODED_CTE = _TRIAGE_CTE + f""",
+ok AS (SELECT * FROM triage WHERE outcome = 'ok' AND body IS NOT NULL AND json_valid(body)),
+arrs AS (SELECT location, latitude, longitude, start_date,
+             TRY_CAST(json_extract(body, '$.hourly.time') AS VARCHAR[]) AS t,
+             TRY_CAST(json_extract(body, '$.hourly.temperature_2m') AS DOUBLE[]) AS a,
+             TRY_CAST(json_extract(body, '$.hourly.relative_humidity_2m') AS DOUBLE[]) AS b,
+             TRY_CAST(json_extract(body, '$.hourly.wind_speed_10m') AS DOUBLE[]) AS c,
+             TRY_CAST(json_extract(body, '$.hourly.wind_direction_10m') AS DOUBLE[]) AS d
+      FROM ok),
+whole AS (SELECT * FROM arrs WHERE t IS NOT NULL AND a IS NOT NULL AND b IS NOT NULL AND c IS NOT NULL AND d IS NOT NULL
+        AND len(t) = len(a) AND len(t) = len(b) AND len(t) = len(c) AND len(t) = len(d)),
+pos AS (SELECT whole.*, unnest(generate_series(1, len(t))) AS i FROM whole WHERE len(t) > 0),
+decoded AS (
+  SELECT location, latitude, longitude, start_date, CAST(i - 1 AS BIGINT) AS ordinal,
+         CASE WHEN regexp_matches(t[i], '{WALL_PATTERN}') THEN TRY_STRPTIME(t[i], '%Y-%m-%dT%H:%M') END AS time,
+         a[i] AS temperature_2m, b[i] AS relative_humidity_2m, c[i] AS wind_speed_10m, d[i] AS wind_direction_10m
+  FROM pos)"""
+
+WEATHER_PAYLOAD_DECODE_SQL = "WITH " + _DECODED_CTE + """
+SELECT location, latitude, longitude, ordinal, time, temperature_2m, relative_humidity_2m, wind_speed_10m,
+       wind_direction_10m FROM decoded"""
+
+WEATHER_INGEST_SQL = "WITH " + _DECODED_CTE + """,
+fresh AS (SELECT ordinal, strftime(time, '%Y-%m-%dT%H:%M') AS time, temperature_2m, relative_humidity_2m,
+                 wind_speed_10m, wind_direction_10m, location
+          FROM decoded WHERE location IS NOT NULL AND time IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY location, strftime(time, '%Y-%m-%dT%H:%M')
+                                     ORDER BY start_date DESC, ordinal DESC) = 1)
+SELECT ordinal, time, temperature_2m, relative_humidity_2m, wind_speed_10m, wind_direction_10m, location
+FROM site_weather s
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.location = s.location AND f.time = s.time)
+UNION ALL
+SELECT * FROM fresh"""
+
+
 def all_sql() -> dict[str, str]:
     """Job name -> reference SQL."""
     return {
@@ -366,4 +401,6 @@ def all_sql() -> dict[str, str]:
         "site_weather_export": SITE_WEATHER_EXPORT_SQL,
         "response_triage": RESPONSE_TRIAGE_SQL,
         "response_wait_summary": RESPONSE_WAIT_SUMMARY_SQL,
+        "weather_payload_decode": WEATHER_PAYLOAD_DECODE_SQL,
+        "weather_ingest": WEATHER_INGEST_SQL,
     }
