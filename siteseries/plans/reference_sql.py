@@ -362,6 +362,118 @@ UNION ALL
 SELECT * FROM fresh"""
 
 
+_SPACE = "[\\s\\x{00A0}]"
+_NUMBER = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _class_value(word: str, label: str) -> str:
+    cls = ("CASE WHEN contains(x, 'Capacity') THEN 'capacity' WHEN contains(x, 'Status') THEN 'status' "
+           "WHEN contains(x, 'commissioning') THEN 'commissioning' WHEN contains(x, 'Region') THEN 'region' "
+           "WHEN contains(x, 'Type') THEN 'type' END")
+    line = f"list_filter(lines, lambda x: ({cls}) = '{word}')[-1]"
+    head = label.rstrip()
+    no_label = f"regexp_replace({line}, '^{_SPACE}*{head}{_SPACE}*', '')"
+    return f"regexp_replace({no_label}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+
+
+#: Site catalog from each url's latest fetch (pages without character references).
+CATALOG_CTE = f"""
+latest AS (SELECT * FROM listing_pages
+           QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) = 1),
+cleaned AS (SELECT page_id,
+                   regexp_replace(html, '(?is)<script\\b.*?</script\\s*>|<style\\b.*?</style\\s*>|<!--.*?-->', '', 'g')
+                     AS html
+            FROM latest),
+parts AS (SELECT page_id, html, string_split_regex(html, '(?i)<h2') AS arr FROM cleaned),
+chunks AS (SELECT page_id, i - 2 AS item_pos, arr[i] AS chunk
+           FROM (SELECT page_id, arr, unnest(generate_series(2, len(arr))) AS i FROM parts WHERE len(arr) > 1)),
+items AS (
+  SELECT page_id, CAST(item_pos AS INTEGER) AS item_pos,
+         regexp_replace(regexp_extract(chunk, '(?is)^[^>]*>(.*?)</h2\\s*>', 1), '<[^>]*>', '', 'g') AS name,
+         list_transform(
+           regexp_extract_all(regexp_extract(regexp_extract(chunk, '(?is)</h2\\s*>(.*)$', 1),
+                                             '(?is)<ul\\b[^>]*>(.*?)</ul\\s*>', 1),
+                              '(?is)<li\\b[^>]*>(.*?)</li\\s*>', 1),
+           lambda x: regexp_replace(x, '<[^>]*>', '', 'g')) AS lines
+  FROM chunks),
+typed AS (
+  SELECT page_id, item_pos, name,
+         {_class_value('type', 'Type of project: ')} AS project_type,
+         {_class_value('capacity', 'Capacity: ')} AS capacity,
+         {_class_value('region', 'Region: ')} AS region,
+         {_class_value('status', 'Status: ')} AS status,
+         {_class_value('commissioning', 'Date of commissioning: ')} AS commissioning_date
+  FROM items),
+tags AS (SELECT page_id, unnest(regexp_extract_all(html, '(?is)<marker\\b[^>]*>')) AS tag FROM cleaned),
+markers AS (
+  SELECT page_id,
+         CASE WHEN regexp_matches(tag, '(?is)\\btitle\\s*=\\s*"') THEN regexp_extract(tag, '(?is)\\btitle\\s*=\\s*"([^"]*)"', 1) END
+           AS title,
+         string_split(regexp_replace(regexp_extract(tag, '(?is)\\bposition\\s*=\\s*"([^"]*)"', 1), '[\\[\\]]', '', 'g'), ',')
+           AS pos
+  FROM tags),
+coords AS (
+  SELECT page_id, title,
+         CASE WHEN regexp_matches(trim(pos[1]), '{_NUMBER}') THEN TRY_CAST(trim(pos[1]) AS DOUBLE) END AS latitude,
+         CASE WHEN len(pos) >= 2 AND regexp_matches(trim(pos[2]), '{_NUMBER}') THEN TRY_CAST(trim(pos[2]) AS DOUBLE) END
+           AS longitude
+  FROM markers),
+catalog AS (
+  SELECT t.page_id, t.item_pos, t.name, t.project_type,
+         CASE WHEN regexp_matches(regexp_replace(replace(t.capacity, 'MW', ''), '{_SPACE}', '', 'g'), '{_NUMBER}')
+              THEN TRY_CAST(regexp_replace(replace(t.capacity, 'MW', ''), '{_SPACE}', '', 'g') AS DOUBLE) END AS capacity_MW,
+         t.region, t.status, t.commissioning_date, c.latitude, c.longitude
+  FROM typed t JOIN coords c ON c.page_id = t.page_id AND c.title = t.name
+  WHERE t.project_type = 'Wind farm'),
+active AS (
+  SELECT name, CAST(row_number() OVER (ORDER BY page_id, item_pos, name, latitude, longitude) AS INTEGER) AS labels,
+         page_id, item_pos, project_type, capacity_MW, region, status, commissioning_date, latitude, longitude
+  FROM catalog WHERE status IS DISTINCT FROM 'Planned')"""
+
+SITE_CATALOG_SQL = "WITH " + CATALOG_CTE + "\nSELECT * FROM catalog"
+
+ACTIVE_SITES_SQL = "WITH " + CATALOG_CTE + "\nSELECT * FROM active"
+
+CAPACITY_BY_REGION_SQL = "WITH " + CATALOG_CTE + """
+SELECT region, count(*) AS sites, sum(capacity_MW) AS capacity_mw,
+       count(*) FILTER (WHERE capacity_MW IS NULL) AS unknown_capacity
+FROM active GROUP BY region"""
+
+ACTIVE_SITE_WEATHER_SQL = "WITH " + CATALOG_CTE + """
+SELECT s.*, a.labels FROM site_weather s JOIN active a ON a.name = s.location"""
+
+_WIDE_CTE = CATALOG_CTE + f""",
+w AS (SELECT s.ordinal, TRY_STRPTIME(s.time, '%Y-%m-%dT%H:%M') AS t, s.temperature_2m, s.relative_humidity_2m,
+             s.wind_speed_10m, s.wind_direction_10m, a.labels
+      FROM site_weather s JOIN active a ON a.name = s.location
+      WHERE regexp_matches(s.time, '{WALL_PATTERN}')),
+wy AS (SELECT * FROM w WHERE t IS NOT NULL AND NOT (t >= TIMESTAMP '2024-01-01' AND t < TIMESTAMP '2025-01-01')),
+ps AS (SELECT ordinal, t, labels, count(*) AS n, max(temperature_2m) AS a, max(relative_humidity_2m) AS b,
+              max(wind_speed_10m) AS c, max(wind_direction_10m) AS d
+       FROM wy GROUP BY ordinal, t, labels),
+site_count AS (SELECT count(DISTINCT labels) AS s FROM ps),
+wide AS (
+  SELECT ordinal, t AS time,
+         list({{'labels': labels, 'temperature_2m': a, 'relative_humidity_2m': b, 'wind_speed_10m': c,
+                'wind_direction_10m': d}} ORDER BY labels) AS sites
+  FROM ps GROUP BY ordinal, t
+  HAVING count(*) FILTER (WHERE n = 1) = (SELECT s FROM site_count) AND count(*) FILTER (WHERE n > 1) = 0)"""
+
+WIDE_WEATHER_SQL = "WITH " + _WIDE_CTE + "\nSELECT * FROM wide"
+
+ALIGNMENT_GAPS_SQL = "WITH " + _WIDE_CTE + """,
+all_labels AS (SELECT list(DISTINCT labels ORDER BY labels) AS l FROM ps)
+SELECT ordinal, t AS time, count(*) FILTER (WHERE n = 1) AS sites_present, count(*) FILTER (WHERE n > 1) AS sites_repeated,
+       list_sort(list_filter((SELECT l FROM all_labels), lambda x: NOT list_contains(list(labels), x))) AS missing_labels
+FROM ps GROUP BY ordinal, t
+HAVING count(*) FILTER (WHERE n = 1) <> (SELECT s FROM site_count) OR count(*) FILTER (WHERE n > 1) > 0"""
+
+TRAINING_TABLE_SQL = "WITH " + _WIDE_CTE + ", " + REPAIRED_CTE + """
+SELECT wide.ordinal, wide.time, wide.sites, clean.zone, clean.Wind, clean.Year, clean.MonthDay
+FROM wide JOIN clean ON clean.time = wide.time
+WHERE NOT (clean.time >= TIMESTAMP '2023-01-01' AND clean.time < TIMESTAMP '2024-01-01')"""
+
+
 def all_sql() -> dict[str, str]:
     """Job name -> reference SQL."""
     return {
@@ -403,4 +515,11 @@ def all_sql() -> dict[str, str]:
         "response_wait_summary": RESPONSE_WAIT_SUMMARY_SQL,
         "weather_payload_decode": WEATHER_PAYLOAD_DECODE_SQL,
         "weather_ingest": WEATHER_INGEST_SQL,
+        "site_catalog": SITE_CATALOG_SQL,
+        "active_sites": ACTIVE_SITES_SQL,
+        "capacity_by_region": CAPACITY_BY_REGION_SQL,
+        "active_site_weather": ACTIVE_SITE_WEATHER_SQL,
+        "wide_weather": WIDE_WEATHER_SQL,
+        "alignment_gaps": ALIGNMENT_GAPS_SQL,
+        "training_table": TRAINING_TABLE_SQL,
     }

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from siteseries.plans import power, reference_sql, responses, trends, weather
+from siteseries.plans import catalog, power, reference_sql, responses, trends, weather
+from siteseries.plans import tables as table_jobs
 from siteseries.streaming import power_stream
 
 from .compare import assert_same_rows
 
-MODULES = [power, trends, weather, responses, power_stream]
+MODULES = [power, trends, weather, responses, power_stream, catalog, table_jobs]
 
 
 def job(name):
