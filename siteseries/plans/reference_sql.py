@@ -474,6 +474,41 @@ FROM wide JOIN clean ON clean.time = wide.time
 WHERE NOT (clean.time >= TIMESTAMP '2023-01-01' AND clean.time < TIMESTAMP '2024-01-01')"""
 
 
+TESTING_TABLE_SQL = "WITH " + _WIDE_CTE + ", " + REPAIRED_CTE + """,
+hold AS (SELECT * FROM clean WHERE time >= TIMESTAMP '2023-01-01' AND time < TIMESTAMP '2024-01-01'),
+regular AS (SELECT zone, CAST(time AS DATE) AS d FROM hold GROUP BY zone, CAST(time AS DATE)
+            HAVING count(*) = 24 AND count(DISTINCT time) = 24),
+fixed AS (SELECT h.* FROM hold h JOIN regular r ON r.zone = h.zone AND r.d = CAST(h.time AS DATE))
+SELECT wide.ordinal, wide.time, wide.sites, fixed.zone, fixed.Wind, fixed.Year, fixed.MonthDay
+FROM wide JOIN fixed ON fixed.time = wide.time"""
+
+MISSING_SITE_REPORT_SQL = "WITH " + CATALOG_CTE + """
+SELECT name, labels FROM active a WHERE NOT EXISTS (SELECT 1 FROM site_weather s WHERE s.location = a.name)"""
+
+_PLAN_CTE = CATALOG_CTE + """,
+plan AS (
+  SELECT name AS location, latitude, longitude, '2019-01-01' AS start_date, '2024-12-31' AS end_date,
+         ['temperature_2m', 'relative_humidity_2m', 'wind_speed_10m', 'wind_direction_10m'] AS measures,
+         'auto' AS timezone
+  FROM (SELECT *, count(*) OVER (PARTITION BY name) AS copies FROM catalog)
+  WHERE copies = 1 AND latitude IS NOT NULL AND longitude IS NOT NULL)"""
+
+WEATHER_REQUEST_PLAN_SQL = "WITH " + _PLAN_CTE + "\nSELECT * FROM plan"
+
+PENDING_WEATHER_REQUESTS_SQL = "WITH " + _PLAN_CTE + ", " + _DECODED_CTE + """
+SELECT * FROM plan p WHERE NOT EXISTS (SELECT 1 FROM decoded d WHERE d.location = p.location)"""
+
+WIND_SPEED_POWER_CORRELATION_SQL = "WITH " + _WIDE_CTE + ", " + REPAIRED_CTE + """,
+train AS (SELECT wide.sites, clean.zone, clean.Wind FROM wide JOIN clean ON clean.time = wide.time
+          WHERE NOT (clean.time >= TIMESTAMP '2023-01-01' AND clean.time < TIMESTAMP '2024-01-01')),
+long AS (SELECT zone, Wind AS y, unnest(sites) AS s FROM train),
+pairs AS (SELECT s.labels AS labels, zone, s.wind_speed_10m AS x, y FROM long
+          WHERE s.wind_speed_10m IS NOT NULL AND y IS NOT NULL)
+SELECT labels, zone, count(*) AS pairs,
+       CASE WHEN count(*) >= 2 AND min(x) <> max(x) AND min(y) <> max(y) THEN corr(x, y) END AS r
+FROM pairs GROUP BY labels, zone"""
+
+
 def all_sql() -> dict[str, str]:
     """Job name -> reference SQL."""
     return {
@@ -522,4 +557,9 @@ def all_sql() -> dict[str, str]:
         "wide_weather": WIDE_WEATHER_SQL,
         "alignment_gaps": ALIGNMENT_GAPS_SQL,
         "training_table": TRAINING_TABLE_SQL,
+        "testing_table": TESTING_TABLE_SQL,
+        "missing_site_report": MISSING_SITE_REPORT_SQL,
+        "weather_request_plan": WEATHER_REQUEST_PLAN_SQL,
+        "pending_weather_requests": PENDING_WEATHER_REQUESTS_SQL,
+        "wind_speed_power_correlation": WIND_SPEED_POWER_CORRELATION_SQL,
     }

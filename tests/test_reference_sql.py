@@ -14,6 +14,8 @@ MODULES = [power, trends, weather, responses, power_stream, catalog, table_jobs]
 
 
 def job(name):
+    if name == "testing_table":
+        return table_jobs.testing_table_drop_irregular_days
     for module in MODULES:
         if hasattr(module, name):
             return getattr(module, name)
