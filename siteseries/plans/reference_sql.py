@@ -5,6 +5,10 @@ names (``power_readings``, ``site_weather``, ``weather_responses``,
 ``time_patches``) and is written independently of the Spark plans: windows
 and self-joins where the jobs use bucketed positions and shifted-hour
 equi-joins.  Tests run both and compare the rows.
+
+The catalog statements strip tags but do not decode HTML character
+references (DuckDB has no such function); they state the result for pages
+written without them, and unit tests cover decoding.
 """
 
 from __future__ import annotations
@@ -509,6 +513,30 @@ SELECT labels, zone, count(*) AS pairs,
 FROM pairs GROUP BY labels, zone"""
 
 
+_ALL_FETCHES_CTE = CATALOG_CTE.replace("FROM latest),", "FROM listing_pages),", 1)
+
+LISTING_ITEMS_SQL = "WITH " + _ALL_FETCHES_CTE + """
+SELECT page_id, item_pos, name, lines AS properties FROM items"""
+
+MAP_MARKERS_SQL = "WITH " + _ALL_FETCHES_CTE + f""",
+tag_lists AS (SELECT page_id, regexp_extract_all(html, '(?is)<marker\\b[^>]*>') AS l FROM cleaned),
+numbered AS (SELECT page_id, CAST(i - 1 AS INTEGER) AS marker_pos, l[i] AS tag
+             FROM (SELECT page_id, l, unnest(generate_series(1, len(l))) AS i FROM tag_lists WHERE len(l) > 0)),
+attrs AS (
+  SELECT page_id, marker_pos,
+         CASE WHEN regexp_matches(tag, '(?is)\\btitle\\s*=\\s*"') THEN regexp_extract(tag, '(?is)\\btitle\\s*=\\s*"([^"]*)"', 1) END
+           AS title,
+         CASE WHEN regexp_matches(tag, '(?is)\\bposition\\s*=\\s*"')
+              THEN regexp_extract(tag, '(?is)\\bposition\\s*=\\s*"([^"]*)"', 1) END AS position
+  FROM numbered),
+parts2 AS (SELECT *, string_split(regexp_replace(position, '[\\[\\]]', '', 'g'), ',') AS pos FROM attrs)
+SELECT page_id, marker_pos, title, position,
+       CASE WHEN regexp_matches(trim(pos[1]), '{_NUMBER}') THEN TRY_CAST(trim(pos[1]) AS DOUBLE) END AS latitude,
+       CASE WHEN len(pos) >= 2 AND regexp_matches(trim(pos[2]), '{_NUMBER}') THEN TRY_CAST(trim(pos[2]) AS DOUBLE) END
+         AS longitude
+FROM parts2"""
+
+
 def all_sql() -> dict[str, str]:
     """Job name -> reference SQL."""
     return {
@@ -562,4 +590,6 @@ def all_sql() -> dict[str, str]:
         "weather_request_plan": WEATHER_REQUEST_PLAN_SQL,
         "pending_weather_requests": PENDING_WEATHER_REQUESTS_SQL,
         "wind_speed_power_correlation": WIND_SPEED_POWER_CORRELATION_SQL,
+        "listing_items": LISTING_ITEMS_SQL,
+        "map_markers": MAP_MARKERS_SQL,
     }
