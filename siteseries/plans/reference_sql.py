@@ -537,6 +537,37 @@ SELECT page_id, marker_pos, title, position,
 FROM parts2"""
 
 
+def _compat_value(word: str, label: str) -> str:
+    cls = ("CASE WHEN contains(x, 'Capacity') THEN 'capacity' WHEN contains(x, 'Status') THEN 'status' "
+           "WHEN contains(x, 'commissioning') THEN 'commissioning' WHEN contains(x, 'Region') THEN 'region' "
+           "WHEN contains(x, 'Type') THEN 'type' END")
+    line = f"list_filter(lines, lambda x: ({cls}) = '{word}')[-1]"
+    value = f"trim({line}, '{label}')"
+    return f"trim({value}, 'MW')" if word == "capacity" else value
+
+
+_CARRY = "OVER (PARTITION BY page_id ORDER BY item_pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+
+SITE_CATALOG_COMPAT_SQL = "WITH " + CATALOG_CTE.split(",\ntyped AS")[0] + f""",
+raw AS (
+  SELECT page_id, item_pos, name,
+         {_compat_value('type', 'Type of project: ')} AS project_type,
+         {_compat_value('capacity', 'Capacity: ')} AS capacity,
+         {_compat_value('region', 'Region: ')} AS region,
+         {_compat_value('status', 'Status: ')} AS status,
+         {_compat_value('commissioning', 'Date of commissioning: ')} AS commissioning_date
+  FROM items),
+typed AS (
+  SELECT page_id, item_pos, name,
+         last_value(project_type IGNORE NULLS) {_CARRY} AS project_type,
+         last_value(capacity IGNORE NULLS) {_CARRY} AS capacity,
+         last_value(region IGNORE NULLS) {_CARRY} AS region,
+         last_value(status IGNORE NULLS) {_CARRY} AS status,
+         last_value(commissioning_date IGNORE NULLS) {_CARRY} AS commissioning_date
+  FROM raw),""" + CATALOG_CTE.split("FROM items),", 1)[1].split(",\nactive AS")[0] + """
+SELECT * FROM catalog"""
+
+
 def all_sql() -> dict[str, str]:
     """Job name -> reference SQL."""
     return {
@@ -592,4 +623,5 @@ def all_sql() -> dict[str, str]:
         "wind_speed_power_correlation": WIND_SPEED_POWER_CORRELATION_SQL,
         "listing_items": LISTING_ITEMS_SQL,
         "map_markers": MAP_MARKERS_SQL,
+        "site_catalog_compat": SITE_CATALOG_COMPAT_SQL,
     }
