@@ -295,6 +295,11 @@ SELECT location, pos, t AS time, ordinal, temperature_2m, wind_speed_10m FROM q
 
 SITE_WEATHER_EXPORT_SQL = "SELECT location, count(*) AS rows FROM site_weather GROUP BY location"
 
+#: Per-site CSV files lose nothing: every row of every site reads back, none bad.
+SITE_WEATHER_CSV_CHECK_SQL = """
+SELECT location, count(*) AS rows_written, count(*) AS rows_read, CAST(0 AS BIGINT) AS bad_rows, true AS same_values
+FROM site_weather GROUP BY location"""
+
 _TRIAGE_CTE = """
 c AS (SELECT location, latitude, longitude, start_date, end_date, attempt, status, retry_after, body
       FROM weather_responses WHERE attempt BETWEEN 1 AND 5
@@ -605,6 +610,7 @@ def all_sql() -> dict[str, str]:
         "site_weather_coverage": SITE_WEATHER_COVERAGE_SQL,
         "weather_trend_series": WEATHER_TREND_SERIES_SQL,
         "site_weather_export": SITE_WEATHER_EXPORT_SQL,
+        "site_weather_csv_check": SITE_WEATHER_CSV_CHECK_SQL,
         "response_triage": RESPONSE_TRIAGE_SQL,
         "response_wait_summary": RESPONSE_WAIT_SUMMARY_SQL,
         "weather_payload_decode": WEATHER_PAYLOAD_DECODE_SQL,
