@@ -10,6 +10,8 @@ UTC-5; standard hours stay.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,11 +39,12 @@ def daylight_flags(local: Column) -> tuple[Column, Column]:
     return after_start & before_end, ambiguous
 
 
-def to_utc5(weather: DataFrame) -> DataFrame:
+def to_utc5(weather: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Add ``local_time``, ``utc_offset`` (-4 or -5) and ``time`` on the UTC-5 clock.
 
     For the repeated autumn hour, the copy with the lowest ordinal of its
     ``(location, local_time)`` is daylight time and later copies are standard.
+    Columns named in ``keep`` are carried through.
     """
     parsed = weather.withColumn("local_time", wall_clock(F.col("time"))).where(F.col("local_time").isNotNull())
     daylight, ambiguous = daylight_flags(F.col("local_time"))
@@ -53,7 +56,7 @@ def to_utc5(weather: DataFrame) -> DataFrame:
         "location", "ordinal", "local_time",
         F.when(is_daylight, F.lit(-4)).otherwise(F.lit(-5)).alias("utc_offset"),
         F.when(is_daylight, add_hours(F.col("local_time"), -1)).otherwise(F.col("local_time")).alias("time"),
-        *tables.MEASURES,
+        *tables.MEASURES, *keep,
     )
 
 

@@ -518,6 +518,19 @@ SELECT labels, zone, count(*) AS pairs,
 FROM pairs GROUP BY labels, zone"""
 
 
+#: Site wind speed at hour t against zone power at hour t + lag, each side averaged per key and hour first.
+WEATHER_POWER_LAG_CORRELATION_SQL = "WITH " + _WIDE_CTE + ", " + REPAIRED_CTE + """,
+xs AS (SELECT s.labels AS labels, time, avg(s.wind_speed_10m) AS x
+       FROM (SELECT time, unnest(sites) AS s FROM wide) WHERE s.wind_speed_10m IS NOT NULL GROUP BY 1, 2),
+ys AS (SELECT zone, time, avg(Wind) AS y FROM clean WHERE Wind IS NOT NULL GROUP BY 1, 2),
+lags AS (SELECT CAST(unnest([-3, -2, -1, 0, 1, 2, 3]) AS INTEGER) AS l),
+pairs AS (SELECT xs.labels, ys.zone, lags.l, xs.x, ys.y FROM xs, lags, ys
+          WHERE ys.time = xs.time + lags.l * INTERVAL 1 HOUR)
+SELECT labels, zone, l AS "lag", count(*) AS pairs,
+       CASE WHEN count(*) >= 2 AND min(x) <> max(x) AND min(y) <> max(y) THEN corr(x, y) END AS r
+FROM pairs GROUP BY labels, zone, l"""
+
+
 _ALL_FETCHES_CTE = CATALOG_CTE.replace("FROM latest),", "FROM listing_pages),", 1)
 
 LISTING_ITEMS_SQL = "WITH " + _ALL_FETCHES_CTE + """
@@ -627,6 +640,7 @@ def all_sql() -> dict[str, str]:
         "weather_request_plan": WEATHER_REQUEST_PLAN_SQL,
         "pending_weather_requests": PENDING_WEATHER_REQUESTS_SQL,
         "wind_speed_power_correlation": WIND_SPEED_POWER_CORRELATION_SQL,
+        "weather_power_lag_correlation": WEATHER_POWER_LAG_CORRELATION_SQL,
         "listing_items": LISTING_ITEMS_SQL,
         "map_markers": MAP_MARKERS_SQL,
         "site_catalog_compat": SITE_CATALOG_COMPAT_SQL,

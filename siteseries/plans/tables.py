@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.clock import ntz_literal, with_calendar_fields
+from ..functions.clock import add_hours, ntz_literal, with_calendar_fields
 from ..operators import align, repair
 from ..sources.sinks import write_table
 from ..session import table_path
@@ -55,9 +55,11 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes ``training_power`` (the clean power rows used) and
     ``training_table`` (weather columns spread per site, then power).
     """
-    joined, train_power = build_training(spark, data_dir)
-    write_table(train_power, "training_power")
-    stored = write_table(joined, "training_table_sites")
+    aligned = weather.wide_weather_of(spark, data_dir)
+    clean = power.clean_power_of(spark, data_dir)
+    # Join the written power rows rather than computing clean power a second time.
+    train_power = write_table(clean.where(~in_holdout(F.col("time"))), "training_power")
+    stored = write_table(join_weather_power(aligned, train_power), "training_table_sites")
     _write_wide_table(stored, "training_table")
     return stored
 
@@ -117,4 +119,46 @@ def wind_speed_power_correlation(spark: SparkSession, data_dir: str) -> DataFram
     return stats.select("labels", "zone", "pairs", F.when(usable, F.col("_r")).alias("r"))
 
 
+#: Hour lags tried when checking the weather clock against the power clock.
+CLOCK_CHECK_LAGS = [-3, -2, -1, 0, 1, 2, 3]
+
+
+def lag_correlation(aligned: DataFrame, clean: DataFrame, lags=CLOCK_CHECK_LAGS) -> DataFrame:
+    """Pearson r of each site's wind speed at hour t with each zone's power at hour t + lag.
+
+    Each side is first reduced to one value per key (a site's mean wind speed
+    per hour, a zone's mean power per hour), so the join on the hour pairs
+    every site with every zone once per hour and lag, however many copies of
+    an hour the inputs hold.  The lags are fanned out on the power side,
+    which has one row per zone and hour.
+    """
+    sites = aligned.select("time", F.explode("sites").alias("s")).select(
+        "time", F.col("s.labels").alias("labels"), F.col("s.wind_speed_10m").alias("x")
+    ).where(F.col("x").isNotNull())
+    x = sites.groupBy("labels", "time").agg(F.avg("x").alias("x"))
+    y = clean.where(F.col("Wind").isNotNull()).groupBy("zone", "time").agg(F.avg("Wind").alias("y"))
+    # Power at hour u with lag L pairs with weather at hour u - L.
+    fanned = y.select("zone", "y", "time", F.explode(F.array(*[F.lit(int(l)) for l in lags])).alias("lag"))
+    shifted = fanned.select("zone", "y", "lag", add_hours(F.col("time"), -F.col("lag")).alias("time"))
+    pairs = x.join(shifted, "time", "inner")
+    stats = pairs.groupBy("labels", "zone", "lag").agg(
+        F.count(F.lit(1)).alias("pairs"), F.corr("x", "y").alias("_r"),
+        F.min("x").alias("_x0"), F.max("x").alias("_x1"), F.min("y").alias("_y0"), F.max("y").alias("_y1"),
+    )
+    usable = (F.col("pairs") >= 2) & (F.col("_x0") != F.col("_x1")) & (F.col("_y0") != F.col("_y1"))
+    return stats.select("labels", "zone", F.col("lag").cast("int").alias("lag"), "pairs",
+                        F.when(usable, F.col("_r")).alias("r"))
+
+
+def weather_power_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clock check: site wind speed against zone power at hour lags -3..+3.
+
+    If the weather and power clocks agree, correlation peaks at lag 0; a peak
+    at another lag shows how far one clock is shifted against the other.
+    Uses every aligned weather hour and every clean power hour.
+    """
+    aligned = weather.wide_weather_of(spark, data_dir)
+    return lag_correlation(aligned, power.clean_power_of(spark, data_dir))
+
+
 __all__ = ["align", "HOLDOUT_LO", "HOLDOUT_HI", "POLICIES"]

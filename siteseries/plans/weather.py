@@ -17,6 +17,7 @@ from ..sources import tables
 from ..sources.sinks import write_table
 from ..session import table_path
 from . import catalog
+from .clock_normalisation import to_utc5
 
 MEASURES = tables.MEASURES
 ALIGN_KEYS = ["ordinal", "time"]
@@ -51,6 +52,15 @@ def build_wide_weather(weather: DataFrame, sites: DataFrame, drop_years=DROP_YEA
     return aligned.select("ordinal", "time", F.col("sites").cast(f"array<{align.SITE_STRUCT}>"))
 
 
+def utc5_alignment_rows(weather: DataFrame, sites: DataFrame, drop_years=DROP_YEARS) -> DataFrame:
+    """Active sites' rows moved to the UTC-5 clock, dropped years (on that clock) removed."""
+    rows = labelled_weather(weather.select("ordinal", "time", *MEASURES, "location"), sites)
+    normalised = to_utc5(rows, keep=["labels"])
+    return normalised.where(_outside_years(F.col("time"), drop_years)).select(
+        "ordinal", "time", *MEASURES, "location", "labels"
+    )
+
+
 def wide_weather_of(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = catalog.active_sites_of(spark, data_dir)
     return build_wide_weather(tables.site_weather(spark, data_dir), sites)
@@ -66,6 +76,22 @@ def wide_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def site_weather_utc5_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active sites' weather side by side on the power series' UTC-5 clock.
+
+    Downloads are written on a daylight-saving wall clock while power runs on
+    UTC-5 all year, so in summer the wall-clock alignment pairs weather with
+    power one hour off.  Here every site's rows are first moved to UTC-5
+    (daylight hours back one hour, the repeated autumn hour resolved by file
+    order), then aligned as ``wide_weather`` is: one row per ``(ordinal,
+    time)`` that every site has exactly once.
+    """
+    sites = catalog.active_sites_of(spark, data_dir)
+    rows = utc5_alignment_rows(tables.site_weather(spark, data_dir), sites)
+    aligned = align.align_sites(rows, ALIGN_KEYS, MEASURES)
+    return aligned.select("ordinal", "time", F.col("sites").cast(f"array<{align.SITE_STRUCT}>"))
+
+
 def alignment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours dropped from the wide table and the sites that caused each drop."""
     sites = catalog.active_sites_of(spark, data_dir)
