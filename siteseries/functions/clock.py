@@ -9,9 +9,9 @@ Three clocks occur in the inputs:
 * receipt times are true instants (Spark ``TIMESTAMP``).
 
 Every expression here is computed from integer fields or epoch arithmetic, so
-results never depend on the session time zone.  (``date_trunc`` and
-``date_format`` on zone-free timestamps can move a spring-forward hour in a
-daylight-saving session zone, so they are not used.)
+results never depend on the session time zone.  (``date_trunc``,
+``date_format`` and ``timestamp_diff`` on zone-free timestamps can move a
+spring-forward hour in a daylight-saving session zone, so they are not used.)
 """
 
 from __future__ import annotations
@@ -75,9 +75,28 @@ def fixed_offset_clock(instant: Column, offset_hours: int = UTC5_OFFSET_HOURS) -
 
 
 def ntz_hour_index(ts: Column) -> Column:
-    """Whole hours from 1970-01-01 00:00 to a zone-free timestamp (floored)."""
-    micros = F.timestamp_diff("MICROSECOND", epoch_ntz(), ts)
-    return F.floor(micros / F.lit(HOUR_MICROS)).cast("long")
+    """Whole hours from 1970-01-01 00:00 to a zone-free timestamp (floored).
+
+    Built from the date and the hour field: ``timestamp_diff`` on zone-free
+    timestamps moves a spring-forward hour in a daylight-saving session zone.
+    """
+    return F.unix_date(ts.cast("date")).cast("long") * F.lit(24) + F.hour(ts).cast("long")
+
+
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-free timestamp, from its fields."""
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (
+        ntz_hour_index(ts) * F.lit(HOUR_MICROS)
+        + F.minute(ts).cast("long") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )
+
+
+def ntz_hours_between(start: Column, end: Column) -> Column:
+    """Whole hours from ``start`` to ``end`` (truncated toward zero), never consulting a zone."""
+    diff = ntz_micros(end) - ntz_micros(start)
+    return ((diff - diff % F.lit(HOUR_MICROS)) / F.lit(HOUR_MICROS)).cast("long")
 
 
 def add_hours(ts: Column, hours: int | Column) -> Column:

@@ -13,10 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.clock import add_hours, calendar_day
+from ..functions.clock import add_hours, calendar_day, ntz_hour_index, ntz_hours_between
 from .joins import bounded_broadcast
 from .sequence import ordered_positions
-from ..functions.clock import ntz_hour_index
 
 
 def apply_time_patches(base: DataFrame, patches: DataFrame):
@@ -141,7 +140,7 @@ def reindex_sequential(df: DataFrame, keys: Sequence[str] = ("zone", "Year")) ->
     )
     span = df.groupBy(*keys).agg(F.min("time").alias("_first"), F.max("time").alias("_last"))
     span = span.withColumn(
-        "_slots", F.timestamp_diff("HOUR", F.col("_first"), F.col("_last")) + 1
+        "_slots", ntz_hours_between(F.col("_first"), F.col("_last")) + 1
     )
     joined = positioned.join(span, keys, "inner")
     renumber = F.col("_n") == F.col("_slots")

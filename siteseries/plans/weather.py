@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.clock import calendar_day, ntz_hour_index, ntz_literal, wall_clock
+from ..functions.clock import calendar_day, ntz_hour_index, ntz_hours_between, ntz_literal, wall_clock
 from ..operators import align
 from ..operators.joins import bounded_broadcast
 from ..operators.sequence import stride_sample
@@ -192,7 +192,7 @@ def site_weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     cov = per_hour.groupBy("location").agg(
         F.min("t").alias("first_time"), F.max("t").alias("last_time"), F.count(F.lit(1)).alias("distinct_hours")
     )
-    expected = (F.timestamp_diff("HOUR", F.col("first_time"), F.col("last_time")) + 1).cast("long")
+    expected = (ntz_hours_between(F.col("first_time"), F.col("last_time")) + 1).cast("long")
     return cov.select(
         "location", "first_time", "last_time", "distinct_hours", expected.alias("expected_hours"),
         F.greatest(expected - F.col("distinct_hours"), F.lit(0)).cast("long").alias("missing_hours"),

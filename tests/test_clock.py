@@ -6,7 +6,9 @@ import datetime as dt
 
 import pytest
 
-from siteseries.functions.clock import wall_clock
+from pyspark.sql import functions as F
+
+from siteseries.functions.clock import ntz_hour_index, ntz_hours_between, ntz_micros, wall_clock
 from siteseries.plans import power
 
 from .rows import power as power_rows
@@ -49,3 +51,28 @@ def test_wall_clock_keeps_spring_gap_hour(spark, zone):
         assert got == [dt.datetime(2021, 3, 14, 2, 30), None, None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Toronto"])
+def test_hour_index_and_hours_between_ignore_session_zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        # 02:30 on a spring-forward day does not exist on the Toronto civil clock.
+        row = spark.sql(
+            "SELECT TIMESTAMP_NTZ'2023-03-12 02:30:15.25' AS t, TIMESTAMP_NTZ'2023-03-12 00:00:00' AS a, "
+            "TIMESTAMP_NTZ'1969-12-31 22:00:00' AS early"
+        ).select(
+            ntz_hour_index(F.col("t")).alias("idx"),
+            ntz_hour_index(F.col("early")).alias("early_idx"),
+            ntz_hours_between(F.col("a"), F.col("t")).alias("fwd"),
+            ntz_hours_between(F.col("t"), F.col("a")).alias("back"),
+            ntz_micros(F.col("t")).alias("us"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    t = dt.datetime(2023, 3, 12, 2, 30, 15, 250000)
+    since = t - dt.datetime(1970, 1, 1)
+    assert row.idx == 466274 and row.early_idx == -2
+    assert (row.fwd, row.back) == (2, -2)
+    assert row.us == since.days * 86_400_000_000 + since.seconds * 1_000_000 + since.microseconds
