@@ -64,6 +64,22 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def training_table_utc5(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table with weather moved to the power series' UTC-5 clock first.
+
+    ``training_table`` pairs weather on its daylight-saving wall clock with
+    power on UTC-5, so summer hours are one hour apart; here both sides are on
+    UTC-5.  Same columns and holdout as ``training_table``; writes
+    ``training_table_utc5``.
+    """
+    aligned = weather.site_weather_utc5_alignment(spark, data_dir)
+    clean = power.clean_power_of(spark, data_dir)
+    train_power = write_table(clean.where(~in_holdout(F.col("time"))), "training_power_utc5")
+    stored = write_table(join_weather_power(aligned, train_power), "training_table_utc5_sites")
+    _write_wide_table(stored, "training_table_utc5")
+    return stored
+
+
 def holdout_power(clean: DataFrame, policy: str | None) -> DataFrame:
     """Clean power in the holdout, repaired by the named policy."""
     if policy not in POLICIES:

@@ -135,3 +135,24 @@ def test_utc5_alignment_moves_daylight_hours_and_resolves_the_repeated_hour(spar
         (2, dt.datetime(2023, 11, 5, 0, 0), [1, 2], 3.0),
         (3, dt.datetime(2023, 11, 5, 1, 0), [1, 2], 4.0),
     ]
+
+
+def test_utc5_training_table_pairs_summer_weather_with_power_one_hour_earlier(spark):
+    # Two made-up sites with a summer and a winter hour; power sits on UTC-5.
+    rows = []
+    for name in ("a", "b"):
+        rows += [
+            (0, "2022-07-01T12:00", 20.0, 50.0, 5.0, 90.0, name),
+            (1, "2022-01-15T08:00", -5.0, 60.0, 7.0, 180.0, name),
+        ]
+    dim = _sites(spark, ["a", "b"])
+    aligned = align.align_sites(weather.utc5_alignment_rows(weather_rows(spark, rows), dim),
+                                weather.ALIGN_KEYS, weather.MEASURES)
+    clean = spark.createDataFrame(
+        [("Z", 1, dt.datetime(2022, 7, 1, 11, 0), 100.0, 2022, "07-01"),
+         ("Z", 2, dt.datetime(2022, 7, 1, 12, 0), 999.0, 2022, "07-01"),
+         ("Z", 3, dt.datetime(2022, 1, 15, 8, 0), 200.0, 2022, "01-15")],
+        "zone string, row_id bigint, time timestamp_ntz, Wind double, Year int, MonthDay string",
+    )
+    got = sorted((r.time, r.Wind) for r in tables.join_weather_power(aligned, clean).collect())
+    assert got == [(dt.datetime(2022, 1, 15, 8, 0), 200.0), (dt.datetime(2022, 7, 1, 11, 0), 100.0)]

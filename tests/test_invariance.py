@@ -61,6 +61,7 @@ JOBS = {
     "weather_clock_normalisation": clock_normalisation.weather_clock_normalisation,
     "site_weather_utc5_alignment": weather.site_weather_utc5_alignment,
     "training_table": tables.training_table,
+    "training_table_utc5": tables.training_table_utc5,
     "testing_table_drop_irregular_days": tables.testing_table_drop_irregular_days,
     "testing_table_reindex_sequential": tables.testing_table_reindex_sequential,
     "testing_table_dedupe_interpolate": tables.testing_table_dedupe_interpolate,
