@@ -31,11 +31,11 @@ def _weather_schema(weather: DataFrame) -> StructType:
     return StructType([*fields, StructField(SITE, StringType(), True)])
 
 
-def export_site_weather_csv(spark: SparkSession, data_dir: str, files_per_site: int = 8) -> str:
+def export_site_weather_csv(spark: SparkSession, data_dir: str) -> str:
     """Write site weather as CSV, one folder per site in time order; returns the folder written."""
     path = table_path(spark, "site_weather_csv")
     weather = tables.site_weather(spark, data_dir).select(*tables.SITE_WEATHER_COLUMNS)
-    site_partitioned_sink(weather, path, SITE, order_by=["time", "ordinal"], files_per_site=files_per_site)
+    site_partitioned_sink(weather, path, SITE, order_by=["time", "ordinal"])
     return path
 
 

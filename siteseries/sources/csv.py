@@ -137,19 +137,20 @@ def csv_sink(df: DataFrame, path: str, order_by: list[str] | None = None) -> Non
 
 
 def site_partitioned_sink(df: DataFrame, path: str, site: str = "location", order_by: list[str] | None = None,
-                          files_per_site: int = 8) -> None:
+                          partitions: int | None = None) -> None:
     """Overwrite ``path`` with one folder of CSV files per site.
 
-    Rows are spread over ``files_per_site`` writers per site by a hash of the
-    whole row, so a site holding a large share of the rows is written by
-    several tasks and no task receives more than its share.  Within each file
-    rows keep the ``order_by`` order.  A NULL site gets Spark's default
-    partition folder and reads back as NULL.
+    Rows are range-partitioned on ``(site, order_by...)`` (on the site and a
+    row hash when no order is given), with boundaries sampled from the data:
+    a site holding a large share of the rows is cut into several contiguous
+    ranges written by different tasks, small sites share a task, and every
+    task gets about the same number of rows.  Each file holds an ordered run
+    of one site's rows.  ``partitions`` defaults to the session's shuffle
+    partitions.  A NULL site gets Spark's default partition folder and reads
+    back as NULL.
     """
-    if files_per_site < 1:
-        raise ValueError("files_per_site must be at least 1")
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_site))
-    parts = df.repartition(F.col(site), spread)
-    if order_by:
-        parts = parts.sortWithinPartitions(site, *order_by)
+    order = [F.col(c) for c in order_by] if order_by else [F.xxhash64(*[F.col(c) for c in df.columns])]
+    keys = [F.col(site), *order]
+    parts = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    parts = parts.sortWithinPartitions(site, *(order_by or []))
     parts.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(site).csv(path)

@@ -132,25 +132,32 @@ def test_csv_sink_round_trip_keeps_text_nulls_and_clock(spark):
     assert frame["note"].iloc[0] == '  quoted "text", with comma  '
 
 
-def test_site_partitioned_sink_spreads_a_hot_site_and_keeps_every_row(spark):
+def test_site_partitioned_sink_splits_a_hot_site_and_keeps_every_row(spark):
     path = os.path.join(_scratch(), "sites")
     hot = [(i, f"t{i:05d}", float(i), "hot") for i in range(3000)]
     cold = [(i, f"t{i:05d}", float(i), "cold") for i in range(30)]
     nulls = [(0, "t0", 0.0, None), (0, "t0", 0.0, None)]  # a repeated row with no site
     df = spark.createDataFrame(hot + cold + nulls, "ordinal bigint, time string, v double, location string")
     # Small input would be merged into one task by adaptive execution; keep the
-    # shuffle partitions apart so the spreading of the hot site shows.
+    # shuffle partitions apart so the splitting of the hot site shows.
     key = "spark.sql.adaptive.coalescePartitions.enabled"
     before = spark.conf.get(key)
     spark.conf.set(key, "false")
     try:
-        csv.site_partitioned_sink(df, path, "location", order_by=["time"], files_per_site=4)
+        csv.site_partitioned_sink(df, path, "location", order_by=["time"], partitions=6)
     finally:
         spark.conf.set(key, before)
     back = csv.csv_scan(spark, path, df.schema)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
-    hot_files = [p for p in os.listdir(os.path.join(path, "location=hot")) if p.endswith(".csv")]
-    assert 1 < len(hot_files) <= 4
+    folder = os.path.join(path, "location=hot")
+    hot_files = sorted(p for p in os.listdir(folder) if p.endswith(".csv"))
+    assert len(hot_files) > 1
+    # Each file is an ordered run, and the runs do not overlap.
+    runs = [pd.read_csv(os.path.join(folder, p))["time"].tolist() for p in hot_files]
+    assert all(r == sorted(r) for r in runs)
+    assert sorted(t for r in runs for t in r) == [f"t{i:05d}" for i in range(3000)]
+    spans = sorted((r[0], r[-1]) for r in runs if r)
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
 
 
 def test_site_weather_csv_check_returns_every_row_unchanged(spark, odd_dir):
