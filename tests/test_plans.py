@@ -33,3 +33,25 @@ def test_clean_power_reads_only_needed_columns(spark, tiny_dir):
     text = plan_text(power.clean_power_of(spark, tiny_dir))
     schemas = [line for line in text.split("\n") if "ReadSchema" in line]
     assert schemas and all("Total" not in line and "received_at" not in line for line in schemas)
+
+
+def _assert_no_python_or_pair_products(text: str) -> None:
+    assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_clock_check_plans_pair_rows_only_by_equi_joins(spark, tiny_dir):
+    from siteseries.plans import clock_normalisation
+
+    lag = tables.lag_correlation(weather.wide_weather_of(spark, tiny_dir), power.clean_power_of(spark, tiny_dir))
+    _assert_no_python_or_pair_products(plan_text(lag))
+    _assert_no_python_or_pair_products(plan_text(weather.site_weather_utc5_alignment(spark, tiny_dir)))
+    _assert_no_python_or_pair_products(plan_text(clock_normalisation.weather_clock_normalisation(spark, tiny_dir)))
+
+
+def test_csv_round_trip_check_is_one_aggregation_without_joins(spark, tiny_dir):
+    from siteseries.plans import site_files
+
+    text = plan_text(site_files.site_weather_csv_check(spark, tiny_dir))
+    _assert_no_python_or_pair_products(text)
+    assert "Join" not in text
