@@ -106,6 +106,25 @@ def testing_table(spark: SparkSession, data_dir: str, policy: str | None = None)
     return stored
 
 
+def testing_table_utc5(spark: SparkSession, data_dir: str, policy: str | None = None) -> DataFrame:
+    """The holdout table on the UTC-5 weather alignment, power repaired by ``policy`` (required).
+
+    Writes ``testing_table_utc5``; columns as ``testing_table``.
+    """
+    if policy not in POLICIES:
+        raise ValueError(f"policy must be one of {', '.join(POLICIES)}; got {policy!r}")
+    aligned = weather.site_weather_utc5_alignment(spark, data_dir)
+    test_power = holdout_power(power.clean_power_of(spark, data_dir), policy)
+    stored = write_table(join_weather_power(aligned, test_power), "testing_table_utc5_sites")
+    _write_wide_table(stored, "testing_table_utc5")
+    return stored
+
+
+def testing_table_utc5_drop_irregular_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The UTC-5 holdout table with irregular days removed."""
+    return testing_table_utc5(spark, data_dir, "drop_irregular_days")
+
+
 def testing_table_drop_irregular_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout table with irregular days removed."""
     return testing_table(spark, data_dir, "drop_irregular_days")

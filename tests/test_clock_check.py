@@ -156,3 +156,12 @@ def test_utc5_training_table_pairs_summer_weather_with_power_one_hour_earlier(sp
     )
     got = sorted((r.time, r.Wind) for r in tables.join_weather_power(aligned, clean).collect())
     assert got == [(dt.datetime(2022, 1, 15, 8, 0), 200.0), (dt.datetime(2022, 7, 1, 11, 0), 100.0)]
+
+
+def test_utc5_holdout_table_needs_a_policy_and_keeps_to_the_holdout(spark, small_dir):
+    with pytest.raises(ValueError):
+        tables.testing_table_utc5(spark, small_dir)
+    held = tables.testing_table_utc5(spark, small_dir, "drop_irregular_days")
+    years = {r.Year for r in held.select("Year").distinct().collect()}
+    assert held.count() > 0 and years == {2023}
+    assert held.columns == tables.TABLE_COLUMNS
