@@ -65,6 +65,7 @@ JOBS = {
     "testing_table_drop_irregular_days": tables.testing_table_drop_irregular_days,
     "testing_table_reindex_sequential": tables.testing_table_reindex_sequential,
     "testing_table_dedupe_interpolate": tables.testing_table_dedupe_interpolate,
+    "testing_table_utc5_drop_irregular_days": tables.testing_table_utc5_drop_irregular_days,
     "wind_speed_power_correlation": tables.wind_speed_power_correlation,
     "weather_power_lag_correlation": tables.weather_power_lag_correlation,
     "weather_request_plan": responses.weather_request_plan,
