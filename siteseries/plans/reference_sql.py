@@ -531,6 +531,17 @@ SELECT labels, zone, l AS "lag", count(*) AS pairs,
 FROM pairs GROUP BY labels, zone, l"""
 
 
+#: The best lag per site and zone: highest r, then smallest |lag|, then the earlier lag.
+WEATHER_CLOCK_OFFSETS_SQL = """
+SELECT labels, zone, best_lag, best_r, r_at_zero FROM (
+  SELECT labels, zone, "lag" AS best_lag, r AS best_r,
+         max(CASE WHEN "lag" = 0 THEN r END) OVER (PARTITION BY labels, zone) AS r_at_zero,
+         row_number() OVER (PARTITION BY labels, zone ORDER BY r DESC, abs("lag"), "lag") AS k
+  FROM (""" + WEATHER_POWER_LAG_CORRELATION_SQL + """) lagged
+  WHERE r IS NOT NULL) ranked
+WHERE k = 1"""
+
+
 _ALL_FETCHES_CTE = CATALOG_CTE.replace("FROM latest),", "FROM listing_pages),", 1)
 
 LISTING_ITEMS_SQL = "WITH " + _ALL_FETCHES_CTE + """
@@ -641,6 +652,7 @@ def all_sql() -> dict[str, str]:
         "pending_weather_requests": PENDING_WEATHER_REQUESTS_SQL,
         "wind_speed_power_correlation": WIND_SPEED_POWER_CORRELATION_SQL,
         "weather_power_lag_correlation": WEATHER_POWER_LAG_CORRELATION_SQL,
+        "weather_clock_offsets": WEATHER_CLOCK_OFFSETS_SQL,
         "listing_items": LISTING_ITEMS_SQL,
         "map_markers": MAP_MARKERS_SQL,
         "site_catalog_compat": SITE_CATALOG_COMPAT_SQL,

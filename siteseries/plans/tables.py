@@ -196,4 +196,29 @@ def weather_power_lag_correlation(spark: SparkSession, data_dir: str) -> DataFra
     return lag_correlation(aligned, power.clean_power_of(spark, data_dir))
 
 
+def clock_offsets(lagged: DataFrame) -> DataFrame:
+    """Per site and zone: the lag with the highest correlation, its r, and r at lag 0.
+
+    Ties go to the smaller absolute lag, then to the earlier lag, so the
+    answer never depends on row order.  Pairs whose correlation is undefined
+    at every lag are left out.
+    """
+    usable = lagged.where(F.col("r").isNotNull())
+    rank = F.struct(F.col("r"), -F.abs(F.col("lag")), -F.col("lag"))
+    return usable.groupBy("labels", "zone").agg(
+        F.max_by(F.col("lag"), rank).alias("best_lag"),
+        F.max("r").alias("best_r"),
+        F.max(F.when(F.col("lag") == 0, F.col("r"))).alias("r_at_zero"),
+    )
+
+
+def weather_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clock check summary: for each site and zone, the hour lag at which wind speed best tracks power.
+
+    ``best_lag`` 0 means the weather and power clocks agree for that pair; a
+    consistent non-zero lag across sites points at a clock shift.
+    """
+    return clock_offsets(weather_power_lag_correlation(spark, data_dir))
+
+
 __all__ = ["align", "HOLDOUT_LO", "HOLDOUT_HI", "POLICIES"]

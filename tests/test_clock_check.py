@@ -165,3 +165,17 @@ def test_utc5_holdout_table_needs_a_policy_and_keeps_to_the_holdout(spark, small
     years = {r.Year for r in held.select("Year").distinct().collect()}
     assert held.count() > 0 and years == {2023}
     assert held.columns == tables.TABLE_COLUMNS
+
+
+def test_clock_offsets_pick_the_best_lag_and_break_ties_toward_zero(spark):
+    lagged = spark.createDataFrame(
+        [
+            (1, "Z", -1, 10, 0.5), (1, "Z", 0, 10, 0.4), (1, "Z", 2, 10, 0.9),
+            (2, "Z", -1, 10, 0.7), (2, "Z", 1, 10, 0.7), (2, "Z", 0, 10, 0.2),  # tie: earlier lag wins
+            (3, "Z", 0, 10, None), (3, "Z", 1, 1, None),  # never defined: left out
+            (4, "Z", 3, 10, 0.3), (4, "Z", -3, 10, 0.3), (4, "Z", 0, 10, 0.3),  # tie: lag 0 wins
+        ],
+        "labels int, zone string, lag int, pairs bigint, r double",
+    )
+    got = {r.labels: (r.best_lag, r.best_r, r.r_at_zero) for r in tables.clock_offsets(lagged).collect()}
+    assert got == {1: (2, 0.9, 0.4), 2: (-1, 0.7, 0.2), 4: (0, 0.3, 0.3)}
