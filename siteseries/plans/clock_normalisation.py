@@ -49,9 +49,17 @@ def to_utc5(weather: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     parsed = weather.withColumn("local_time", wall_clock(F.col("time"))).where(F.col("local_time").isNotNull())
     daylight, ambiguous = daylight_flags(F.col("local_time"))
     flagged = parsed.withColumn("_dst", daylight).withColumn("_amb", ambiguous)
-    firsts = flagged.where(F.col("_amb")).groupBy("location", "local_time").agg(F.min("ordinal").alias("_first"))
-    joined = flagged.join(firsts, ["location", "local_time"], "left")
-    is_daylight = F.col("_dst") | (F.col("_amb") & (F.col("ordinal") == F.col("_first")))
+    # Only the repeated autumn hour (one per site and year) needs its first
+    # copy; those rows alone are grouped and joined back, and every other row
+    # passes straight through without a shuffle.
+    amb = flagged.where(F.col("_amb"))
+    firsts = amb.groupBy("location", "local_time").agg(F.min("ordinal").alias("_first"))
+    amb_daylight = amb.join(firsts, ["location", "local_time"], "inner").withColumn(
+        "_daylight", F.col("ordinal") == F.col("_first")
+    ).drop("_first")
+    plain = flagged.where(~F.col("_amb")).withColumn("_daylight", F.col("_dst"))
+    joined = plain.unionByName(amb_daylight)
+    is_daylight = F.col("_daylight")
     return joined.select(
         "location", "ordinal", "local_time",
         F.when(is_daylight, F.lit(-4)).otherwise(F.lit(-5)).alias("utc_offset"),
