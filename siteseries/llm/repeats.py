@@ -10,7 +10,7 @@ are compared:
 2. Where surroundings differ, the first place of each kind sends its bytes.  A
    Burrows-Wheeler transform of these is extended backwards, all intervals at once,
    so that common prefixes come out by increasing length; what is still undivided at
-   100 bytes is a repeated string.
+   100 bytes is a repeated string.  A core that the strings share counts as one letter.
 3. Each text loses the union of its repeats.
 
 Repeats within a batch are settled before the shuffle, so copies of one page, however
@@ -38,7 +38,7 @@ REACH = LENGTH - PIECE
 #: Stands for places outside a text; no UTF-8 text holds it.
 OUTSIDE = 0xFF
 #: Surroundings that one transform covers, about.
-ROWS = 8000
+ROWS = 20_000
 FULL, PARTLY = 0, 1
 
 
@@ -127,17 +127,18 @@ def _match_anchors(parts: int):
 
 
 def repeated_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rotations of ``text`` in order, and which of them differ from the one before within ``length`` bytes.
+    """The rotations of ``text`` in order, and which of them differ from the one before within ``length`` letters.
 
-    The last byte must occur once.  ``differs`` starts with the first letters; each round
+    The last letter must occur once.  ``differs`` starts with the first letters; each round
     extends every interval backwards by each letter: two neighbours in the extended
     interval differ if a border lay between the places they came from.
     """
     n = len(text)
+    base = max(n, int(text.max()) + 1)
     rank, span = text.astype(np.int64), 1
     while True:
-        key = rank * (n + 256) + np.roll(rank, -span)
-        order = np.argsort(key, kind="stable")
+        key = rank * base + np.roll(rank, -span)
+        order = np.argsort(key)
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.concatenate([[0], key[order][1:] != key[order][:-1]]))
         if rank[order[-1]] == n - 1:
@@ -158,28 +159,29 @@ def repeated_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.nda
     return order, differs
 
 
-def _compare(rows: np.ndarray, when: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of equal-sized surroundings, (row, offset) of the strings that also start earlier.
+def _compare(rows: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, offset) of the strings around a core that also start earlier.
 
-    ``when`` orders the rows' texts and ``at`` is each row's place in its text.
+    A row is the letters before the core, the core as one letter, and as many letters
+    after it.  ``start`` orders the first letters of all rows over the whole corpus.
     """
     count, width = rows.shape
-    text = np.full((count, width + 1), OUTSIDE, np.uint8)
+    length = width // 2 + 1
+    text = np.full((count, width + 1), OUTSIDE, np.int64)
     text[:, :width] = rows
-    text = np.append(text.ravel(), np.uint8(OUTSIDE - 1))
-    order, differs = repeated_prefixes(text, LENGTH)
+    order, differs = repeated_prefixes(np.append(text.ravel(), OUTSIDE - 1), length)
     row, offset = np.divmod(order, width + 1)
+    outside = np.concatenate([np.zeros((count, 1), int), np.cumsum(rows == OUTSIDE, 1)], 1)
     whole = np.zeros((count + 1, width + 1), bool)
-    inside = np.concatenate([np.zeros((count, 1), int), np.cumsum(rows != OUTSIDE, 1)], 1)
-    whole[:count, :width - LENGTH + 1] = inside[:, LENGTH:] - inside[:, :width - LENGTH + 1] == LENGTH
+    whole[:count, :length] = outside[:, length:] == outside[:, :length]
     valid = whole[row, offset]
     row, offset, group = row[valid], offset[valid], np.cumsum(differs)[valid]
     if not len(row):
         return row, offset
-    start = (when[row] << 32) + at[row] + offset
+    place = start[row] + offset
     first = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-    earliest = np.repeat(np.minimum.reduceat(start, first), np.diff(np.append(first, len(group))))
-    again = start > earliest
+    earliest = np.repeat(np.minimum.reduceat(place, first), np.diff(np.append(first, len(group))))
+    again = place > earliest
     return row[again], offset[again]
 
 
@@ -188,26 +190,32 @@ def _compare_surroundings(frame: pd.DataFrame) -> pd.DataFrame:
     frame = frame.sort_values(["id", "tag", "at"], ignore_index=True)
     around = np.frombuffer(b"".join(frame["bytes"]), np.uint8).reshape(len(frame), -1)
     ids, tags, at, hashes = (frame[c].to_numpy(np.int64) for c in ("id", "tag", "at", "hash"))
-    when = np.cumsum(_first_of(np.arange(len(frame)), ids, tags)).astype(np.int64)
-    running = prefix_hash(around.ravel())
-    base, width = np.arange(len(frame)) * around.shape[1], around.shape[1]
-    out = []
-    # strings that start in one quarter of the reach share a long core; rows whose core is unique are done
-    for low, high in ((0, 17), (18, 34), (35, 51), (52, REACH)):
+    when = np.cumsum(_first_of(np.arange(len(frame)), ids, tags)).astype(np.int64) << 32
+    running, base = prefix_hash(around.ravel()), np.arange(len(frame)) * around.shape[1]
+    outside = np.concatenate([np.zeros((len(frame), 1), int), np.cumsum(around == OUTSIDE, 1)], 1)
+    rows, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    # strings that start in one quarter of the reach share a long core; where it is unique there is no repeat
+    for low in range(0, REACH, REACH // 4):
+        high = low + REACH // 4
         core = mix(range_hash(running, base + high, base + low + LENGTH)) + mix(hashes.view(np.uint64))
+        core[outside[:, high] != outside[:, low + LENGTH]] = np.arange((outside[:, high] != outside[:, low + LENGTH]).sum())
         order = np.argsort(core, kind="stable")
-        _, first, sizes = np.unique(core[order], return_index=True, return_counts=True)
-        chosen, total = [], 0
-        for begin, size in [*zip(first[sizes > 1].tolist(), sizes[sizes > 1].tolist(), strict=True), (0, 0)]:
-            if chosen and (total + size > ROWS or not size):
-                rows = np.concatenate(chosen)
-                row, offset = _compare(around[rows, low:min(width, high + LENGTH)], when[rows], at[rows] - REACH + low)
-                out.append(np.stack([rows[row], at[rows[row]] - REACH + low + offset]))
-                chosen, total = [], 0
-            if size:
-                chosen.append(order[begin:begin + size])
-                total += size
-    row, start = np.concatenate(out, 1) if out else np.zeros((2, 0), np.int64)
+        fresh = _first_of(order, core)
+        first = np.flatnonzero(fresh)
+        size = np.repeat(np.diff(np.append(first, len(order))), np.diff(np.append(first, len(order))))
+        order, letter = order[size > 1], np.cumsum(fresh)[size > 1] + 256
+        begin = 0
+        while begin < len(order):  # whole cores, about ROWS rows at a time
+            end = int(np.searchsorted(letter, letter[min(begin + ROWS, len(order)) - 1], "right"))
+            part = order[begin:end]
+            text = np.concatenate([around[part, low:high], letter[begin:end, None],
+                                   around[part, low + LENGTH:high + LENGTH]], 1)
+            first_letter = when[part] + at[part] - REACH + low
+            row, offset = _compare(text, first_letter)
+            rows.append(part[row])
+            starts.append(at[part[row]] - REACH + low + offset)
+            begin = end
+    row, start = np.concatenate(rows), np.concatenate(starts)
     order = np.lexsort((start, when[row]))
     row, start = row[order], start[order]
     # neighbouring starts of one text make one span
