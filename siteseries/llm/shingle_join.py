@@ -268,7 +268,7 @@ def _connect(points: DataFrame, percent: int) -> DataFrame:
                     pa.array(np.concatenate(taken))], ["key", "size", "hash"])
 
     # 3. of each sample the rarest hashes, as many as a partner cannot lack all of; each hash names its lowest key
-    entries = points.mapInArrow(sampled, "key long, size int, hash long").distinct()
+    entries = points.mapInArrow(sampled, "key long, size int, hash long")
     hashes = entries.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("pivot")).where("n > 1")
     common = _least_common(F.col("size"), percent)
     listed = entries.join(hashes, "hash").groupBy("key", "size").agg(
