@@ -45,17 +45,15 @@ def hour_summary(per_site: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _site_set(per_site: DataFrame) -> DataFrame:
-    """One row: the number of sites with rows and their labels (at most one entry per site)."""
-    return per_site.agg(
-        F.countDistinct("labels").alias("_site_count"),
-        F.array_sort(F.collect_set("labels")).alias("_all_labels"),
-    ).withColumn("_one", F.lit(1))
+def _site_set(rows: DataFrame) -> DataFrame:
+    """One row: the labels with rows and their number.  Each task sends only its distinct labels."""
+    labels = rows.agg(F.array_sort(F.collect_set("labels")).alias("_all_labels"))
+    return labels.select(F.lit(1).alias("_one"), "_all_labels", F.size("_all_labels").alias("_site_count"))
 
 
-def _with_site_set(summary: DataFrame, per_site: DataFrame) -> DataFrame:
+def _with_site_set(summary: DataFrame, rows: DataFrame) -> DataFrame:
     # Attach the one-row site set to every hour: a broadcast of one row.
-    return summary.withColumn("_one", F.lit(1)).join(F.broadcast(_site_set(per_site)), "_one").drop("_one")
+    return summary.withColumn("_one", F.lit(1)).join(F.broadcast(_site_set(rows)), "_one").drop("_one")
 
 
 def align_sites(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -65,7 +63,7 @@ def align_sites(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -
     is needed before the alignment runs.
     """
     per_site = per_site_hours(rows, keys, measures)
-    summary = _with_site_set(hour_summary(per_site, keys), per_site)
+    summary = _with_site_set(hour_summary(per_site, keys), rows)
     kept = summary.where((F.col("sites_present") == F.col("_site_count")) & (F.col("sites_repeated") == 0))
     return kept.select(*keys, "sites")
 
@@ -73,7 +71,7 @@ def align_sites(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -
 def alignment_gaps(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Hours some site has but alignment drops, with the sites that caused it."""
     per_site = per_site_hours(rows, keys, measures)
-    summary = _with_site_set(hour_summary(per_site, keys), per_site)
+    summary = _with_site_set(hour_summary(per_site, keys), rows)
     dropped = summary.where(
         (F.col("sites_present") != F.col("_site_count")) | (F.col("sites_repeated") > 0)
     )

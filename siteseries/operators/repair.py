@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.clock import add_hours, calendar_day, ntz_hour_index, ntz_hours_between
-from .joins import bounded_broadcast
 from .sequence import ordered_positions
 
 
@@ -32,9 +31,7 @@ def apply_time_patches(base: DataFrame, patches: DataFrame):
         F.count(F.lit(1)).alias("patch_rows"),
         F.collect_set("new_time").alias("new_times"),
     )
-    agreed = bounded_broadcast(
-        per_id.where(F.col("_times") == 1).select("row_id", "_new_time")
-    )
+    agreed = per_id.where(F.col("_times") == 1).select("row_id", "_new_time")
     patched = (
         base.join(agreed, "row_id", "left")
         .withColumn("patched", F.col("_new_time").isNotNull())

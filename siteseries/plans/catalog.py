@@ -29,7 +29,7 @@ from ..operators.sequence import dense_numbers
 from ..sources import tables
 from ..sources.listing import listing_items as extract_items
 from ..sources.listing import map_markers as extract_markers
-from ..sources.sinks import write_table
+from ..sources.sinks import write_table, write_version
 
 #: Property classes in matching order: (output column, word to look for, label).
 PROPERTY_CLASSES = [
@@ -119,9 +119,11 @@ def build_active_sites(catalog: DataFrame) -> DataFrame:
 
 
 def active_sites_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active-site dimension, cached: jobs join it several times (broadcast
-    size check, label lookup), and its plan re-parses the stored pages."""
-    return build_active_sites(catalog_of(spark, data_dir)).cache()
+    """The active-site dimension, parsed from the pages once per call and written.
+
+    Jobs join it several times; the written table is read instead of parsing the pages again.
+    """
+    return write_version(build_active_sites(catalog_of(spark, data_dir)), "active_sites")
 
 
 # ---------------------------------------------------------------- jobs
@@ -138,7 +140,7 @@ def map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed wind-farm catalog from each url's latest fetch; writes ``site_catalog``."""
-    return write_table(catalog_of(spark, data_dir), "site_catalog")
+    return write_table(catalog_of(spark, data_dir), "site_catalog", data_dir)
 
 
 def site_catalog_compat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +150,7 @@ def site_catalog_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-planned catalog sites labelled 1..N; writes ``active_sites``."""
-    return write_table(active_sites_of(spark, data_dir), "active_sites")
+    return write_table(active_sites_of(spark, data_dir), "active_sites", data_dir)
 
 
 def commissioning_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

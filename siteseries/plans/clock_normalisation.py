@@ -42,21 +42,25 @@ def daylight_flags(local: Column) -> tuple[Column, Column]:
 def to_utc5(weather: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Add ``local_time``, ``utc_offset`` (-4 or -5) and ``time`` on the UTC-5 clock.
 
-    For the repeated autumn hour, the copy with the lowest ordinal of its
-    ``(location, local_time)`` is daylight time and later copies are standard.
+    Of the repeated autumn hour a download holds two rows in sequence: the one
+    followed by the next ordinal is daylight time, the one after it standard.  A row without such a
+    partner counts as daylight time.  A location may hold several downloads.
     Columns named in ``keep`` are carried through.
     """
     parsed = weather.withColumn("local_time", wall_clock(F.col("time"))).where(F.col("local_time").isNotNull())
     daylight, ambiguous = daylight_flags(F.col("local_time"))
     flagged = parsed.withColumn("_dst", daylight).withColumn("_amb", ambiguous)
-    # Only the repeated autumn hour (one per site and year) needs its first
-    # copy; those rows alone are grouped and joined back, and every other row
+    # Only the repeated autumn hour (one per site and year) needs its
+    # partner; those rows alone are joined, and every other row
     # passes straight through without a shuffle.
     amb = flagged.where(F.col("_amb"))
-    firsts = amb.groupBy("location", "local_time").agg(F.min("ordinal").alias("_first"))
-    amb_daylight = amb.join(firsts, ["location", "local_time"], "inner").withColumn(
-        "_daylight", F.col("ordinal") == F.col("_first")
-    ).drop("_first")
+    second = amb.select("location", "local_time", (F.col("ordinal") + 1).alias("ordinal")).distinct().withColumn(
+        "_before", F.lit(True))
+    first = amb.select("location", "local_time", (F.col("ordinal") - 1).alias("ordinal")).distinct().withColumn(
+        "_after", F.lit(True))
+    hour = ["location", "local_time", "ordinal"]
+    amb_daylight = amb.join(first, hour, "left").join(second, hour, "left").withColumn(
+        "_daylight", F.col("_after").isNotNull() | F.col("_before").isNull()).drop("_after", "_before")
     plain = flagged.where(~F.col("_amb")).withColumn("_daylight", F.col("_dst"))
     joined = plain.unionByName(amb_daylight)
     is_daylight = F.col("_daylight")

@@ -51,7 +51,7 @@ def clean_power_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly power per zone on the UTC-5 clock with duplicates repaired; writes ``clean_power``."""
-    return write_table(clean_power_of(spark, data_dir), "clean_power")
+    return write_table(clean_power_of(spark, data_dir), "clean_power", data_dir)
 
 
 def patch_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +64,8 @@ def patch_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     base = base_rows(tables.power_readings(spark, data_dir))
     patches = tables.time_patches(spark, data_dir).select("row_id", "new_time", "note")
     patched, unknown, conflicts = repair.apply_time_patches(base, patches)
-    write_table(unknown, "patch_unknown_rows")
-    write_table(conflicts, "patch_conflicts")
+    write_table(unknown, "patch_unknown_rows", data_dir)
+    write_table(conflicts, "patch_conflicts", data_dir)
     out = with_calendar_fields(patched)
     return out.select(*CLEAN_COLUMNS, "patched")
 
@@ -300,6 +300,25 @@ def monthly_power_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def year_over_year_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's mean wind power per month beside the same month a year earlier, labelled for plots.
+
+    The year 2020 is left out, as in the yearly overlays.
+    """
+    clean = clean_power_of(spark, data_dir).where(F.year("time") != 2020)
+    months = clean.groupBy("zone", F.make_date(F.year("time"), F.month("time"), F.lit(1)).alias("month_start")).agg(
+        F.avg("Wind").alias("mean_wind"))
+    names = F.array(*(F.lit(m) for m in "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()))
+    label = F.concat(F.get(names, F.month("month_start") - 1), F.lit("'"),
+                     F.lpad((F.year("month_start") % 100).cast("string"), 2, "0"))
+    earlier = months.select(F.col("zone").alias("_zone"), F.add_months("month_start", 12).alias("_month"),
+                            F.col("mean_wind").alias("previous_mean"))
+    joined = months.join(earlier, F.col("zone").eqNullSafe(F.col("_zone")) & (F.col("month_start") == F.col("_month")), "left")
+    change = 100 * (F.col("mean_wind") - F.col("previous_mean")) / F.nullif("previous_mean", F.lit(0.0))
+    return joined.select("zone", "month_start", label.alias("month_label"), "mean_wind", "previous_mean",
+                         change.alias("change_pct"))
+
+
 __all__ = [
     "STUDY_LO", "STUDY_HI", "STUDY_YEARS", "base_rows", "build_clean_power", "clean_power_of",
     "hours_to_ntz", "month_day",

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.clock import format_wall_minutes
-from ..operators.joins import bounded_broadcast
 from ..sources import responses, tables
-from ..sources.sinks import write_table
+from ..sources.sinks import write_table, write_version
 from . import catalog
 
 START_DATE = "2019-01-01"
@@ -54,7 +53,7 @@ def decoded(spark: SparkSession, data_dir: str):
 def weather_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One request per catalog site; writes ``request_plan_left_out`` with skipped sites."""
     plan, left_out = build_request_plan(catalog.catalog_of(spark, data_dir))
-    write_table(left_out, "request_plan_left_out")
+    write_table(left_out, "request_plan_left_out", data_dir)
     return plan
 
 
@@ -83,7 +82,7 @@ def response_wait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per site and hour from successful responses; writes ``payload_quarantine``."""
     rows, quarantine = decoded(spark, data_dir)
-    write_table(quarantine, "payload_quarantine")
+    write_table(quarantine, "payload_quarantine", data_dir)
     return rows.select("location", "latitude", "longitude", "ordinal", "time", *responses.MEASURES)
 
 
@@ -99,24 +98,27 @@ def weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored site weather with the hours covered by decoded responses replaced.
 
     Attempts are triaged, undecodable bodies quarantined
-    (``ingest_quarantine``), and the merged table written as
+    (``ingest_quarantine``, which also lists requests with unreadable times; their
+    rows are added as written), and the merged table written as
     ``site_weather_merged``.  The job reads only its inputs, never its own
     output, so a rerun after a stop rewrites the same table.
     """
     rows, quarantine = decoded(spark, data_dir)
-    write_table(quarantine, "ingest_quarantine")
-    fresh = rows.where(F.col("location").isNotNull() & F.col("time").isNotNull()).withColumn(
-        "time", format_wall_minutes(F.col("time"))
-    )
+    named = write_version(rows.where(F.col("location").isNotNull()), "decoded_rows")
+    unread = named.where(F.col("time").isNull())
+    odd_times = unread.select(*responses.REQUEST_KEY).distinct().withColumn("reason", F.lit("a time that cannot be read"))
+    write_table(quarantine.unionByName(odd_times), "ingest_quarantine", data_dir)
+    fresh = named.where(F.col("time").isNotNull()).withColumn("time", format_wall_minutes(F.col("time")))
     best = fresh.groupBy("location", "time").agg(
-        F.max_by(F.struct("ordinal", *responses.MEASURES), F.struct("start_date", "ordinal")).alias("r")
+        F.max_by(F.struct("ordinal", *responses.MEASURES), F.struct(
+            "start_date", "ordinal", "end_date", "latitude", "longitude", *responses.MEASURES)).alias("r")
     )
     new_rows = best.select(
         F.col("r.ordinal").alias("ordinal"), "time", *[F.col(f"r.{m}").alias(m) for m in responses.MEASURES],
         "location",
     )
     stored = tables.site_weather(spark, data_dir).select(*tables.SITE_WEATHER_COLUMNS)
-    replaced = bounded_broadcast(new_rows.select("location", "time"), 2_000_000)
-    kept = stored.join(replaced, ["location", "time"], "left_anti").select(*tables.SITE_WEATHER_COLUMNS)
-    merged = kept.unionByName(new_rows.select(*tables.SITE_WEATHER_COLUMNS))
-    return write_table(merged, "site_weather_merged")
+    kept = stored.join(new_rows.select("location", "time"), ["location", "time"], "left_anti").select(*tables.SITE_WEATHER_COLUMNS)
+    as_written = unread.withColumn("time", F.col("time_text")).select(*tables.SITE_WEATHER_COLUMNS)
+    merged = kept.unionByName(new_rows.select(*tables.SITE_WEATHER_COLUMNS)).unionByName(as_written)
+    return write_table(merged, "site_weather_merged", data_dir)

@@ -33,7 +33,7 @@ def _weather_schema(weather: DataFrame) -> StructType:
 
 def export_site_weather_csv(spark: SparkSession, data_dir: str) -> str:
     """Write site weather as CSV, one folder per site in time order; returns the folder written."""
-    path = table_path(spark, "site_weather_csv")
+    path = table_path(spark, "site_weather_csv", data_dir)
     weather = tables.site_weather(spark, data_dir).select(*tables.SITE_WEATHER_COLUMNS)
     site_partitioned_sink(weather, path, SITE, order_by=["time", "ordinal"])
     return path

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.clock import add_hours, ntz_literal, with_calendar_fields
-from ..operators import align, repair
+from ..operators import repair
 from ..sources.sinks import write_table
 from ..session import table_path
 from . import power, weather
@@ -33,13 +33,13 @@ def join_weather_power(aligned: DataFrame, power_rows: DataFrame) -> DataFrame:
     return joined.select(*TABLE_COLUMNS)
 
 
-def _write_wide_table(joined: DataFrame, name: str) -> None:
+def _write_wide_table(joined: DataFrame, name: str, data_dir: str) -> None:
     cols = [F.col("ordinal"), F.col("time")]
-    for i, label in enumerate(align.labels_of(joined)):
+    for i, label in enumerate(weather.site_labels(joined, data_dir)):
         for m in weather.MEASURES:
             cols.append(F.col("sites")[i][m].alias(f"{m}_{label}"))
     cols += [F.col("zone"), F.col("Wind"), F.col("Year"), F.col("MonthDay")]
-    joined.select(*cols).write.mode("overwrite").parquet(table_path(joined.sparkSession, name))
+    joined.select(*cols).write.mode("overwrite").parquet(table_path(joined.sparkSession, name, data_dir))
 
 
 def build_training(spark: SparkSession, data_dir: str):
@@ -58,9 +58,9 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     aligned = weather.wide_weather_of(spark, data_dir)
     clean = power.clean_power_of(spark, data_dir)
     # Join the written power rows rather than computing clean power a second time.
-    train_power = write_table(clean.where(~in_holdout(F.col("time"))), "training_power")
-    stored = write_table(join_weather_power(aligned, train_power), "training_table_sites")
-    _write_wide_table(stored, "training_table")
+    train_power = write_table(clean.where(~in_holdout(F.col("time"))), "training_power", data_dir)
+    stored = write_table(join_weather_power(aligned, train_power), "training_table_sites", data_dir)
+    _write_wide_table(stored, "training_table", data_dir)
     return stored
 
 
@@ -74,9 +74,9 @@ def training_table_utc5(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     aligned = weather.site_weather_utc5_alignment(spark, data_dir)
     clean = power.clean_power_of(spark, data_dir)
-    train_power = write_table(clean.where(~in_holdout(F.col("time"))), "training_power_utc5")
-    stored = write_table(join_weather_power(aligned, train_power), "training_table_utc5_sites")
-    _write_wide_table(stored, "training_table_utc5")
+    train_power = write_table(clean.where(~in_holdout(F.col("time"))), "training_power_utc5", data_dir)
+    stored = write_table(join_weather_power(aligned, train_power), "training_table_utc5_sites", data_dir)
+    _write_wide_table(stored, "training_table_utc5", data_dir)
     return stored
 
 
@@ -96,27 +96,27 @@ def holdout_power(clean: DataFrame, policy: str | None) -> DataFrame:
 
 
 def testing_table(spark: SparkSession, data_dir: str, policy: str | None = None) -> DataFrame:
-    """Wide weather joined to holdout power repaired by ``policy`` (required); writes ``testing_table``."""
+    """Wide weather joined to holdout power repaired by ``policy`` (required); writes ``testing_table_<policy>``."""
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {', '.join(POLICIES)}; got {policy!r}")
     aligned = weather.wide_weather_of(spark, data_dir)
     test_power = holdout_power(power.clean_power_of(spark, data_dir), policy)
-    stored = write_table(join_weather_power(aligned, test_power), "testing_table_sites")
-    _write_wide_table(stored, "testing_table")
+    stored = write_table(join_weather_power(aligned, test_power), f"testing_table_{policy}_sites", data_dir)
+    _write_wide_table(stored, f"testing_table_{policy}", data_dir)
     return stored
 
 
 def testing_table_utc5(spark: SparkSession, data_dir: str, policy: str | None = None) -> DataFrame:
     """The holdout table on the UTC-5 weather alignment, power repaired by ``policy`` (required).
 
-    Writes ``testing_table_utc5``; columns as ``testing_table``.
+    Writes ``testing_table_utc5_<policy>``; columns as ``testing_table``.
     """
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {', '.join(POLICIES)}; got {policy!r}")
     aligned = weather.site_weather_utc5_alignment(spark, data_dir)
     test_power = holdout_power(power.clean_power_of(spark, data_dir), policy)
-    stored = write_table(join_weather_power(aligned, test_power), "testing_table_utc5_sites")
-    _write_wide_table(stored, "testing_table_utc5")
+    stored = write_table(join_weather_power(aligned, test_power), f"testing_table_utc5_{policy}_sites", data_dir)
+    _write_wide_table(stored, f"testing_table_utc5_{policy}", data_dir)
     return stored
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import calendar_day, ntz_hour_index, ntz_hours_between, ntz_literal, wall_clock
 from ..operators import align
-from ..operators.joins import bounded_broadcast
 from ..operators.sequence import stride_sample
 from ..sources import tables
 from ..sources.sinks import write_table
@@ -34,8 +33,7 @@ def _outside_years(ts, years):
 
 def labelled_weather(weather: DataFrame, sites: DataFrame) -> DataFrame:
     """Weather rows of active sites (exact name match), tagged with ``labels``."""
-    dim = bounded_broadcast(sites.select(F.col("name").alias("location"), "labels"))
-    return weather.join(dim, "location", "inner")
+    return weather.join(sites.select(F.col("name").alias("location"), "labels"), "location", "inner")
 
 
 def alignment_rows(weather: DataFrame, sites: DataFrame, drop_years=DROP_YEARS) -> DataFrame:
@@ -66,13 +64,23 @@ def wide_weather_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_wide_weather(tables.site_weather(spark, data_dir), sites)
 
 
+def site_labels(aligned: DataFrame, data_dir: str) -> list[int]:
+    """Labels of the aligned sites; if no hour aligns, those of all active sites with rows."""
+    labels = align.labels_of(aligned)
+    if labels:
+        return labels
+    spark = aligned.sparkSession
+    rows = alignment_rows(tables.site_weather(spark, data_dir), catalog.active_sites_of(spark, data_dir))
+    return sorted(r["labels"] for r in rows.select("labels").distinct().collect())
+
+
 # ---------------------------------------------------------------- jobs
 
 def wide_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active sites' weather side by side; writes ``wide_weather`` with one column per measure and label."""
-    stored = write_table(wide_weather_of(spark, data_dir), "wide_weather_sites")
-    wide = align.spread_sites(stored, align.labels_of(stored), MEASURES, ALIGN_KEYS)
-    wide.write.mode("overwrite").parquet(table_path(spark, "wide_weather"))
+    stored = write_table(wide_weather_of(spark, data_dir), "wide_weather_sites", data_dir)
+    wide = align.spread_sites(stored, site_labels(stored, data_dir), MEASURES, ALIGN_KEYS)
+    wide.write.mode("overwrite").parquet(table_path(spark, "wide_weather", data_dir))
     return stored
 
 
@@ -214,7 +222,7 @@ def site_weather_export(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows keep their input partitioning, so one large location is written by
     many tasks in parallel instead of being funnelled into one.
     """
-    path = table_path(spark, "site_weather_by_location")
+    path = table_path(spark, "site_weather_by_location", data_dir)
     weather = tables.site_weather(spark, data_dir).select(*tables.SITE_WEATHER_COLUMNS)
     weather.write.mode("overwrite").partitionBy("location").parquet(path)
     written = spark.read.schema(weather.schema).parquet(path)

@@ -1,6 +1,6 @@
 """Session settings and the shared output folder.
 
-Jobs that own a table write it under ``<root>/<name>``.  The root is read from
+Jobs that own a table write it under ``<root>/<data folder key>/<name>``.  The root is read from
 the session, first match wins:
 
 1. ``siteseries.tables.dir``;
@@ -15,6 +15,8 @@ creates or falls back to a machine-local folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 TABLES_CONF = "siteseries.tables.dir"
@@ -47,5 +49,7 @@ def tables_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/siteseries"
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    return f"{tables_root(spark)}/{name}"
+def table_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Where a job keeps table ``name`` made from ``data_dir``; other data folders have their own."""
+    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{tables_root(spark)}/{source}/{name}"

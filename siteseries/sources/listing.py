@@ -5,10 +5,9 @@ patterns over the page text, all JVM-side:
 
 * scripts, styles and comments are removed first, so text inside them never
   looks like an item;
-* the page is cut at each ``<h2`` heading: a chunk holds one project's
-  heading and, in its first ``<ul>`` list, the project's property lines (a
-  lazy ``<li>...</li>`` pattern over the whole page would stop at the first
-  nested item);
+* the page is cut at each ``<h2`` heading; a project's heading holds a
+  ``<span>``, and the list that starts before its item ends has the property
+  lines (other headings, and lists after the item, belong to the page);
 * map markers are the ``<marker ...>`` tags, with ``title`` and ``position``
   attributes in any order and either quote style.
 
@@ -28,6 +27,9 @@ _HEADING_BODY = r"(?is)^[^>]*>(.*?)</h2\s*>"
 _AFTER_HEADING = r"(?is)</h2\s*>(.*)$"
 _FIRST_LIST = r"(?is)<ul\b[^>]*>(.*?)</ul\s*>"
 _LIST_ITEM = r"(?is)<li\b[^>]*>(.*?)</li\s*>"
+_SPAN = r"(?is)<span\b"
+_LIST_START = r"(?i)<ul\b"
+_ITEM_END = r"(?i)</li\s*>"
 _MARKER_TAG = r"(?is)<marker\b[^>]*>"
 
 
@@ -41,16 +43,18 @@ def listing_items(pages: DataFrame) -> DataFrame:
     ``item_pos`` counts headings from 0 in page order; ``properties`` keeps the
     item's lines in page order, repeats included.
     """
-    chunks = pages.select(
-        "page_id", F.posexplode(F.split(clean_markup(F.col("html")), _HEADING_SPLIT)).alias("_pos", "_chunk")
-    ).where(F.col("_pos") >= 1)
+    cut = F.split(clean_markup(F.col("html")), _HEADING_SPLIT)
+    projects = F.filter(cut, lambda c, i: (i > 0) & F.regexp_extract(c, _HEADING_BODY, 1).rlike(_SPAN))
+    chunks = pages.select("page_id", F.posexplode(projects).alias("_pos", "_chunk"))
     heading = F.regexp_extract(F.col("_chunk"), _HEADING_BODY, 1)
     body = F.regexp_extract(F.col("_chunk"), _AFTER_HEADING, 1)
-    first_list = F.regexp_extract(body, _FIRST_LIST, 1)
+    # the text before the first list, or all of it without one, must not end the item
+    before_list = F.get(F.split(body, _LIST_START, 2), F.lit(0))
+    first_list = F.when(before_list.rlike(_ITEM_END), "").otherwise(F.regexp_extract(body, _FIRST_LIST, 1))
     lines = F.regexp_extract_all(first_list, F.lit(_LIST_ITEM), 1)
     return chunks.select(
         "page_id",
-        (F.col("_pos") - 1).cast("int").alias("item_pos"),
+        F.col("_pos").cast("int").alias("item_pos"),
         html_text(heading).alias("name"),
         decode_entities_each(F.transform(lines, strip_tags)).alias("properties"),
     )

@@ -30,17 +30,20 @@ def triage(attempts: DataFrame, max_attempts: int = 5) -> DataFrame:
 
     Repeated log rows of one attempt count once (lowest ``request_id``) and
     only attempts ``1..max_attempts`` count, so each request reduces to at most
-    ``max_attempts`` entries before the decision is taken.
+    ``max_attempts`` entries before the decision is taken.  A request with none of
+    these is exhausted after 0 attempts.
     """
+    # an attempt beyond the limit does not count, but its request still gets an outcome
+    within = F.when((F.col("attempt") >= 1) & (F.col("attempt") <= max_attempts), F.col("attempt"))
     counted = (
-        attempts.where((F.col("attempt") >= 1) & (F.col("attempt") <= max_attempts))
+        attempts.withColumn("attempt", within)
         .groupBy(*REQUEST_KEY, "attempt")
         .agg(F.min_by(F.struct("status", "retry_after", "body"), "request_id").alias("a"))
     )
     per_request = counted.groupBy(*REQUEST_KEY).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("attempt"), F.col("a.status").alias("status"),
-                                             F.col("a.retry_after").alias("retry_after"),
-                                             F.col("a.body").alias("body")))).alias("tries")
+        F.array_sort(F.collect_list(F.when(F.col("attempt").isNotNull(), F.struct(
+            F.col("attempt"), F.col("a.status").alias("status"), F.col("a.retry_after").alias("retry_after"),
+            F.col("a.body").alias("body"))))).alias("tries")
     )
     deciding = F.try_element_at(F.filter(F.col("tries"), lambda t: t["status"] != 429), F.lit(1))
     decided = per_request.withColumn("_d", deciding)
@@ -66,8 +69,8 @@ def triage(attempts: DataFrame, max_attempts: int = 5) -> DataFrame:
 
 def _decode_reason(payload: Column, body: Column) -> Column:
     hourly = payload["hourly"]
-    reason = F.when(body.isNull(), "no body").when(F.try_parse_json(body).isNull(), "not valid JSON")
-    reason = reason.when(payload.isNull() | hourly.isNull(), "no hourly member")
+    reason = F.when(body.isNull(), "no body").when(payload.isNull(), "not valid JSON")
+    reason = reason.when(hourly.isNull(), "no hourly member")
     for name in HOURLY_ARRAYS:
         reason = reason.when(hourly[name].isNull(), f"no {name} array")
     sizes = [F.size(hourly[name]) for name in HOURLY_ARRAYS]
@@ -84,7 +87,10 @@ def decode_payloads(ok: DataFrame, key_cols: list[str]) -> tuple[DataFrame, Data
     parsed as a zone-free wall clock and the four measures (JSON null as
     NULL).  ``quarantine``: responses that yield nothing, with ``reason``.
     """
-    parsed = ok.withColumn("_p", F.from_json(F.col("body"), _PAYLOAD_SCHEMA)).withColumn(
+    # as the only element of an array, so that text after the object makes the body invalid
+    listed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<{_PAYLOAD_SCHEMA}>")
+    parsed = ok.withColumn("_l", listed).withColumn(
+        "_p", F.when(F.size("_l") == 1, F.get("_l", F.lit(0)))).drop("_l").withColumn(
         "_reason", _decode_reason(F.col("_p"), F.col("body"))
     )
     good = parsed.where(F.col("_reason").isNull())

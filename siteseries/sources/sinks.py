@@ -7,17 +7,30 @@ rather than recomputing the plan after a lost executor.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
-from ..session import table_path
+from ..session import table_path, tables_root
 
 
-def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite table ``name`` in the shared tables folder and read it back."""
+def write_table(df: DataFrame, name: str, data_dir: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Overwrite the table ``name`` of ``data_dir`` and read it back."""
     spark = df.sparkSession
-    path = table_path(spark, name)
+    path = table_path(spark, name, data_dir)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path).select(*df.columns)
+
+
+def write_version(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a folder of its own and read it back.
+
+    No later run replaces the files, and Spark learns the table's true size, from
+    which it decides whether to broadcast it.
+    """
+    path = f"{tables_root(df.sparkSession)}/versions/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)

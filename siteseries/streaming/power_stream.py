@@ -20,8 +20,6 @@ the end of its day, later ones are counted as late.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,20 +41,18 @@ def _source_path(spark: SparkSession, data_dir: str, name: str) -> tuple[str, st
     return path, None
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream a table folder (or a single-file table) of ``data_dir``."""
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream a table folder (or a single-file table) of ``data_dir``; by default all waiting files at once."""
     schema = tables.read_table(spark, data_dir, name).schema
     path, glob = _source_path(spark, data_dir, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)
 
 
-def _run_key(data_dir: str, job: str) -> str:
-    return f"{job}_{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
-
-
 def _winners(df: DataFrame) -> DataFrame:
     best = F.max(F.struct(F.col("received_at"), F.col("row_id"), F.col("Wind")))
     return df.groupBy("zone", "time", "month").agg(best.alias("w")).select(
@@ -65,11 +61,30 @@ def _winners(df: DataFrame) -> DataFrame:
     )
 
 
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def merge_batch(target: str):
-    """A ``foreachBatch`` function that upserts a batch into ``target`` by zone and hour."""
+    """A ``foreachBatch`` function that upserts a batch into ``target`` by zone and hour.
+
+    The merged months are written to a folder of the batch first and published from
+    there.  A batch that is replayed after a stop publishes its complete folder again
+    and never rebuilds from half-replaced months.
+    """
+
+    def publish(spark: SparkSession, staging: str) -> None:
+        spark.read.parquet(staging).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("month").parquet(target)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        staging = f"{target}__staging/{batch_id}"
+        if _is_complete(spark, staging):  # a stop came while this batch was being published
+            publish(spark, staging)
+            return
         rows = parse_readings(batch, extra=("received_at",)).withColumn(
             "month", F.concat(F.year("time").cast("string"), F.lit("-"), F.lpad(F.month("time").cast("string"), 2, "0"))
         )
@@ -84,23 +99,20 @@ def merge_batch(target: str):
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise
             merged = fresh
-        staging = f"{target}__staging"
         merged.write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("month").parquet(target)
+        publish(spark, staging)
 
     return merge
 
 
 def power_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest-received reading per zone and hour, maintained by a streaming merge."""
-    key = _run_key(data_dir, "power_latest")
-    target = table_path(spark, key)
+    key = "power_latest"
+    target = table_path(spark, key, data_dir)
     stream = read_stream(spark, data_dir, tables.POWER_READINGS)
     query = (
         stream.writeStream.foreachBatch(merge_batch(target))
-        .option("checkpointLocation", table_path(spark, f"_streams/{key}"))
+        .option("checkpointLocation", table_path(spark, f"_streams/{key}", data_dir))
         .trigger(availableNow=True)
         .start()
     )
@@ -124,8 +136,8 @@ def classify_lateness(readings: DataFrame, late_after_seconds: int = LATE_AFTER_
 
 def power_stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per zone and UTC-5 day, on time and late, from a streaming aggregation."""
-    key = _run_key(data_dir, "power_daily_counts")
-    target = table_path(spark, key)
+    key = "power_daily_counts"
+    target = table_path(spark, key, data_dir)
     stream = classify_lateness(read_stream(spark, data_dir, tables.POWER_READINGS))
     counts = stream.groupBy("zone", "day").agg(
         F.count(F.when(F.col("on_time"), True)).alias("readings"),
@@ -137,7 +149,7 @@ def power_stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     query = (
         counts.writeStream.outputMode("complete").foreachBatch(publish)
-        .option("checkpointLocation", table_path(spark, f"_streams/{key}"))
+        .option("checkpointLocation", table_path(spark, f"_streams/{key}", data_dir))
         .trigger(availableNow=True)
         .start()
     )

@@ -7,11 +7,15 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+# Python workers import the library from where the tests do.
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in sys.path if p)
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
