@@ -91,6 +91,7 @@ def _deal_anchors(parts: int):
                 continue
             hashes, around, doc, place = (np.concatenate(c) for c in zip(*found, strict=True))
             order = np.lexsort((place >> 16, place & 0xFFFF, doc, around, hashes))
+            order = order[_first_of(order, hashes, doc, place)]  # a repeated row is the same document
             fresh = _first_of(order, hashes, around)
             known, order = order[~fresh], order[fresh]
             none = b""
@@ -114,6 +115,7 @@ def _match_anchors(parts: int):
             kind, hashes = np.full(len(doc), FULL), np.zeros(len(doc), np.uint64)
         else:
             order = np.lexsort((place >> 16, place & 0xFFFF, doc, around, hashes))
+            order = order[_first_of(order, hashes, doc, place)]
             hashes, around, doc, place = (c[order] for c in (hashes, around, doc, place))
             straight = np.arange(len(doc))
             fresh, group = _first_of(straight, hashes, around), _first_of(straight, hashes)
