@@ -27,7 +27,7 @@ from .storage import documents
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words whose encodings a Python worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 #: Texts encoded before their tokens are handed on.
 ROWS_PER_BATCH = 500
 

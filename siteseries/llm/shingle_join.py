@@ -37,6 +37,8 @@ WORDS = 5
 MIN_PERCENT = 80
 #: Share of each set's lowest hashes that is compared to find points without partners.
 SAMPLE = 0.4
+#: Documents whose samples a task holds at a time.
+ROWS_PER_BATCH = 3000
 #: Points of a group that one task takes on each side.
 BLOCK = 4000
 NO_ID = np.iinfo(np.int64).min
@@ -90,7 +92,7 @@ def _samples(parts: int):
     counted here for them; so a passage on every page adds one entry per batch.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, ROWS_PER_BATCH) for b in batches for i in range(0, len(b), ROWS_PER_BATCH)):
             ids = batch["id"].cast(pa.int64()).fill_null(NO_ID).to_numpy(zero_copy_only=False)
             keys, sizes, sampled, owners, seen = [], [], [], [], set()
             for found in shingle_sets(batch["text"]):
@@ -99,7 +101,7 @@ def _samples(parts: int):
                 sizes.append(len(found))
                 if key and key not in seen:
                     seen.add(key)
-                    sampled.append(found[:_sample_size(len(found))])
+                    sampled.append(found[:_sample_size(len(found))].copy())
                     owners.append(key)
             keys, sizes = np.array(keys, np.int64), np.array(sizes, np.int64)
             rows = [(parts + int(ids[0] % parts) if len(ids) else parts, ids.tobytes(), keys.tobytes(), sizes.tobytes())]
@@ -244,7 +246,7 @@ def similar_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     open_points = write_once(sets.where(F.col("shared") >= _least_common(F.col("size"), percent)).select("id", "key"), "open-points")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
             found = [(set_key(s), s.tobytes()) for s in shingle_sets(batch["text"])]
             keys, hashes = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(hashes, pa.binary())], ["key", "hashes"])
