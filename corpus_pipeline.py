@@ -49,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, with the text that they decode to."""
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "source", "text")).drop("text"))
+    coded = bpe.encode_and_decode(docs.select("doc_id", "source", "text")).drop("text")
     return coded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 

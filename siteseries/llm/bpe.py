@@ -163,19 +163,32 @@ def vocabulary_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
-def _with_column(frame: DataFrame, source: str, name: str, kind: str, convert) -> DataFrame:
-    """Add column ``name``, made from ``source`` a few hundred rows at a time."""
-    kept = [c for c in frame.columns if c != name]
+def _with_columns(frame: DataFrame, source: str, added: dict[str, str], convert) -> DataFrame:
+    """Add columns (name to type), made from column ``source`` a few hundred rows at a time."""
+    kept = [c for c in frame.columns if c not in added]
+    held = "_source" if source in added else source
+    selected = frame.select(*kept, *([F.col(source).alias(held)] if held != source else []))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), ROWS_PER_BATCH):
                 part = batch.slice(start, ROWS_PER_BATCH)
-                yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), convert(part[source])], [*kept, name])
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), *convert(part[held])], [*kept, *added])
 
-    types = dict(frame.dtypes)
-    selected = frame if source in kept else frame.withColumn(name, F.col(source))
-    return selected.mapInArrow(run, ", ".join(f"`{c}` {types[c]}" for c in kept) + f", `{name}` {kind}")
+    types = dict(frame.dtypes) | added
+    return selected.mapInArrow(run, ", ".join(f"`{c}` {types[c]}" for c in [*kept, *added]))
+
+
+def _encoded(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    lists = [tokenizer.encode(t or "") for t in texts.to_pylist()]
+    offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *lists])))
+
+
+def _decoded(tokenizer: Tokenizer, lists: pa.Array) -> pa.Array:
+    none = np.zeros(0, np.int32)
+    return pa.array([tokenizer.decode(none if x.values is None else x.values.to_numpy(zero_copy_only=False))
+                     for x in lists], pa.string())
 
 
 def encode(docs: DataFrame, text: str = "text", ids: str = "ids", vocabulary: str | None = None) -> DataFrame:
@@ -185,35 +198,31 @@ def encode(docs: DataFrame, text: str = "text", ids: str = "ids", vocabulary: st
     49k word vocabulary in the folder of the environment variable TOKENIZER_DIR.
     """
     path = vocabulary_path(vocabulary)
-
-    def convert(texts: pa.Array) -> pa.Array:
-        tokenizer, offsets, flat = load(path), [0], []
-        for t in texts.to_pylist():
-            flat.append(tokenizer.encode(t or ""))
-            offsets.append(offsets[-1] + len(flat[-1]))
-        values = np.concatenate(flat) if flat else np.zeros(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
-
-    return _with_column(docs, text, ids, "array<int>", convert)
+    return _with_columns(docs, text, {ids: "array<int>"}, lambda texts: [_encoded(load(path), texts)])
 
 
 def decode(docs: DataFrame, ids: str = "ids", text: str = "decoded", vocabulary: str | None = None) -> DataFrame:
     """Add the text that a row's ids stand for; a NULL list gives an empty text."""
     path = vocabulary_path(vocabulary)
+    return _with_columns(docs, ids, {text: "string"}, lambda lists: [_decoded(load(path), lists)])
+
+
+def encode_and_decode(docs: DataFrame, text: str = "text", ids: str = "ids", decoded: str = "decoded",
+                      vocabulary: str | None = None) -> DataFrame:
+    """``encode`` and then ``decode`` in one pass, for checks of what a model will see."""
+    path = vocabulary_path(vocabulary)
 
-    def convert(lists: pa.Array) -> pa.Array:
-        tokenizer = load(path)
-        return pa.array([tokenizer.decode(np.array([], np.int32) if x.values is None else
-                                          x.values.to_numpy(zero_copy_only=False)) for x in lists],
-                        pa.string())
+    def convert(texts: pa.Array) -> list[pa.Array]:
+        lists = _encoded(load(path), texts)
+        return [lists, _decoded(load(path), lists)]
 
-    return _with_column(docs, ids, text, "string", convert)
+    return _with_columns(docs, text, {ids: "array<int>", decoded: "string"}, convert)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     docs = documents(spark, data_dir).select("doc_id", "text")
-    coded = decode(encode(docs).select("doc_id", "ids"))
+    coded = encode_and_decode(docs)
     listed = F.array_join(F.col("ids").cast("array<string>"), " ")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),

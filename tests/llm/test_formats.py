@@ -21,6 +21,7 @@ def test_encoding_equals_the_library(spark):
         ids = library.encode(r.text or "", add_special_tokens=False).ids
         assert r.ids == ids
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
+    assert sorted(map(str, bpe.encode_and_decode(docs).collect())) == sorted(map(str, rows))
     assert bpe.encode(docs.limit(0)).count() == 0
 
 
