@@ -7,7 +7,7 @@ duplicated in power gives two rows; a missing hour gives none.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.clock import add_hours, ntz_literal, with_calendar_fields
@@ -33,13 +33,14 @@ def join_weather_power(aligned: DataFrame, power_rows: DataFrame) -> DataFrame:
     return joined.select(*TABLE_COLUMNS)
 
 
+def wide_table_columns(labels: list[int]) -> list[Column]:
+    """The table's columns with one column per measure and label in place of ``sites``."""
+    spread = [F.col("sites")[i][m].alias(f"{m}_{label}") for i, label in enumerate(labels) for m in weather.MEASURES]
+    return [F.col("ordinal"), F.col("time"), *spread, *[F.col(c) for c in ("zone", "Wind", "Year", "MonthDay")]]
+
+
 def _write_wide_table(joined: DataFrame, name: str, data_dir: str) -> None:
-    cols = [F.col("ordinal"), F.col("time")]
-    for i, label in enumerate(weather.site_labels(joined, data_dir)):
-        for m in weather.MEASURES:
-            cols.append(F.col("sites")[i][m].alias(f"{m}_{label}"))
-    cols += [F.col("zone"), F.col("Wind"), F.col("Year"), F.col("MonthDay")]
-    joined.select(*cols).write.mode("overwrite").parquet(table_path(joined.sparkSession, name, data_dir))
+    joined.select(*wide_table_columns(weather.site_labels(joined, data_dir))).write.mode("overwrite").parquet(table_path(joined.sparkSession, name, data_dir))
 
 
 def build_training(spark: SparkSession, data_dir: str):

@@ -64,14 +64,18 @@ def wide_weather_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_wide_weather(tables.site_weather(spark, data_dir), sites)
 
 
+def labels_with_rows(weather: DataFrame, sites: DataFrame) -> list[int]:
+    """Labels of the active sites that have rows in the alignment's years."""
+    return sorted(r["labels"] for r in alignment_rows(weather, sites).select("labels").distinct().collect())
+
+
 def site_labels(aligned: DataFrame, data_dir: str) -> list[int]:
     """Labels of the aligned sites; if no hour aligns, those of all active sites with rows."""
     labels = align.labels_of(aligned)
     if labels:
         return labels
     spark = aligned.sparkSession
-    rows = alignment_rows(tables.site_weather(spark, data_dir), catalog.active_sites_of(spark, data_dir))
-    return sorted(r["labels"] for r in rows.select("labels").distinct().collect())
+    return labels_with_rows(tables.site_weather(spark, data_dir), catalog.active_sites_of(spark, data_dir))
 
 
 # ---------------------------------------------------------------- jobs
@@ -121,10 +125,6 @@ def missing_site_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.join(locations, "name", "left_anti").select("name", "labels")
 
 
-def _full_row():
-    return [F.col(c) for c in tables.SITE_WEATHER_COLUMNS]
-
-
 def weather_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location: rows, bad times, NULL measures, repeated copies, out-of-range values, good rows.
 
@@ -158,18 +158,15 @@ def weather_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site-hours (as written text) that occur more than once, with their ordinals."""
     weather = tables.site_weather(spark, data_dir)
-    row = F.struct(*_full_row())
-    per_ordinal = weather.groupBy("location", "time", "ordinal").agg(
-        F.count(F.lit(1)).alias("n"), F.min(row).alias("lo"), F.max(row).alias("hi")
-    )
+    # a measure is the same in all rows if its extremes are equal and it is NULL in none or in all of them
+    same = F.lit(True)
+    for m in MEASURES:
+        same = same & (F.min(m).eqNullSafe(F.max(m))) & F.count(m).isin(F.lit(0), F.count(F.lit(1)))
+    per_ordinal = weather.groupBy("location", "time", "ordinal").agg(F.count(F.lit(1)).alias("n"), same.alias("same"))
     per_key = per_ordinal.groupBy("location", "time").agg(
-        F.sum("n").cast("long").alias("rows"),
-        F.count(F.lit(1)).alias("ordinals"),
-        F.min("lo").alias("lo"), F.max("hi").alias("hi"),
-    )
+        F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("ordinals"), F.bool_and("same").alias("same"))
     return per_key.where(F.col("rows") > 1).select(
-        "location", "time", "rows", "ordinals", F.col("lo").eqNullSafe(F.col("hi")).alias("identical")
-    )
+        "location", "time", "rows", "ordinals", (F.col("same") & (F.col("ordinals") == 1)).alias("identical"))
 
 
 def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,12 +216,13 @@ def weather_trend_series(spark: SparkSession, data_dir: str, step: int = 200) ->
 def site_weather_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write site weather partitioned by location (one folder per site); rows written per location.
 
-    Rows keep their input partitioning, so one large location is written by
-    many tasks in parallel instead of being funnelled into one.
+    Tasks take ranges of location and time of about equal size: a large location is
+    written by several tasks, and each location gets few files.
     """
     path = table_path(spark, "site_weather_by_location", data_dir)
     weather = tables.site_weather(spark, data_dir).select(*tables.SITE_WEATHER_COLUMNS)
-    weather.write.mode("overwrite").partitionBy("location").parquet(path)
+    ranges = weather.repartitionByRange("location", "time", "ordinal")
+    ranges.write.mode("overwrite").partitionBy("location").parquet(path)
     written = spark.read.schema(weather.schema).parquet(path)
     return written.groupBy("location").agg(F.count(F.lit(1)).alias("rows")).select(
         F.col("location").cast("string"), "rows"

@@ -44,9 +44,10 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
              multi_line: bool = False) -> DataFrame:
     """Read CSV file(s) with a header row.
 
-    With ``schema`` the header names are ignored and values are cast to the
-    schema's types; without it types are inferred (one extra pass over the
-    data, so pass a schema for large inputs).  A blank first header, which
+    With ``schema`` its columns are found by their header names, in any order, and
+    cast to its types; one that the header lacks raises ``ValueError``.  All files under
+    ``path`` must share one header (``csv_text`` reads files that do not).  Without a
+    schema types are inferred (one extra pass over the data).  A blank first header, which
     pandas writes for its row index, becomes ``ordinal``.  ``multi_line``
     allows quoted line breaks but makes each file one task.  An empty field
     reads as NULL (pandas writes its missing values that way) and ``NaN`` as
@@ -54,11 +55,15 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
     as NULL.
     """
     reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    df = reader.csv(path)
-    if schema is None and df.columns and df.columns[0] == BLANK_HEADER:
-        df = df.withColumnRenamed(BLANK_HEADER, "ordinal")
-    return df
+    if schema is None:
+        df = reader.option("inferSchema", "true").csv(path)
+        return df.withColumnRenamed(BLANK_HEADER, "ordinal") if df.columns[:1] == [BLANK_HEADER] else df
+    header = ["ordinal" if i == 0 and name == BLANK_HEADER else name for i, name in enumerate(reader.csv(path).columns)]
+    missing = [name for name in schema.names if name not in header]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    stored = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])
+    return reader.schema(stored).csv(path).select(*schema.names)
 
 
 def source_file_name() -> Column:

@@ -14,6 +14,9 @@ SITE_WEATHER = "site_weather"
 WEATHER_RESPONSES = "weather_responses"
 POWER_READINGS = "power_readings"
 TIME_PATCHES = "time_patches"
+WEATHER_REFETCHES = "weather_refetches"
+WEATHER_FILES = "weather_files"
+POWER_FILES = "power_files"
 
 MEASURES = ["temperature_2m", "relative_humidity_2m", "wind_speed_10m", "wind_direction_10m"]
 
@@ -42,3 +45,15 @@ def power_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TIME_PATCHES)
+
+
+def weather_refetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, WEATHER_REFETCHES)
+
+
+def weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, WEATHER_FILES)
+
+
+def power_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, POWER_FILES)
