@@ -7,8 +7,8 @@ size first takes complete epochs, and the rest comes from such a prefix, cut whe
 the running word count reaches the budget.
 
 The running count never sorts a source in one task.  Sizes are first added up over
-ranges of the key, the range in which the budget falls is found from these sums,
-and only its rows are put in order.  The outcome is one cut-off key per source,
+blocks of key ranges; the block in which the budget falls is found from these sums, in
+it the range, and only that range's rows are put in order.  The outcome is one cut-off key per source,
 against which each document is compared in place.
 """
 
@@ -28,6 +28,8 @@ MIX_RATIO = 1.5
 MAX_EPOCHS = 2.0
 #: Ranges of the key over which sizes are added up first.
 KEY_RANGES = 1 << 16
+#: Ranges in a block.
+BLOCK_RANGES = 1 << 8
 
 ADDED = ("size", "source_size", "target", "taken", "copies")
 
@@ -95,7 +97,11 @@ def plan_mix(rows: DataFrame, **targets) -> DataFrame:
 
     budgets = plan.select(F.col("source").alias("of"), F.col("budget").alias("left"))
     same = F.col("source").eqNullSafe(F.col("of"))
-    part = crossing(ranges.join(budgets, same).drop("of"), "part", "part")
+    block_of = F.floor(F.col("part") / BLOCK_RANGES)
+    blocks = ranges.groupBy("source", block_of.alias("block")).agg(F.sum("words").alias("words"))
+    block = crossing(blocks.join(budgets, same).drop("of"), "block", "block")
+    block = block.select(F.col("source").alias("of"), F.col("block").alias("in_block"), "left")
+    part = crossing(ranges.join(block, same & (block_of == F.col("in_block"))).drop("of", "in_block"), "part", "part")
     part = part.select(F.col("source").alias("of"), F.col("part").alias("in_part"), "left")
     inside = (rows.join(part, same & (_key_range(F.col("key")) == F.col("in_part")))
               .groupBy("source", "key").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("n"),
