@@ -89,7 +89,8 @@ def site_files_scan(spark: SparkSession, folder: str, schema: StructType) -> Dat
     """Every per-site CSV file in ``folder`` as one long table.
 
     Adds ``file_name`` and ``file_site`` (the site named by the file).  All
-    files are read by one scan, split across tasks like any other input.
+    files are read by one scan, split across tasks like any other input.  They
+    must share one header; ``csv_text`` reads files that do not.
     """
     df = csv_scan(spark, f"{folder.rstrip('/')}/*.csv", schema)
     name = source_file_name()
