@@ -13,6 +13,7 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from .storage import documents
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-#: Words whose encodings a Python worker remembers; beyond that it starts afresh.
+#: Words whose encodings a Python worker remembers.  When half of them are new, those not met since are forgotten.
 REMEMBERED_WORDS = 150_000
 #: Texts encoded before their tokens are handed on.
 ROWS_PER_BATCH = 500
@@ -77,8 +78,11 @@ class Tokenizer:
         self.inner = [self.ids.get(characters[b]) for b in range(256)]
         self.last = [self.ids.get(characters[b] + end) for b in range(256)]
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self.ranks = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b])
-                      for rank, (a, b) in enumerate(pairs)}
+        #: A pair's key is first * base + second; its rank is its place in ``merged``, the ids of the joined pairs.
+        self.base = 1 + max(self.ids.values())
+        pairs = [(self.ids[a] * self.base + self.ids[b], self.ids[a + b]) for a, b in pairs]
+        self.ranks = {pair: rank for rank, (pair, _) in enumerate(pairs)}
+        self.merged = [joined for _, joined in pairs]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") \
             if self.special else None
@@ -91,6 +95,7 @@ class Tokenizer:
         for token, i in chain(self.ids.items(), self.special.items()):
             self.tokens[i] = token
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def word(self, word: str) -> bytes:
         """The ids of one word, as 32-bit numbers."""
@@ -99,29 +104,31 @@ class Tokenizer:
         symbols.append(self.last[data[-1]])
         if None in symbols:  # bytes that the vocabulary lacks are passed over
             symbols = [s for s in symbols if s is not None]
-        n, ranks = len(symbols), self.ranks
-        none = len(ranks) * n + n
-        get, no_pair = ranks.get, (none, 0)
-        tree = MergeTree([get(pair, no_pair)[0] * n + i for i, pair in enumerate(zip(symbols, symbols[1:]))] or [none])
-        leaves, top = tree.levels[0], tree.levels[-1]
+        n, base, merged = len(symbols), self.base, self.merged
+        get, no_rank = self.ranks.get, len(merged)
+        none = no_rank * n
+        leaves = [get(a * base + b, no_rank) * n + i for i, (a, b) in enumerate(zip(symbols, symbols[1:]))] or [none]
+        tree = MergeTree(leaves)
+        top, deep = tree.levels[-1], len(tree.levels) > 1
         after, before = list(range(1, n + 1)), list(range(-1, n))
         while (best := min(top)) < none:
             i = best % n
             j = after[i]
             after[i] = k = after[j]
-            symbols[i] = joined = ranks[symbols[i], symbols[j]][1]
+            symbols[i] = joined = merged[best // n]
             symbols[j] = -1
-            leaves[i] = none
             if k < n:
                 before[k] = i
                 leaves[j] = none
-                leaves[i] = get((joined, symbols[k]), no_pair)[0] * n + i
+                leaves[i] = get(joined * base + symbols[k], no_rank) * n + i
+            else:
+                leaves[i] = none
             h = before[i]
             if h >= 0:
-                leaves[h] = get((symbols[h], joined), no_pair)[0] * n + h
-            if top is not leaves:
+                leaves[h] = get(symbols[h] * base + joined, no_rank) * n + h
+            if deep:
                 tree.update(h, i, j)
-        return np.array([s for s in symbols if s >= 0], np.int32).tobytes()
+        return array("i", [s for s in symbols if s >= 0]).tobytes()
 
     def words(self, text: str) -> list[str]:
         if text.isascii():
@@ -131,19 +138,18 @@ class Tokenizer:
         return self.word_pattern.findall(text.lower())
 
     def encode(self, text: str) -> np.ndarray:
-        known, out = self.known, []
+        out = []
         parts = self.split_special.split(text) if self.split_special else [text]
         for number, part in enumerate(parts):
             if number % 2:
                 out.append(np.int32(self.special[part]).tobytes())
                 continue
             words = self.words(part)
-            fresh = set(words).difference(known)
-            if len(known) + len(fresh) > REMEMBERED_WORDS:
-                known.clear()
-                fresh = set(words)
-            for word in fresh:
-                known[word] = self.word(word)
+            if len(self.known) > REMEMBERED_WORDS // 2:
+                self.known, self.older = {}, self.known
+            known, older = self.known, self.older
+            for word in set(words).difference(known):
+                known[word] = older.get(word) or self.word(word)
             out.append(b"".join(map(known.__getitem__, words)))
         return np.frombuffer(b"".join(out), np.int32)
 
