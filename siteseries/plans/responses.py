@@ -44,8 +44,9 @@ def triaged(spark: SparkSession, data_dir: str, max_attempts: int = 5) -> DataFr
 
 
 def decoded(spark: SparkSession, data_dir: str):
-    ok = triaged(spark, data_dir).where(F.col("outcome") == "ok")
-    return responses.decode_payloads(ok, ["location", "latitude", "longitude", "start_date", "end_date"])
+    """``(rows, quarantine)`` of the successful responses, whose bodies are written once for both."""
+    ok = write_version(triaged(spark, data_dir).where(F.col("outcome") == "ok"), "answered_requests")
+    return responses.decode_payloads(ok, responses.REQUEST_KEY)
 
 
 # ---------------------------------------------------------------- jobs

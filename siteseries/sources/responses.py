@@ -32,18 +32,18 @@ def triage(attempts: DataFrame, max_attempts: int = 5) -> DataFrame:
     only attempts ``1..max_attempts`` count, so each request reduces to at most
     ``max_attempts`` entries before the decision is taken.  A request with none of
     these is exhausted after 0 attempts.
+
+    The decision moves no bodies; those of successful attempts are fetched afterwards.
     """
     # an attempt beyond the limit does not count, but its request still gets an outcome
     within = F.when((F.col("attempt") >= 1) & (F.col("attempt") <= max_attempts), F.col("attempt"))
-    counted = (
-        attempts.withColumn("attempt", within)
-        .groupBy(*REQUEST_KEY, "attempt")
-        .agg(F.min_by(F.struct("status", "retry_after", "body"), "request_id").alias("a"))
-    )
+    logged = attempts.withColumn("attempt", within)
+    counted = logged.groupBy(*REQUEST_KEY, "attempt").agg(
+        F.min_by(F.struct("status", "retry_after", "request_id"), "request_id").alias("a"))
     per_request = counted.groupBy(*REQUEST_KEY).agg(
         F.array_sort(F.collect_list(F.when(F.col("attempt").isNotNull(), F.struct(
             F.col("attempt"), F.col("a.status").alias("status"), F.col("a.retry_after").alias("retry_after"),
-            F.col("a.body").alias("body"))))).alias("tries")
+            F.col("a.request_id").alias("request_id"))))).alias("tries")
     )
     deciding = F.try_element_at(F.filter(F.col("tries"), lambda t: t["status"] != 429), F.lit(1))
     decided = per_request.withColumn("_d", deciding)
@@ -58,13 +58,18 @@ def triage(attempts: DataFrame, max_attempts: int = 5) -> DataFrame:
     outcome = (
         F.when(F.col("_d").isNull(), "exhausted").when(F.col("_d")["status"] == 200, "ok").otherwise("failed")
     )
-    return decided.select(
+    outcomes = decided.select(
         *REQUEST_KEY,
         outcome.alias("outcome"),
         F.when(F.col("_d").isNull(), F.size("tries")).otherwise(F.col("_d")["attempt"]).cast("int").alias("attempts"),
         wait_seconds.alias("wait_seconds"),
-        F.when(F.col("_d")["status"] == 200, F.col("_d")["body"]).alias("body"),
+        # one struct, in which NULLs compare equal; it differs for every request, so no key is hot
+        F.struct(*REQUEST_KEY, F.col("_d")["attempt"].alias("attempt"), F.col("_d")["request_id"].alias("request_id")).alias("_row"),
     )
+    bodies = logged.where("status = 200 and attempt is not null").groupBy(
+        F.struct(*REQUEST_KEY, "attempt", "request_id").alias("_row")).agg(F.max("body").alias("_body"))
+    return outcomes.join(bodies, "_row", "left").select(
+        *REQUEST_KEY, "outcome", "attempts", "wait_seconds", F.when(F.col("outcome") == "ok", F.col("_body")).alias("body"))
 
 
 def _decode_reason(payload: Column, body: Column) -> Column:
