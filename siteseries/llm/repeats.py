@@ -7,7 +7,8 @@ are compared:
 
 1. Anchors are dealt out by hash with a hash of all bytes that a string around them can
    reach.  Where an earlier place has the same surroundings, every string around the later one is a repeat.
-2. Where surroundings differ, the first place of each kind sends its bytes.  A
+2. Where surroundings differ, or are one short text that repeats within itself, the
+   first place of each kind sends its bytes.  A
    Burrows-Wheeler transform of these is extended backwards, all intervals at once,
    so that common prefixes come out by increasing length; what is still undivided at
    100 bytes is a repeated string.  A core that the strings share counts as one letter.
@@ -78,6 +79,17 @@ def _first_of(order: np.ndarray, *keys: np.ndarray) -> np.ndarray:
     return fresh
 
 
+def _seen_before(fresh: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """In sorted order, whether the first place with a row's surroundings has them earlier.
+
+    Anchors of one short text may all have the whole text around them, which is no repeat of itself.
+    """
+    first = np.maximum.accumulate(np.where(fresh, np.arange(len(fresh)), 0))
+    start = np.maximum(0, (place >> 16) - REACH)
+    other = (doc != doc[first]) | (place & 0xFFFF != place[first] & 0xFFFF)
+    return ~fresh & (other | (start > start[first]))
+
+
 def _deal_anchors(parts: int):
     """Task: the batch's anchors by hash range; repeats within the batch go straight to the result."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,8 +104,8 @@ def _deal_anchors(parts: int):
             hashes, around, doc, place = (np.concatenate(c) for c in zip(*found, strict=True))
             order = np.lexsort((place >> 16, place & 0xFFFF, doc, around, hashes))
             order = order[_first_of(order, hashes, doc, place)]  # a repeated row is the same document
-            fresh = _first_of(order, hashes, around)
-            known, order = order[~fresh], order[fresh]
+            again = _seen_before(_first_of(order, hashes, around), doc[order], place[order])
+            known, order = order[again], order[~again]
             none = b""
             rows = [(parts + int(ids[0]) % parts, none, none, doc[known].tobytes(), place[known].tobytes())] if len(known) else []
             cuts = np.searchsorted(hashes[order], (np.arange(1, parts, dtype=np.float64) * (2.0**64 / parts)).astype(np.uint64))
@@ -118,11 +130,11 @@ def _match_anchors(parts: int):
             order = order[_first_of(order, hashes, doc, place)]
             hashes, around, doc, place = (c[order] for c in (hashes, around, doc, place))
             straight = np.arange(len(doc))
-            fresh, group = _first_of(straight, hashes, around), _first_of(straight, hashes)
-            kinds = np.add.reduceat(fresh, np.flatnonzero(group)) if len(doc) else fresh
-            several = np.repeat(kinds > 1, np.diff(np.append(np.flatnonzero(group), len(doc))))
-            wanted = ~fresh | several
-            kind, hashes, doc, place = np.where(fresh, PARTLY, FULL)[wanted], hashes[wanted], doc[wanted], place[wanted]
+            again, group = _seen_before(_first_of(straight, hashes, around), doc, place), _first_of(straight, hashes)
+            left = np.add.reduceat((~again).astype(np.int64), np.flatnonzero(group)) if len(doc) else again
+            several = np.repeat(left > 1, np.diff(np.append(np.flatnonzero(group), len(doc))))
+            wanted = again | several
+            kind, hashes, doc, place = np.where(again, FULL, PARTLY)[wanted], hashes[wanted], doc[wanted], place[wanted]
         return pd.DataFrame({"id": doc, "tag": (place & 0xFFFF).astype(np.int32), "at": place >> 16,
                              "kind": kind.astype(np.int32), "hash": hashes.view(np.int64)})
     return run

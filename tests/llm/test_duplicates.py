@@ -133,6 +133,9 @@ def test_repeated_strings_match_brute_force(spark):
     for _ in range(60):
         rows.append("".join(text(rng.randint(0, 90)) + rng.choice(passages) for _ in range(rng.randint(0, 4))))
     rows += [None, "", "a" * 350, "a" * 99, "ab" * 200, rows[5], rows[5], text(20_000)]
+    for n in (100, 101, 110, 135, 167, 168, 169):  # short texts that repeat within themselves
+        own = [chr(200 + n) * (n // 2), (text(37) * 5)[:n], (text(50) * 4)[:n]]
+        rows += [*own, own[1], own[2] + "!"]
     docs = list(enumerate(rows))
     seen, expected = set(), {}
     for i, body in docs:
