@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from .columns import WHITE_SPACE
 from .storage import documents, write_once
 
-#: Share of a site's pages above which a line is boilerplate.
-MAX_RATIO = 0.1
+#: Share of a site's pages above which a line is boilerplate; many menus and notices stand on a few percent only.
+MAX_RATIO = 0.01
 #: A line on fewer pages than this is never boilerplate, which spares small sites.
 MIN_PAGES = 5
 

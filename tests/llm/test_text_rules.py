@@ -62,6 +62,14 @@ def test_boilerplate_goes_from_its_own_site_only(spark):
     assert line_dedup.drop_boilerplate(df.limit(0)).count() == 0
 
 
+def test_boilerplate_on_a_few_percent_of_a_large_site_goes(spark):
+    extra = {i: "\nsee also" for i in range(0, 600, 30)} | {i: "\nquoted" for i in range(1, 5)}
+    rows = [(i, f"story {i}{extra.get(i, '')}", "large") for i in range(600)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(df).collect()}
+    assert got == {i: text.removesuffix("\nsee also") for i, text, _ in rows}
+
+
 def fill(sizes: list[int]) -> list[float]:
     """Targets by repeated sharing, the plain way."""
     weights, target = [(5, 2, 1)[i % 3] for i in range(len(sizes))], [0.0] * len(sizes)
