@@ -8,7 +8,8 @@ the share of links that may be missed.
 
 Vectors are compared within their label, block against block.  Blocks are ranges of
 the first line, on which two linked vectors cannot lie further apart than their
-distance, so far blocks are never paired.  Tasks give link counts and one link per
+distance, so far blocks are never paired.  Vectors too close for ranges to part are dealt
+to several blocks, and each pair of blocks is a task of its own.  Tasks give link counts and one link per
 vector to the smallest of its group, never pairs.
 """
 
@@ -106,6 +107,21 @@ def _links_of_blocks(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     return pd.DataFrame({"id": ids[found], "links": links[found], "root": ids[[find(i) for i in found]]})
 
 
+def in_blocks(distinct: DataFrame) -> DataFrame:
+    """The vectors with their ``block``: per label and size, ranges of ``place`` with about BLOCK vectors each.
+
+    Ranges come from a bounded histogram.  Within a cell vectors are dealt by hash, so a cell with
+    any number of very close vectors is spread over as many blocks as it needs.
+    """
+    distinct = distinct.withColumn("cell", F.floor((F.col("place") + 1) * 2048))
+    so_far = Window.partitionBy("label", "size").orderBy("cell")
+    cells = distinct.groupBy("label", "size", "cell").agg(F.count(F.lit(1)).alias("n"))
+    cells = cells.withColumn("before", F.sum("n").over(so_far) - F.col("n"))
+    position = F.col("before") + F.pmod(F.xxhash64("vector"), F.col("n"))
+    return (distinct.join(cells, ["label", "size", "cell"]).withColumn("block", F.floor(position / BLOCK))
+            .drop("cell", "n", "before"))
+
+
 def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, vec_id: str = "vec_id",
                     embedding: str = "embedding", label: str = "label") -> DataFrame:
     """Per row: its id, ``n_links``, ``component_id`` (smallest id reachable) and ``kept``.
@@ -134,13 +150,7 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, vec_id:
 
     distinct = write_once(distinct.withColumns({"place": F.pandas_udf(place, "double")("vector"), "size": F.size("vector")}),
                           "distinct-vectors")
-    # blocks are ranges of the line with about BLOCK vectors; ranges come from a bounded histogram per label
-    cells = distinct.groupBy("label", "size", F.floor((F.col("place") + 1) * 2048).alias("cell")).agg(
-        F.count(F.lit(1)).alias("n"))
-    so_far = Window.partitionBy("label", "size").orderBy("cell")
-    cells = cells.withColumn("block", F.floor((F.sum("n").over(so_far) - 1) / BLOCK)).drop("n")
-    blocks = write_once(distinct.withColumn("cell", F.floor((F.col("place") + 1) * 2048)).join(
-        cells, ["label", "size", "cell"]).drop("cell"), "vector-blocks")
+    blocks = write_once(in_blocks(distinct), "vector-blocks")
     bounds = blocks.groupBy("label", "size", "block").agg(F.min("place").alias("low"), F.max("place").alias("high"))
     other = bounds.select(F.col("label").alias("l"), F.col("size").alias("s"), F.col("block").alias("other"),
                           F.col("low").alias("other_low"))

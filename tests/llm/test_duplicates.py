@@ -123,6 +123,17 @@ def test_close_vectors_match_all_pairs(spark):
     assert embeddings.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_a_dense_cluster_is_spread_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK", 50)
+    rng = np.random.default_rng(6)
+    rows = [(i, (np.ones(8) + rng.standard_normal(8) * 1e-7).tolist(), 0) for i in range(300)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    placed = df.selectExpr("label", "embedding as vector", "0.5D as place", "8 as size")
+    sizes = [r["count"] for r in embeddings.in_blocks(placed).groupBy("block").count().collect()]
+    assert sum(sizes) == 300 and max(sizes) < 100
+    assert sorted(map(tuple, embeddings.near_duplicates(df).collect())) == [(i, 299, 0, i == 0) for i in range(300)]
+
+
 def test_repeated_strings_match_brute_force(spark):
     rng = random.Random(4)
 
