@@ -58,6 +58,29 @@ def test_license_notices_are_found_in_place(spark):
     assert first.text == notice and (first.start, first.coverage) == (len(filler), 1.0)
 
 
+def test_related_licenses_are_told_apart():
+    scanner = licenses.Scanner(licenses.license_texts())
+    gnu = "you can redistribute it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License"
+    expected = {
+        "Released under the Apache License.": "Apache", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "CC-BY-NC-4.0",
+        "subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0", "SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        gnu.format("Lesser General Public License", "2.1"): "LGPL-2.1", gnu.format("General Public License", "2"): "GPL-2.0",
+    }
+    assert {text: [f[0] for f in scanner.scan(text)] for text in expected} == {text: [name] for text, name in expected.items()}
+
+
+def test_whole_license_texts_are_covered():
+    texts = licenses.license_texts()
+    scanner = licenses.Scanner(texts)
+    for file in licenses.TEXTS.glob("*.txt"):
+        body = file.read_text("utf-8").strip()
+        found = scanner.scan(f"Our page says this. {body} And more words follow here.")
+        assert [f[0] for f in found] == [file.stem]
+        assert found[0][1] > 0.99 and len(found[0][4]) > 0.97 * len(body)
+
+
 def test_alignment_keeps_order():
     a, b = "x a b c d y".split(), "a q c b d d".split()
     pairs = licenses.align(a, b)
