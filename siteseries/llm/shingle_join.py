@@ -252,7 +252,10 @@ def similar_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(hashes, pa.binary())], ["key", "hashes"])
 
     chosen = rows.join(open_points.select("id"), "id", "left_semi").select("text")
-    points_left = write_once(chosen.mapInArrow(fetch, "key long, hashes binary"), "open-sets")
+    # texts that only rows without an id hold are found by their set
+    nameless = rows.where("id is null").select("text").distinct().mapInArrow(fetch, "key long, hashes binary").join(
+        open_points.where("id is null").select("key"), "key", "left_semi").dropDuplicates(["key"])
+    points_left = write_once(chosen.mapInArrow(fetch, "key long, hashes binary").unionByName(nameless), "open-sets")
     return _label(points, _connect(points_left, percent)).withColumnRenamed("id", doc_id)
 
 

@@ -30,7 +30,9 @@ def near_copies(seed: int) -> list[tuple]:
             rows.append(" ".join(copy).capitalize())
     rows += [None, "", " \n", "one two", "ONE  two", "one two three", "é ü", rows[0], rows[0]]
     rng.shuffle(rows)
-    return list(enumerate(rows)) + [(3, rows[3])]
+    bridge, before, after = (" ".join(word() for _ in range(n)) for n in (100, 15, 15))
+    # two documents that only a text without an id links
+    return list(enumerate(rows)) + [(3, rows[3]), (900, f"{before} {bridge}"), (None, bridge), (800, f"{bridge} {after}")]
 
 
 def shingles(text: str | None) -> frozenset:
@@ -62,10 +64,10 @@ def test_similar_documents_match_brute_force(spark):
         def linked(a: int, b: int, sets=sets) -> bool:
             return bool(sets[a]) and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
 
-        expected = smallest_reachable([i for i, _ in rows], linked)
+        expected = smallest_reachable([float("inf") if i is None else i for i, _ in rows], linked)
         df = spark.createDataFrame([(i, t, 5) for i, t in rows], "doc_id long, text string, key int")
-        got = sorted(map(tuple, shingle_join.similar_documents(df).collect()))
-        assert got == sorted((i, len(sets[k]), expected[k]) for k, (i, _) in enumerate(rows))
+        got = sorted(map(tuple, shingle_join.similar_documents(df).collect()), key=str)
+        assert got == sorted(((i, len(sets[k]), expected[k]) for k, (i, _) in enumerate(rows)), key=str)
     assert shingle_join.similar_documents(df.limit(0)).count() == 0
 
 
