@@ -7,14 +7,15 @@ of their union.  One minus that similarity is a metric, which the join uses:
 2. Points that can have no partner leave.  Of each set the lowest 40 % of the
    hashes are compared; linked points share a known part of these, so a point
    most of whose shingles stand nowhere else is alone.
-3. The points left are cut into groups without links between them, by their rarest
-   shared shingles.
-4. In each group pivots create Voronoi regions.  A point near a border, by the triangle
-   inequality, is also seen by the regions it may have partners in, and each region is joined the
+3. The points left are dealt to regions.  Partners share one of their rarest shared shingles, and each
+   shingle leads to one pivot, the lowest point that has it; a point is copied to the regions of all its pivots.
+4. A region that is still large is dealt anew by whole sets, which parts points that are close but not linked.
+5. In each region pivots create Voronoi cells.  A point near a border, by the triangle
+   inequality, is also seen by the cells it may have partners in, and each cell is joined the
    same way until it is small.  Points that are already connected are not compared again.
 
-Groups larger than a block are joined block against block, so no task holds an
-unbounded group.  Every step is exact but for equal 64-bit hashes of different text.
+A region larger than a block is joined block against block, so no task holds an
+unbounded one.  Every step is exact but for equal 64-bit hashes of different text.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import components
-from .storage import documents, write_once
+from .storage import documents, may_be_in, write_once
 from .words import byte_slices, mix, word_bounds, word_hashes
 
 WORDS = 5
@@ -71,17 +72,17 @@ def set_key(hashes: np.ndarray) -> int:
     return int(mix(mix(hashes + np.uint64(len(hashes))).sum(keepdims=True)).view(np.int64)[0]) if len(hashes) else 0
 
 
-def _sample_size(n: int) -> int:
-    return ceil(SAMPLE * n)
+def _sample_size(n: int, sample: float = SAMPLE) -> int:
+    return ceil(sample * n)
 
 
-def _least_common(size: Column, percent: int) -> Column:
+def _least_common(size: Column, percent: int, sample: float = SAMPLE) -> Column:
     """How many sampled hashes a set of ``size`` shares with a partner, at least.
 
     Either set lacks at most (100 - percent) % of the other, so the shorter of the two
     samples keeps the rest, and a partner has at least ``percent`` % of the size.
     """
-    share = (SAMPLE - (100 - percent) / 100) * percent / 100
+    share = percent / 100 if sample == 1 else (sample - (100 - percent) / 100) * percent / 100
     return F.greatest(F.lit(1), F.floor(F.lit(share) * size - 1e-9)).cast("int")
 
 
@@ -251,47 +252,53 @@ def similar_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
             keys, hashes = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(hashes, pa.binary())], ["key", "hashes"])
 
-    chosen = rows.join(open_points.select("id"), "id", "left_semi").select("text")
-    # texts that only rows without an id hold are found by their set
-    nameless = rows.where("id is null").select("text").distinct().mapInArrow(fetch, "key long, hashes binary").join(
-        open_points.where("id is null").select("key"), "key", "left_semi").dropDuplicates(["key"])
-    points_left = write_once(chosen.mapInArrow(fetch, "key long, hashes binary").unionByName(nameless), "open-sets")
+    # few texts that are not asked for come too, and have no region below; one without an id is found by its set alone
+    chosen = may_be_in(rows, "id", open_points.where("id is not null")).unionByName(rows.where("id is null"))
+    points_left = write_once(chosen.select("text").mapInArrow(fetch, "key long, hashes binary"), "open-sets")
     return _label(points, _connect(points_left, percent)).withColumnRenamed("id", doc_id)
 
 
-def _connect(points: DataFrame, percent: int) -> DataFrame:
-    """Components of the points ``key`` with their sets ``hashes``."""
+def _regions(points: DataFrame, percent: int, sample: float) -> DataFrame:
+    """``key`` and ``region`` of all points that share one of their rarest hashes with another."""
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                sets = [np.frombuffer(h, np.int64) for h in part["hashes"].to_pylist()]
-                taken = [s[:_sample_size(len(s))] for s in sets]
-                counts = [len(t) for t in taken]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.repeat(part["key"].to_numpy(), counts)), pa.array(np.repeat([len(s) for s in sets], counts), pa.int32()),
-                    pa.array(np.concatenate(taken))], ["key", "size", "hash"])
-
-    # 3. of each sample the rarest hashes, as many as a partner cannot lack all of; each hash names its lowest key
+        for part in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
+            sets = [np.frombuffer(h, np.int64) for h in part["hashes"].to_pylist()]
+            taken = [s[:_sample_size(len(s), sample)] for s in sets]
+            counts = [len(t) for t in taken]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.repeat(part["key"].to_numpy(), counts)), pa.array(np.repeat([len(s) for s in sets], counts), pa.int32()),
+                pa.array(np.concatenate(taken))], ["key", "size", "hash"])
+
     entries = points.mapInArrow(sampled, "key long, size int, hash long")
     hashes = entries.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("pivot")).where("n > 1")
-    common = _least_common(F.col("size"), percent)
     listed = entries.join(hashes, "hash").groupBy("key", "size").agg(
         F.sort_array(F.collect_list(F.struct("n", "hash", "pivot"))).alias("rare"))
-    # hashes that stand nowhere else are rarer still, and were left out: the last (common - 1) of the order are not needed
-    kept = F.slice("rare", F.lit(1), F.greatest(F.lit(0), F.size("rare") - common + 1).cast("int"))
-    edges = listed.select(F.col("key").alias("a"), F.explode(F.array_distinct(F.transform(kept, lambda r: r["pivot"]))).alias("b"))
-    groups = write_once(components(edges), "groups")
-
-    members = groups.unionByName(groups.select(F.col("component").alias("id"), "component").distinct())
-    blocks = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    placed = (points.join(members, F.col("key") == F.col("id")).join(blocks, "component")
+    # a partner lacks too few to lack all of these; hashes that stand nowhere else are rarer still, and were left out
+    kept = F.slice("rare", F.lit(1), F.greatest(F.lit(0), F.size("rare") - _least_common(F.col("size"), percent, sample) + 1).cast("int"))
+    dealt = listed.select("key", F.explode(F.array_distinct(F.transform(kept, lambda r: r["pivot"]))).alias("region"))
+    return write_once(dealt, "regions")
+
+
+def _sized(regions: DataFrame) -> DataFrame:
+    return regions.groupBy("region").agg(F.count(F.lit(1)).alias("points")).where("points > 1")
+
+
+def _connect(points: DataFrame, percent: int) -> DataFrame:
+    """Components of the points ``key`` with their sets ``hashes``."""
+    regions = _regions(points, percent, SAMPLE)
+    large = _sized(regions).where(F.col("points") > BLOCK)
+    crowded = regions.join(large, "region", "left_semi").select("key").distinct()
+    if not crowded.isEmpty():
+        within = _regions(points.join(crowded, "key", "left_semi"), percent, 1)
+        regions = regions.join(large, "region", "left_anti").unionByName(within.withColumn("region", F.bitwise_not("region")))
+
+    placed = (points.join(regions, "key").join(_sized(regions), "region")
+              .withColumn("blocks", F.ceil(F.col("points") / BLOCK).cast("int"))
               .withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    work = placed.select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+    work = placed.select("region", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                          (F.col("own") > F.col("other")).cast("int").alias("side"), "key", "hashes")
-    # 4. pivots and regions within each group
-    links = write_once(work.groupBy("component", "i", "j").applyInPandas(_join_blocks(percent), "a long, b long"), "set-links")
+    links = write_once(work.groupBy("region", "i", "j").applyInPandas(_join_blocks(percent), "a long, b long"), "set-links")
     return components(links)
 
 

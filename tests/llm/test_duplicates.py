@@ -71,6 +71,20 @@ def test_similar_documents_match_brute_force(spark):
     assert shingle_join.similar_documents(df.limit(0)).count() == 0
 
 
+def test_many_close_documents_that_are_not_linked(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK", 40)
+    rng = random.Random(4)
+
+    def words(n: int) -> list[str]:
+        return ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+
+    form = words(100)  # one form on all pages, a third of each page is its own
+    rows = [(i, " ".join(form + words(50))) for i in range(400)]
+    rows += [(1000 + i, " ".join([*text.split()[:-3], "changed"])) for i, text in rows[:50]]
+    got = {r.doc_id: r.component_id for r in shingle_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i - 1000 if i >= 1000 else i for i, _ in rows}
+
+
 def test_regions_link_what_all_pairs_link():
     rng = np.random.default_rng(3)
     base = [rng.choice(5000, 200, replace=False) for _ in range(4)]
