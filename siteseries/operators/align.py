@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SITE_STRUCT = "struct<labels: int, temperature_2m: double, relative_humidity_2m: double, " \
@@ -51,19 +51,21 @@ def _site_set(rows: DataFrame) -> DataFrame:
     return labels.select(F.lit(1).alias("_one"), "_all_labels", F.size("_all_labels").alias("_site_count"))
 
 
-def _with_site_set(summary: DataFrame, rows: DataFrame) -> DataFrame:
+def _with_site_set(summary: DataFrame, rows: DataFrame, labels: Sequence[int] | None = None) -> DataFrame:
+    if labels is not None:
+        return summary.withColumns({"_all_labels": F.array(*map(F.lit, labels)).cast("array<int>"), "_site_count": F.lit(len(labels))})
     # Attach the one-row site set to every hour: a broadcast of one row.
     return summary.withColumn("_one", F.lit(1)).join(F.broadcast(_site_set(rows)), "_one").drop("_one")
 
 
-def align_sites(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def align_sites(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], labels: Sequence[int] | None = None) -> DataFrame:
     """Hours where every site that has rows has exactly one: ``keys..., sites``.
 
-    The number of sites is computed inside the plan, so no driver round trip
-    is needed before the alignment runs.
+    ``labels`` are those of the sites that have rows.  Without them they are found inside the
+    plan, which reads the rows a second time.
     """
     per_site = per_site_hours(rows, keys, measures)
-    summary = _with_site_set(hour_summary(per_site, keys), rows)
+    summary = _with_site_set(hour_summary(per_site, keys), rows, labels)
     kept = summary.where((F.col("sites_present") == F.col("_site_count")) & (F.col("sites_repeated") == 0))
     return kept.select(*keys, "sites")
 
@@ -87,6 +89,12 @@ def labels_of(aligned: DataFrame) -> list[int]:
     return list(first[0]["l"]) if first else []
 
 
+def gathered_sites(labels: Sequence[int], measures: Sequence[str]) -> Column:
+    """The ``sites`` array from the columns ``<measure>_<label>`` that ``spread_sites`` made."""
+    sites = [F.struct(F.lit(label).alias("labels"), *[F.col(f"{m}_{label}").alias(m) for m in measures]) for label in sorted(labels)]
+    return F.array(*sites).cast(f"array<{SITE_STRUCT}>").alias("sites")
+
+
 def spread_sites(aligned: DataFrame, labels: list[int], measures: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Wide form: for each label ascending, one column per measure named ``<measure>_<label>``."""
     cols = [F.col(k) for k in keys]

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import align
-from ..session import table_path
 from ..sources import responses, tables
 from ..sources.sinks import write_table, write_version
 from . import catalog, weather
@@ -58,6 +57,5 @@ def weather_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = write_version(weather.labelled_weather(rows.where("time is not null"), sites), "refetched_weather")
     stored = weather.alignment_rows(tables.site_weather(spark, data_dir), sites)
     complete = write_table(completed_alignment(stored, decoded), "weather_backfill_sites", data_dir)
-    wide = align.spread_sites(complete, weather.site_labels(complete, data_dir), MEASURES, ALIGN_KEYS)
-    wide.write.mode("overwrite").parquet(table_path(spark, "weather_backfill", data_dir))
+    write_table(align.spread_sites(complete, weather.site_labels(complete, data_dir), MEASURES, ALIGN_KEYS), "weather_backfill", data_dir)
     return complete

@@ -174,7 +174,10 @@ def capacity_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sites added, removed or changed between consecutive fetches of a url."""
+    """Sites added, removed or changed between consecutive fetches of a url.
+
+    A name that stands on a page several times, or has several markers, is compared by all its values, whatever their order.
+    """
     pages = tables.listing_pages(spark, data_dir)
     fetches = pages.select("url", "page_id", "fetched_at")
     order = Window.partitionBy("url").orderBy("fetched_at", "page_id")
@@ -184,7 +187,7 @@ def catalog_refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     values = ["project_type", "capacity_MW", "region", "status", "commissioning_date", "latitude", "longitude"]
     catalog = build_catalog(pages)
     per_name = catalog.groupBy("page_id", "name").agg(
-        F.min_by(F.struct(*values), "item_pos").alias("v")
+        F.sort_array(F.collect_list(F.struct(*values))).alias("v")
     )
     later = pairs.join(per_name, "page_id", "inner").select("url", "page_id", "name", F.col("v").alias("new"))
     earlier = pairs.join(per_name.withColumnRenamed("page_id", "prev_page_id"), "prev_page_id", "inner").select(

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from ..functions.clock import ntz_hour_index
 from ..operators import align
 from ..operators.sequence import ordered_positions
-from ..session import table_path
 from ..sources import csv_text, tables
 from ..sources.csv import csv_sink
-from ..sources.sinks import write_table, write_version
+from ..sources.sinks import write_files, write_table, write_version
 from . import catalog, power, weather
 from .tables import TABLE_COLUMNS, in_holdout, wide_table_columns
 
@@ -66,5 +65,6 @@ def csv_to_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
                                  size_col=None)
     stored = write_table(numbered.select("pos", *TABLE_COLUMNS), "csv_training_table_sites", data_dir)
     labels = align.labels_of(stored) or weather.labels_with_rows(site_rows, sites)
-    csv_sink(stored.select("pos", *wide_table_columns(labels)), table_path(spark, "csv_training_table", data_dir), ["pos"])
+    wide = stored.select("pos", *wide_table_columns(labels))
+    write_files(spark, "csv_training_table", data_dir, lambda path: csv_sink(wide, path, ["pos"]))
     return stored

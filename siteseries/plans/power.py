@@ -21,7 +21,7 @@ from ..operators import audit, repair
 from ..operators.power import parse_readings
 from ..operators.sequence import first_rows
 from ..sources import tables
-from ..sources.sinks import write_table
+from ..sources.sinks import write_table, write_version
 
 #: The study range of the power series, both ends included, on the UTC-5 clock.
 STUDY_LO = "2019-01-01 00:00"
@@ -47,6 +47,11 @@ def clean_power_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_clean_power(tables.power_readings(spark, data_dir))
 
 
+def stored_clean_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean power written once, for jobs whose next steps read it several times."""
+    return write_version(clean_power_of(spark, data_dir), "clean_power")
+
+
 # ---------------------------------------------------------------- jobs
 
 def clean_power(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,18 +83,18 @@ def repair_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_irregular_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean power without the days that lack exactly one reading per hour."""
-    return repair.drop_irregular_days(clean_power_of(spark, data_dir), ["zone"]).select(*CLEAN_COLUMNS)
+    return repair.drop_irregular_days(stored_clean_power(spark, data_dir), ["zone"]).select(*CLEAN_COLUMNS)
 
 
 def reindex_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean power with each complete (zone, Year) run renumbered hour by hour."""
-    out = repair.reindex_sequential(clean_power_of(spark, data_dir), ["zone", "Year"])
+    out = repair.reindex_sequential(stored_clean_power(spark, data_dir), ["zone", "Year"])
     return with_calendar_fields(out.drop("Year", "MonthDay")).select(*CLEAN_COLUMNS)
 
 
 def dedupe_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reading per hour, single missing hours filled with the neighbours' mean."""
-    out = repair.dedupe_interpolate(clean_power_of(spark, data_dir), ["zone"])
+    out = repair.dedupe_interpolate(stored_clean_power(spark, data_dir), ["zone"])
     return with_calendar_fields(out).select(*CLEAN_COLUMNS, "filled")
 
 
@@ -306,8 +311,8 @@ def year_over_year_power(spark: SparkSession, data_dir: str) -> DataFrame:
     The year 2020 is left out, as in the yearly overlays.
     """
     clean = clean_power_of(spark, data_dir).where(F.year("time") != 2020)
-    months = clean.groupBy("zone", F.make_date(F.year("time"), F.month("time"), F.lit(1)).alias("month_start")).agg(
-        F.avg("Wind").alias("mean_wind"))
+    months = write_version(clean.groupBy("zone", F.make_date(F.year("time"), F.month("time"), F.lit(1)).alias("month_start")).agg(
+        F.avg("Wind").alias("mean_wind")), "monthly_power")
     names = F.array(*(F.lit(m) for m in "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()))
     label = F.concat(F.get(names, F.month("month_start") - 1), F.lit("'"),
                      F.lpad((F.year("month_start") % 100).cast("string"), 2, "0"))

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ..session import table_path
 from ..sources import tables
+from ..sources.sinks import write_files
 from ..sources.csv import CORRUPT_COLUMN, CSV_OPTIONS, site_partitioned_sink, values_checksum
 
 SITE = "location"
@@ -33,10 +33,8 @@ def _weather_schema(weather: DataFrame) -> StructType:
 
 def export_site_weather_csv(spark: SparkSession, data_dir: str) -> str:
     """Write site weather as CSV, one folder per site in time order; returns the folder written."""
-    path = table_path(spark, "site_weather_csv", data_dir)
     weather = tables.site_weather(spark, data_dir).select(*tables.SITE_WEATHER_COLUMNS)
-    site_partitioned_sink(weather, path, SITE, order_by=["time", "ordinal"])
-    return path
+    return write_files(spark, "site_weather_csv", data_dir, lambda path: site_partitioned_sink(weather, path, SITE, order_by=["time", "ordinal"]))
 
 
 def site_weather_csv_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.clock import add_hours, ntz_literal, with_calendar_fields
-from ..operators import repair
+from ..operators import align, repair
 from ..sources.sinks import write_table
-from ..session import table_path
 from . import power, weather
 
 HOLDOUT_LO = "2023-01-01 00:00:00"
@@ -39,8 +38,10 @@ def wide_table_columns(labels: list[int]) -> list[Column]:
     return [F.col("ordinal"), F.col("time"), *spread, *[F.col(c) for c in ("zone", "Wind", "Year", "MonthDay")]]
 
 
-def _write_wide_table(joined: DataFrame, name: str, data_dir: str) -> None:
-    joined.select(*wide_table_columns(weather.site_labels(joined, data_dir))).write.mode("overwrite").parquet(table_path(joined.sparkSession, name, data_dir))
+def write_wide_table(joined: DataFrame, labels: list[int], name: str, data_dir: str) -> DataFrame:
+    """Write the table with one column per measure and label; the result has them in ``sites``."""
+    stored = write_table(joined.select(*wide_table_columns(labels)), name, data_dir)
+    return stored.withColumn("sites", align.gathered_sites(labels, weather.MEASURES)).select(*TABLE_COLUMNS)
 
 
 def build_training(spark: SparkSession, data_dir: str):
@@ -56,13 +57,11 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes ``training_power`` (the clean power rows used) and
     ``training_table`` (weather columns spread per site, then power).
     """
-    aligned = weather.wide_weather_of(spark, data_dir)
+    aligned, labels = weather.wide_weather_and_labels(spark, data_dir)
     clean = power.clean_power_of(spark, data_dir)
     # Join the written power rows rather than computing clean power a second time.
     train_power = write_table(clean.where(~in_holdout(F.col("time"))), "training_power", data_dir)
-    stored = write_table(join_weather_power(aligned, train_power), "training_table_sites", data_dir)
-    _write_wide_table(stored, "training_table", data_dir)
-    return stored
+    return write_wide_table(join_weather_power(aligned, train_power), labels, "training_table", data_dir)
 
 
 def training_table_utc5(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +76,7 @@ def training_table_utc5(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = power.clean_power_of(spark, data_dir)
     train_power = write_table(clean.where(~in_holdout(F.col("time"))), "training_power_utc5", data_dir)
     stored = write_table(join_weather_power(aligned, train_power), "training_table_utc5_sites", data_dir)
-    _write_wide_table(stored, "training_table_utc5", data_dir)
+    write_wide_table(stored, weather.site_labels(stored, data_dir), "training_table_utc5", data_dir)
     return stored
 
 
@@ -100,11 +99,9 @@ def testing_table(spark: SparkSession, data_dir: str, policy: str | None = None)
     """Wide weather joined to holdout power repaired by ``policy`` (required); writes ``testing_table_<policy>``."""
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {', '.join(POLICIES)}; got {policy!r}")
-    aligned = weather.wide_weather_of(spark, data_dir)
-    test_power = holdout_power(power.clean_power_of(spark, data_dir), policy)
-    stored = write_table(join_weather_power(aligned, test_power), f"testing_table_{policy}_sites", data_dir)
-    _write_wide_table(stored, f"testing_table_{policy}", data_dir)
-    return stored
+    aligned, labels = weather.wide_weather_and_labels(spark, data_dir)
+    test_power = holdout_power(power.stored_clean_power(spark, data_dir), policy)
+    return write_wide_table(join_weather_power(aligned, test_power), labels, f"testing_table_{policy}", data_dir)
 
 
 def testing_table_utc5(spark: SparkSession, data_dir: str, policy: str | None = None) -> DataFrame:
@@ -115,9 +112,9 @@ def testing_table_utc5(spark: SparkSession, data_dir: str, policy: str | None =
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {', '.join(POLICIES)}; got {policy!r}")
     aligned = weather.site_weather_utc5_alignment(spark, data_dir)
-    test_power = holdout_power(power.clean_power_of(spark, data_dir), policy)
+    test_power = holdout_power(power.stored_clean_power(spark, data_dir), policy)
     stored = write_table(join_weather_power(aligned, test_power), f"testing_table_utc5_{policy}_sites", data_dir)
-    _write_wide_table(stored, f"testing_table_utc5_{policy}", data_dir)
+    write_wide_table(stored, weather.site_labels(stored, data_dir), f"testing_table_utc5_{policy}", data_dir)
     return stored
 
 
@@ -220,6 +217,3 @@ def weather_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     consistent non-zero lag across sites points at a clock shift.
     """
     return clock_offsets(weather_power_lag_correlation(spark, data_dir))
-
-
-__all__ = ["align", "HOLDOUT_LO", "HOLDOUT_HI", "POLICIES"]

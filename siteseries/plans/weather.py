@@ -13,8 +13,7 @@ from ..functions.clock import calendar_day, ntz_hour_index, ntz_hours_between, n
 from ..operators import align
 from ..operators.sequence import stride_sample
 from ..sources import tables
-from ..sources.sinks import write_table
-from ..session import table_path
+from ..sources.sinks import write_files, write_table
 from . import catalog
 from .clock_normalisation import to_utc5
 
@@ -43,10 +42,10 @@ def alignment_rows(weather: DataFrame, sites: DataFrame, drop_years=DROP_YEARS)
     return parsed.where(F.col("time").isNotNull() & _outside_years(F.col("time"), drop_years))
 
 
-def build_wide_weather(weather: DataFrame, sites: DataFrame, drop_years=DROP_YEARS) -> DataFrame:
+def build_wide_weather(weather: DataFrame, sites: DataFrame, drop_years=DROP_YEARS, labels: list[int] | None = None) -> DataFrame:
     """One row per hour that every site with rows has: ``ordinal, time, sites``."""
     rows = alignment_rows(weather, sites, drop_years)
-    aligned = align.align_sites(rows, ALIGN_KEYS, MEASURES)
+    aligned = align.align_sites(rows, ALIGN_KEYS, MEASURES, labels)
     return aligned.select("ordinal", "time", F.col("sites").cast(f"array<{align.SITE_STRUCT}>"))
 
 
@@ -64,6 +63,13 @@ def wide_weather_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_wide_weather(tables.site_weather(spark, data_dir), sites)
 
 
+def wide_weather_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[int]]:
+    """The aligned weather with the labels of its sites, for tables with columns per site."""
+    sites, stored = catalog.active_sites_of(spark, data_dir), tables.site_weather(spark, data_dir)
+    labels = labels_with_rows(stored, sites)
+    return build_wide_weather(stored, sites, labels=labels), labels
+
+
 def labels_with_rows(weather: DataFrame, sites: DataFrame) -> list[int]:
     """Labels of the active sites that have rows in the alignment's years."""
     return sorted(r["labels"] for r in alignment_rows(weather, sites).select("labels").distinct().collect())
@@ -82,10 +88,9 @@ def site_labels(aligned: DataFrame, data_dir: str) -> list[int]:
 
 def wide_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active sites' weather side by side; writes ``wide_weather`` with one column per measure and label."""
-    stored = write_table(wide_weather_of(spark, data_dir), "wide_weather_sites", data_dir)
-    wide = align.spread_sites(stored, site_labels(stored, data_dir), MEASURES, ALIGN_KEYS)
-    wide.write.mode("overwrite").parquet(table_path(spark, "wide_weather", data_dir))
-    return stored
+    aligned, labels = wide_weather_and_labels(spark, data_dir)
+    stored = write_table(align.spread_sites(aligned, labels, MEASURES, ALIGN_KEYS), "wide_weather", data_dir)
+    return stored.select(*ALIGN_KEYS, align.gathered_sites(labels, MEASURES))
 
 
 def site_weather_utc5_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,10 +224,9 @@ def site_weather_export(spark: SparkSession, data_dir: str) -> DataFrame:
     Tasks take ranges of location and time of about equal size: a large location is
     written by several tasks, and each location gets few files.
     """
-    path = table_path(spark, "site_weather_by_location", data_dir)
     weather = tables.site_weather(spark, data_dir).select(*tables.SITE_WEATHER_COLUMNS)
     ranges = weather.repartitionByRange("location", "time", "ordinal")
-    ranges.write.mode("overwrite").partitionBy("location").parquet(path)
+    path = write_files(spark, "site_weather_by_location", data_dir, ranges.write.partitionBy("location").parquet)
     written = spark.read.schema(weather.schema).parquet(path)
     return written.groupBy("location").agg(F.count(F.lit(1)).alias("rows")).select(
         F.col("location").cast("string"), "rows"

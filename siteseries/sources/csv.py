@@ -98,8 +98,11 @@ def site_files_scan(spark: SparkSession, folder: str, schema: StructType) -> Dat
 
 
 def values_checksum(cols: list[str]) -> Column:
-    """Per-row hash of ``cols`` as a decimal; summed over rows it is an order-free checksum that cannot overflow."""
-    return F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(20,0)")
+    """Per-row hash of ``cols`` as a decimal; summed over rows it is an order-free checksum that cannot overflow.
+
+    The hash passes over NULLs, so which columns are NULL is hashed too.
+    """
+    return F.xxhash64(*[F.col(c) for c in cols], *[F.col(c).isNull() for c in cols]).cast("decimal(20,0)")
 
 
 def csv_reject_report(spark: SparkSession, folder: str, schema: StructType,

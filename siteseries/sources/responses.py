@@ -19,6 +19,9 @@ DEFAULT_RETRY_AFTER = 10
 MEASURES = ["temperature_2m", "relative_humidity_2m", "wind_speed_10m", "wind_direction_10m"]
 HOURLY_ARRAYS = ["time", *MEASURES]
 
+#: Spark's parser takes more than JSON allows unless told otherwise.
+_ONLY_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _PAYLOAD_SCHEMA = (
     "struct<hourly: struct<time: array<string>, temperature_2m: array<double>, "
     "relative_humidity_2m: array<double>, wind_speed_10m: array<double>, wind_direction_10m: array<double>>>"
@@ -93,7 +96,7 @@ def decode_payloads(ok: DataFrame, key_cols: list[str]) -> tuple[DataFrame, Data
     NULL).  ``quarantine``: responses that yield nothing, with ``reason``.
     """
     # as the only element of an array, so that text after the object makes the body invalid
-    listed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<{_PAYLOAD_SCHEMA}>")
+    listed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<{_PAYLOAD_SCHEMA}>", _ONLY_JSON)
     parsed = ok.withColumn("_l", listed).withColumn(
         "_p", F.when(F.size("_l") == 1, F.get("_l", F.lit(0)))).drop("_l").withColumn(
         "_reason", _decode_reason(F.col("_p"), F.col("body"))

@@ -11,7 +11,8 @@ a batch touches only the months it has readings for, the touched months are
 read, merged with the batch (greatest ``received_at`` wins, then greatest
 ``row_id``), written to a staging table (so the target is never read while it
 is being replaced) and written back with dynamic partition overwrite.  The merge is idempotent, so a batch replayed after a
-failure leaves the same table.
+failure leaves the same table.  Staging folders belong to one stream: a stream that has lost its checkpoint
+counts its batches from 0 again, and must not find the folders of the one before it.
 
 ``power_stream_daily_counts`` keeps one running count per zone and UTC-5 day
 in streaming state; a reading counts if it was received at most two days after
@@ -27,6 +28,7 @@ from ..functions.clock import calendar_day
 from ..operators.power import parse_readings
 from ..session import table_path
 from ..sources import tables
+from ..sources.sinks import stored_table, write_table
 
 LATE_AFTER_SECONDS = 172_800
 UPSERT_COLUMNS = ["zone", "time", "row_id", "Wind", "received_at"]
@@ -81,7 +83,8 @@ def merge_batch(target: str):
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staging = f"{target}__staging/{batch_id}"
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        staging = f"{target}__staging/{stream}/{batch_id}"
         if _is_complete(spark, staging):  # a stop came while this batch was being published
             publish(spark, staging)
             return
@@ -137,7 +140,6 @@ def classify_lateness(readings: DataFrame, late_after_seconds: int = LATE_AFTER_
 def power_stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per zone and UTC-5 day, on time and late, from a streaming aggregation."""
     key = "power_daily_counts"
-    target = table_path(spark, key, data_dir)
     stream = classify_lateness(read_stream(spark, data_dir, tables.POWER_READINGS))
     counts = stream.groupBy("zone", "day").agg(
         F.count(F.when(F.col("on_time"), True)).alias("readings"),
@@ -145,7 +147,7 @@ def power_stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        write_table(batch, key, data_dir)
 
     query = (
         counts.writeStream.outputMode("complete").foreachBatch(publish)
@@ -154,4 +156,4 @@ def power_stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(target).select("zone", "day", "readings", "late")
+    return spark.read.parquet(stored_table(spark, key, data_dir)).select("zone", "day", "readings", "late")

@@ -33,12 +33,14 @@ def test_refetch_changes(spark):
         item("Keep", wind, "Capacity: 10 MW", "Status: In service"),
         item("Change", wind, "Capacity: 20 MW", "Status: In service"),
         item("Gone", wind, "Capacity: 30 MW"),
-    ], [marker("Keep", "[1,2]"), marker("Change", "[3,4]"), marker("Gone", "[5,6]")])
+        item("Two places", wind),
+    ], [marker("Two places", "[1,1]"), marker("Two places", "[2,2]"), marker("Keep", "[1,2]"), marker("Change", "[3,4]"), marker("Gone", "[5,6]")])
     second = page(2, dt.datetime(2024, 2, 1), [
         item("Keep", wind, "Capacity: 10 MW", "Status: In service"),
         item("Change", wind, "Capacity: 25 MW", "Status: In service"),
         item("New", wind, "Capacity: 40 MW"),
-    ], [marker("Keep", "[1,2]"), marker("Change", "[3,4]"), marker("New", "[7,8]")])
+        item("Two places", wind),
+    ], [marker("Two places", "[2,2]"), marker("Two places", "[1,1]"), marker("Keep", "[1,2]"), marker("Change", "[3,4]"), marker("New", "[7,8]")])
     pages = spark.createDataFrame([first, second], PAGES_SCHEMA)
     pages.write.mode("overwrite").parquet(f"{spark.conf.get('spark.checkpoint.dir')}/refetch/listing_pages.parquet")
     out = catalog.catalog_refetch_changes(spark, f"{spark.conf.get('spark.checkpoint.dir')}/refetch")

@@ -182,3 +182,8 @@ def test_suffix_columns_keeps_leading_keys_and_leaves_input_alone(spark):
     assert df.columns == ["ordinal", "time", "w", "location"]
     with pytest.raises(ValueError):
         suffix_columns(spark.createDataFrame([(1, 2)], "a_1 int, a int"), 1, keep=1)
+
+
+def test_checksum_sees_where_a_value_is_missing(spark):
+    rows = spark.createDataFrame([(None, 5.0), (5.0, None)], "a double, b double")
+    assert rows.select(csv.values_checksum(["a", "b"])).distinct().count() == 2

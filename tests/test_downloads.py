@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from siteseries.plans import backfill, downloads, forecast, tables, weather
-from siteseries.session import table_path
+from siteseries.sources.sinks import stored_table
 from siteseries.sources import csv, csv_text
 
 HEADER = ",time,temperature_2m,relative_humidity_2m,wind_speed_10m,wind_direction_10m,location"
@@ -81,7 +81,7 @@ def test_csv_training_table_is_numbered_in_written_order(spark, small_dir):
     assert got and [r["pos"] for r in got] == list(range(len(got)))
     keys = [(r["time"], r["ordinal"], r["zone"]) for r in got]
     assert keys == sorted(keys) and all(r["time"].year != 2023 for r in got)
-    written = csv.csv_scan(spark, table_path(spark, "csv_training_table", small_dir))
+    written = csv.csv_scan(spark, stored_table(spark, "csv_training_table", small_dir))
     assert written.columns[:3] == ["pos", "ordinal", "time"] and written.columns[-4:] == ["zone", "Wind", "Year", "MonthDay"]
     assert written.count() == len(got)
 

@@ -50,7 +50,8 @@ def test_headings_without_a_project_and_items_without_a_list(spark):
 
 
 @pytest.mark.parametrize(("text", "good"), [
-    (body(), True), (body() + " oops", False), (body()[:-1] + ', "latitude": 2.0}', True), (body() + "," + body(), False), ("{", False)])
+    (body(), True), (body() + " oops", False), (body()[:-1] + ', "latitude": 2.0}', True), (body() + "," + body(), False), ("{", False),
+    (body().replace('"', "'"), False), (body().replace("50.0", "NaN", 1), False), (body().replace("50.0", "-Infinity", 1), False)])
 def test_only_one_whole_json_object_decodes(spark, text, good):
     ok = spark.createDataFrame([("a", text)], "location string, body string")
     rows, quarantine = logged.decode_payloads(ok, ["location"])

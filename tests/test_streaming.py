@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from siteseries.streaming import power_stream
@@ -40,6 +42,38 @@ def test_upsert_keeps_the_last_received_reading_and_resumes(spark):
     assert again.count() == 2
 
 
+def latest(spark, data):
+    return {r["time"].hour: (r["row_id"], r["Wind"]) for r in power_stream.power_stream_upsert(spark, data).collect()}
+
+
+def test_a_stream_without_its_checkpoint_loses_no_reading(spark, monkeypatch):
+    data = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    at = dt.datetime(2022, 1, 1, 12, 0)
+    write_batches(spark, data, [[reading(1, 0, 10.0, at)]])
+    assert latest(spark, data) == {0: (1, 10.0)}
+    place = power_stream.table_path
+    monkeypatch.setattr(power_stream, "table_path", lambda s, name, d: place(s, name.replace("_streams/", "_streams/new_"), d))
+    write_batches(spark, data, [[reading(2, 1, 20.0, at), reading(3, 0, 11.0, at + dt.timedelta(days=1))]])
+    assert latest(spark, data) == {0: (3, 11.0), 1: (2, 20.0)}
+
+
+def test_a_stop_while_a_batch_is_published_loses_no_reading(spark, monkeypatch):
+    data = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    at = dt.datetime(2022, 1, 1, 12, 0)
+    write_batches(spark, data, [[reading(1, 0, 10.0, at)]])
+    assert latest(spark, data) == {0: (1, 10.0)}
+    write_batches(spark, data, [[reading(2, 1, 20.0, at)]])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:  # only publishing writes partitions, so the batch is staged by then
+        patch.setattr(DataFrameWriter, "partitionBy", stop)
+        with pytest.raises(Exception, match="stopped"):
+            power_stream.power_stream_upsert(spark, data)
+    assert latest(spark, data) == {0: (1, 10.0), 1: (2, 20.0)}
+
+
 def test_daily_counts_split_on_time_and_late(spark):
     data = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     day_end = dt.datetime(2022, 1, 2, 0, 0)
