@@ -1,15 +1,9 @@
-"""Column-level helpers that check names instead of ignoring mistakes.
-
-Spark's ``drop`` silently ignores a name that is not there, so a typo in a
-column list goes unnoticed; ``drop_columns`` raises instead.
-``suffix_columns`` tags a site's columns with its label so that several
-sites' measures can sit side by side; it returns a new DataFrame and never
-changes its input.
-"""
+"""Column names: checked removal, and marks that keep several sites' columns apart."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def drop_columns(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -20,11 +14,6 @@ def drop_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.drop(*cols)
 
 
-def suffix_columns(df: DataFrame, label: object, keep: int = 2) -> DataFrame:
-    """Add ``_<label>`` to every column after the first ``keep`` ones."""
-    if keep < 0:
-        raise ValueError("keep must not be negative")
-    names = [c if i < keep else f"{c}_{label}" for i, c in enumerate(df.columns)]
-    if len(set(names)) != len(names):
-        raise ValueError(f"suffixing gives repeated column names: {names}")
-    return df.toDF(*names)
+def marked_names(names: Column, label: Column, keep: Column) -> Column:
+    """An array of column names with ``_<label>`` after each that is not in the array ``keep``."""
+    return F.transform(names, lambda n: F.when(F.array_contains(keep, n), n).otherwise(F.concat(n, F.lit("_"), label.cast("string"))))

@@ -23,7 +23,7 @@ ALIGN_KEYS = ["ordinal", "time"]
 DROP_YEARS = [2024]
 
 
-def _outside_years(ts, years):
+def outside_years(ts, years):
     cond = F.lit(True)
     for y in years:
         cond = cond & ((ts < ntz_literal(f"{y}-01-01 00:00:00")) | (ts >= ntz_literal(f"{y + 1}-01-01 00:00:00")))
@@ -39,7 +39,7 @@ def alignment_rows(weather: DataFrame, sites: DataFrame, drop_years=DROP_YEARS)
     """Active sites' rows with parsed wall-clock ``time``, unparseable and dropped years removed."""
     rows = labelled_weather(weather.select("ordinal", "time", *MEASURES, "location"), sites)
     parsed = rows.withColumn("time", wall_clock(F.col("time")))
-    return parsed.where(F.col("time").isNotNull() & _outside_years(F.col("time"), drop_years))
+    return parsed.where(F.col("time").isNotNull() & outside_years(F.col("time"), drop_years))
 
 
 def build_wide_weather(weather: DataFrame, sites: DataFrame, drop_years=DROP_YEARS, labels: list[int] | None = None) -> DataFrame:
@@ -53,7 +53,7 @@ def utc5_alignment_rows(weather: DataFrame, sites: DataFrame, drop_years=DROP_YE
     """Active sites' rows moved to the UTC-5 clock, dropped years (on that clock) removed."""
     rows = labelled_weather(weather.select("ordinal", "time", *MEASURES, "location"), sites)
     normalised = to_utc5(rows, keep=["labels"])
-    return normalised.where(_outside_years(F.col("time"), drop_years)).select(
+    return normalised.where(outside_years(F.col("time"), drop_years)).select(
         "ordinal", "time", *MEASURES, "location", "labels"
     )
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from siteseries.operators.columns import drop_columns, suffix_columns
+from siteseries.operators.columns import drop_columns, marked_names
 from siteseries.plans import site_files
 from siteseries.sources import csv
 
@@ -175,13 +175,9 @@ def test_drop_columns_raises_on_an_absent_name(spark):
         drop_columns(df, ["b", "nope"])
 
 
-def test_suffix_columns_keeps_leading_keys_and_leaves_input_alone(spark):
-    df = spark.createDataFrame([(0, "t", 1.0, "x")], "ordinal bigint, time string, w double, location string")
-    out = suffix_columns(df, 7)
-    assert out.columns == ["ordinal", "time", "w_7", "location_7"]
-    assert df.columns == ["ordinal", "time", "w", "location"]
-    with pytest.raises(ValueError):
-        suffix_columns(spark.createDataFrame([(1, 2)], "a_1 int, a int"), 1, keep=1)
+def test_names_are_marked_but_for_the_keys(spark):
+    names = F.array(*map(F.lit, ("time", "wind", "wind_1")))
+    assert spark.range(1).select(marked_names(names, F.lit(7), F.array(F.lit("time")))).first()[0] == ["time", "wind_7", "wind_1_7"]
 
 
 def test_checksum_sees_where_a_value_is_missing(spark):

@@ -148,3 +148,41 @@ def test_backfill_keeps_every_complete_hour(spark, request, folder):
     kept = filled.where(F.size("filled") == 0).select("ordinal", "time", "sites")
     assert complete.exceptAll(kept).count() == 0 and kept.exceptAll(complete).count() == 0
     assert filled.where(F.size("filled") > 0).count() > 0
+
+
+def test_files_of_a_folder_are_marked_with_their_sites_label(spark, tmp_path, monkeypatch):
+    # Made-up files: columns in another order, a quoted comma, a bad line, a lone header, and files of nobody.
+    texts = {
+        "A b_hourly_weather_2019-2024.csv": f"{HEADER}\r\n0,2022-01-01T00:00,1,2,3,4,x\r\n\r\nshort\r\n1,2022-01-01T01:00,,2,3,4,x",
+        "É hourly weather 2019-2024.csv": 'note,location,wind_direction_10m,time,,temperature_2m,wind_speed_10m,relative_humidity_2m\n'
+                                          '"k, ""l""",y,9,2022-01-01T00:00,0,5,6,7\n,y,9,2024-01-01T00:00,1,5,6,7\n',
+        "É_hourly_weather_2019-2024.csv": f"{HEADER}\n",
+        "a b_hourly_weather_2019-2024.csv": f"{HEADER}\n0,2022-01-01T00:00,1,2,3,4,A b\n",
+        "Bad_hourly_weather_2019-2024.csv": "time\n2022-01-01T00:00\n",
+    }
+    folder = tmp_path / "files"
+    folder.mkdir()
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    log = spark.createDataFrame([(i, n, dt.datetime(2024, 1, 1 if "_" in n else 2)) for i, n in enumerate(texts)],
+                                "file_id long, file_name string, modified_at timestamp")
+    sites = spark.createDataFrame([(1, "A b"), (2, "É"), (3, "none"), (4, "A b"), (5, "Bad")], "labels int, name string")
+    monkeypatch.setattr(downloads.catalog, "active_sites_of", lambda *_: sites)
+    data_dir = str(tmp_path / "data")
+    got = {(r.labels, r.line_no): r for r in downloads.labelled_site_files(spark, str(folder), log, data_dir).collect()}
+    assert set(got) == {(1, 1), (1, 3), (4, 1), (4, 3), (2, 1), (2, 2)}
+    assert got[4, 3].header == ["ordinal", "time", *(f"{n}_4" for n in (*tables.weather.MEASURES, "location"))]
+    assert got[4, 3].fields == ["1", "2022-01-01T01:00", None, "2", "3", "4", "x"]
+    assert got[2, 1].header[:5] == ["note_2", "location_2", "wind_direction_10m_2", "time", "ordinal"]
+    assert got[2, 1].fields[:2] == ['k, "l"', "y"]
+
+    def stored(name):
+        return spark.read.parquet(stored_table(spark, name, data_dir))
+
+    assert [tuple(r) for r in stored("sites_without_file").collect()] == [("none", 3)]
+    assert sorted((r.file_id, r.line_no, r.failed) for r in stored("labelled_files_set_aside").collect()) == [(0, 2, False), (4, 1, True)]
+    merged = stored("labelled_files_merged").collect()
+    assert [(r.ordinal, r.time, r.wind_speed_10m_1, r.wind_speed_10m_2, r.wind_speed_10m_4) for r in merged] == [
+        (0, dt.datetime(2022, 1, 1), 3.0, 6.0, 3.0)]
+    marked = csv.csv_scan(spark, f"{stored_table(spark, 'labelled_files', data_dir)}/labels=2").collect()
+    assert [(r.note_2, r.location_2, r.ordinal) for r in marked] == [('k, "l"', "y", 0), (None, "y", 1)]
