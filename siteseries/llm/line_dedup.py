@@ -8,6 +8,9 @@ Only line hashes are shuffled, added up before they leave a task, so a site with
 third of all pages costs no more per task than others.  A site keeps at most
 (mean distinct lines per page) / ratio boilerplate lines, so the per-site lists that
 are joined back stay short whatever the number of pages.
+
+Source code repeats its short lines on any number of pages, and none of them can go.  Lines that look like code
+are therefore not counted.
 """
 
 from __future__ import annotations
@@ -22,6 +25,9 @@ from .storage import documents, write_once
 MAX_RATIO = 0.01
 #: A line on fewer pages than this is never boilerplate, which spares small sites.
 MIN_PAGES = 5
+#: Lines of code: hardly any letters, a bracket or semicolon at the end, an indented line with an operator, bracket or colon, or a bare keyword.
+CODE_LINE = (r"^(\P{L}*\p{L}?\P{L}*|.*[{}\[(;]\s*|\s+\S.*([=(){}\[\]]|:\s*$).*"
+             r"|\s*(return|break|continue|pass|else|end|try|finally|do|then)\b:?(\s+[\w.]+)?\s*)$")
 
 
 def _lines(text: Column) -> Column:
@@ -35,7 +41,8 @@ def _has_word(line: Column) -> Column:
 def boilerplate_lines(docs: DataFrame, text: str = "text", site: str = "source", max_ratio: float = MAX_RATIO,
                       min_pages: int = MIN_PAGES) -> DataFrame:
     """Per site with boilerplate: ``site`` and ``lines``, the 64-bit hashes of its boilerplate lines."""
-    hashes = F.transform(F.filter(_lines(F.coalesce(F.col(text), F.lit(""))), _has_word), lambda x: F.xxhash64(x))
+    counted = F.filter(_lines(F.coalesce(F.col(text), F.lit(""))), lambda x: _has_word(x) & ~x.rlike(CODE_LINE))
+    hashes = F.transform(counted, lambda x: F.xxhash64(x))
     # NULL stands for the page itself, so that one aggregation gives lines and page totals.
     page = docs.select(F.col(site).alias("site"),
                        F.explode(F.concat(F.array(F.lit(None).cast("long")), F.array_distinct(hashes))).alias("line"))

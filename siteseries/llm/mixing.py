@@ -31,8 +31,6 @@ KEY_RANGES = 1 << 16
 #: Ranges in a block.
 BLOCK_RANGES = 1 << 8
 
-ADDED = ("size", "source_size", "target", "taken", "copies")
-
 
 def quality_weight(text: Column) -> Column:
     """A weight from 0.25 to 1 that falls with the share of digits and symbols."""
@@ -127,11 +125,9 @@ def take(rows: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def keyed(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id") -> DataFrame:
-    """``source``, ``size`` and ``key`` of each document beside its other columns."""
-    weight = quality_weight(F.col(text))
-    return docs.drop(*(c for c in (*ADDED, "key") if c not in (text, source, doc_id))).withColumns({
-        "source": F.col(source), "size": word_count(F.col(text)),
-        "key": sample_key(weight, F.col(doc_id), F.col(text))})
+    """``source``, ``size`` and ``key`` of each document, with all its own columns in ``row``."""
+    return docs.select(F.struct(*docs.columns).alias("row"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
+                       sample_key(quality_weight(F.col(text)), F.col(doc_id), F.col(text)).alias("key"))
 
 
 def mix_sources(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -143,12 +139,12 @@ def mix_sources(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     plan = write_once(plan_mix(write_once(keyed(docs, text, doc_id=doc_id).select("source", "size", "key"), "mix-keys")),
                       "mix-cuts")
     taken = take(keyed(docs, text, doc_id=doc_id), plan).where("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document the mix takes, with its source's size and target."""
     docs = documents(spark, data_dir).select("doc_id", "source", "text")
-    rows = write_once(keyed(docs).select("doc_id", "source", "size", "key"), "mix-keys")
+    rows = write_once(keyed(docs).select("row.doc_id", "source", "size", "key"), "mix-keys")
     return take(rows, write_once(plan_mix(rows), "mix-cuts")).select(
         "doc_id", "source", "size", "source_size", "target", "taken", "copies")

@@ -70,6 +70,25 @@ def test_boilerplate_on_a_few_percent_of_a_large_site_goes(spark):
     assert got == {i: text.removesuffix("\nsee also") for i, text, _ in rows}
 
 
+def test_source_code_keeps_its_lines(spark):
+    def page(i: int) -> str:
+        return (f"Our shop sells tools\ndef sum_{i}(values):\n    total = 0\n    for value in values:\n        total += value\n    return total\n\n"
+                f"int size_{i}(int n)\n{{\n  if (n > 3) {{\n    n--;\n  }} else {{\n    return 0;\n  }}\n  return n;\n}}")
+
+    df = spark.createDataFrame([(i, page(i), "code") for i in range(40)], "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(df).collect()}
+    assert got == {i: page(i).partition("\n")[2] for i in range(40)}
+
+
+def test_lines_go_as_a_plain_count_says(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, "\n".join(f"line number {k}" for k in rng.zipf(1.3, 12) if k < 400), ("a", "b", None)[min(2, i % 5)]) for i in range(900)]
+    pages, often = Counter(s for _, _, s in rows), Counter((s, x) for _, t, s in rows for x in set(t.split("\n")))
+    want = {i: "\n".join(x for x in t.split("\n") if not (x and often[s, x] >= 5 and often[s, x] > 0.01 * pages[s])) for i, t, s in rows}
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in line_dedup.drop_boilerplate(df).collect()} == want
+
+
 def fill(sizes: list[int]) -> list[float]:
     """Targets by repeated sharing, the plain way."""
     weights, target = [(5, 2, 1)[i % 3] for i in range(len(sizes))], [0.0] * len(sizes)
@@ -108,6 +127,10 @@ def test_mix_meets_its_targets(spark):
     assert sorted(again["taken"]) == sorted(got["taken"])
     mixed = mixing.mix_sources(df)
     assert mixed.columns == df.columns
+    own = df.withColumns({"size": F.lit(-1), "budget": F.lit("mine"), "row": F.lit(3), "taken": F.lit(None)})
+    clash = mixing.mix_sources(own)
+    assert clash.columns == own.columns and clash.count() == mixed.count()
+    assert [tuple(r) for r in clash.select("size", "budget", "row", "taken").distinct().collect()] == [(-1, "mine", 3, None)]
     assert mixing.mix_sources(df.limit(0)).count() == 0
 
 
