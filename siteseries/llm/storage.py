@@ -15,6 +15,13 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{tables_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system that Spark would use, for readers other than Spark."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    address = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
+    return address.replace("file:/", "file:///", 1) if address.startswith("file:/") and not address.startswith("file://") else address
+
+
 def write_once(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh shared folder and return a read of it.
 

@@ -32,12 +32,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .storage import new_folder, write_once
+from .storage import full_address, new_folder, write_once
 
 #: Payloads of at least this many bytes are stored once.
 MIN_SHARED_BYTES = 1000
 #: Capture lines of an index block.
 BLOCK_LINES = 3000
+#: Compressed bytes that one task reads back.
+BYTES_PER_TASK = 8 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 CAPTURE = "url_key string, page_id long, file string, offset long, length long"
@@ -55,7 +57,7 @@ class Archive:
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
+    return fs.FileSystem.from_uri(path)
 
 
 def url_key(url: str | None) -> str:
@@ -119,7 +121,7 @@ def write_archive(pages: DataFrame, min_shared_bytes: int = MIN_SHARED_BYTES) ->
     repeat the response's page_id and payload are written in full again.
     """
     spark = pages.sparkSession
-    folder, date = new_folder(spark, "warc"), datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    folder, date = full_address(spark, new_folder(spark, "warc")), datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     body = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), "url", "html", F.octet_length(body).cast("long").alias("payload_bytes"),
                         F.sha1(body).alias("payload_digest"))
@@ -211,7 +213,9 @@ def read_archive(archive: Archive) -> DataFrame:
             source.close()
 
     places = archive.directory.mapInPandas(unpack, "file string, offset long, length long")
-    ordered = places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # the index is small and the records are not, so the number of tasks follows the archive's bytes
+    stored = archive.captures.agg(F.sum("length")).first()[0] or 0
+    ordered = places.repartitionByRange(1 + stored // BYTES_PER_TASK, "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.mapInPandas(load, RECORD)
 
 
