@@ -25,6 +25,10 @@ def hour_bounds(lo: str, hi: str) -> tuple[int, int]:
     return idx(lo), idx(hi)
 
 
+#: Bits of one of Spark's bitmaps.
+BITMAP_BITS = 32_768
+
+
 def hourly_spine(keys_df: DataFrame, lo: str, hi: str, time_col: str = "time") -> DataFrame:
     """Every whole hour of ``[lo, hi]`` (both included) for each row of ``keys_df``.
 
@@ -53,12 +57,30 @@ def in_hour_range(time: Column, lo: str, hi: str) -> Column:
 
 
 def missing_hours(df: DataFrame, keys: Sequence[str], lo: str, hi: str) -> DataFrame:
-    """Hours of ``[lo, hi]`` with no row, for each key that has at least one row."""
+    """Hours of ``[lo, hi]`` with no row, for each key that has at least one row.
+
+    Hours seen become single bits, so a key's years are a few kilobytes whatever the number of its
+    rows, and the missing ones are read off them without a join to a grid of hours.
+    """
     keys = list(keys)
-    present_keys = df.select(*keys).distinct()
-    spine = hourly_spine(present_keys, lo, hi)
-    present = df.select(*keys, "time").distinct()
-    return spine.join(present, [*keys, "time"], "left_anti")
+    lo_h, hi_h = hour_bounds(lo, hi)
+    place = F.when(in_hour_range(F.col("time"), lo, hi), ntz_hour_index(F.col("time")) - lo_h + 1)
+    maps = df.select(*keys, place.alias("_place")).groupBy(*keys, F.bitmap_bucket_number("_place").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits"))
+    seen = maps.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.when(
+        F.col("_bucket").isNotNull(), F.struct("_bucket", "_bits")))).alias("_maps"))
+    starts = [h for h in range(lo_h, hi_h + 1, BITMAP_BITS)]
+    buckets = seen.select(*keys, "_maps", F.explode(F.array(*(F.lit(h).cast("long") for h in starts)).cast("array<bigint>")).alias("_first"))
+    bits = F.try_element_at("_maps", F.floor((F.col("_first") - lo_h) / BITMAP_BITS) + 1)
+
+    def absent(hour: Column) -> Column:
+        at = hour - F.col("_first")
+        byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        return F.col("_bits").isNull() | (byte.bitwiseAND(F.element_at(F.array(*(F.lit(1 << i) for i in range(8))), (at % 8 + 1).cast("int"))) == 0)
+
+    last = F.least(F.col("_first") + (BITMAP_BITS - 1), F.lit(hi_h))
+    hours = buckets.withColumn("_bits", bits).select(*keys, F.explode(F.filter(F.sequence(F.col("_first"), last), absent)).alias("_h"))
+    return hours.select(*keys, hours_to_ntz(F.col("_h")).alias("time"))
 
 
 def gap_runs(missing: DataFrame, keys: Sequence[str]) -> DataFrame:

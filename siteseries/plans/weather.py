@@ -88,9 +88,9 @@ def site_labels(aligned: DataFrame, data_dir: str) -> list[int]:
 
 def wide_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active sites' weather side by side; writes ``wide_weather`` with one column per measure and label."""
-    aligned, labels = wide_weather_and_labels(spark, data_dir)
-    stored = write_table(align.spread_sites(aligned, labels, MEASURES, ALIGN_KEYS), "wide_weather", data_dir)
-    return stored.select(*ALIGN_KEYS, align.gathered_sites(labels, MEASURES))
+    stored = write_table(wide_weather_of(spark, data_dir), "wide_weather_sites", data_dir)
+    write_table(align.spread_sites(stored, site_labels(stored, data_dir), MEASURES, ALIGN_KEYS), "wide_weather", data_dir)
+    return stored
 
 
 def site_weather_utc5_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
