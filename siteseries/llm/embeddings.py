@@ -6,21 +6,23 @@ vectors collide on most lines, others on few, so only pairs with enough collisio
 are checked by their true cosine.  Window and count follow from the similarity asked for and
 the share of links that may be missed.
 
-Vectors are compared within their label, block against block.  Blocks are ranges of
-the first line, on which two linked vectors cannot lie further apart than their
-distance, so far blocks are never paired.  Vectors too close for ranges to part are dealt
-to several blocks, and each pair of blocks is a task of its own.  Tasks give link counts and one link per
-vector to the smallest of its group, never pairs.
+Vectors are compared within their label, and of a large label only those that lie near each
+other.  A section is named by the line, of as many random lines as sections are wanted,
+on which a vector projects furthest.  A vector is a guest in every other section whose line
+comes within a window of that; two linked vectors then share a section but for a chance of about
+1 in 10,000 at the least cosine, and less above it.  The more vectors, the smaller the share of
+pairs that meet.  A section of any size is dealt to blocks, and each pair of blocks is a task of its
+own.  Tasks give link counts and one link per vector to the smallest of its group, never pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb, erf, sqrt
+from math import ceil, comb, erf, log, sqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import components
@@ -32,8 +34,12 @@ LINES = 32
 WINDOW = 2.0
 #: Chance that a pair at the least cosine has too few collisions.
 MISS = 1e-6
-#: Vectors of a block.
+#: Vectors of a block, and of a section on average.
 BLOCK = 2048
+#: How far a guest's projection may lie below its furthest one, in units of the same distance.
+GUEST_WINDOW = 3.0
+#: Lines that part a label at once; a label that needs more sections is parted again by new lines.
+SECTION_LINES = 1024
 
 
 def least_collisions(lines: int = LINES, window: float = WINDOW, miss: float = MISS) -> int:
@@ -76,14 +82,19 @@ def linked_pairs(left: np.ndarray, right: np.ndarray, min_cosine: float, lines:
 
 
 def _links_of_blocks(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
-    """Link counts and group links of one pair of blocks (or of a block with itself)."""
+    """Link counts and group links of one pair of blocks (or of a block with itself).
+
+    A pair that also meets in the guest's own section is counted in the section of the lower number.
+    """
     rows = rows.sort_values("id", ignore_index=True)
     vectors = np.stack([np.asarray(v, float) for v in rows["vector"]])
     own = rows["side"].to_numpy()
     sides = [np.flatnonzero(own == 0), np.flatnonzero(own == 1)]
-    alone = not len(sides[1])
+    alone = rows["block"].iloc[0] == rows["other"].iloc[0]
     if alone:
         sides[1] = sides[0]
+    home, section = rows["home"].to_numpy(), rows["section"].iloc[0]
+    visits = pd.MultiIndex.from_arrays([np.repeat(np.arange(len(rows)), rows["near"].map(len)), np.concatenate(rows["near"])])
     copies, links, root = rows["copies"].to_numpy(), np.zeros(len(rows), np.int64), np.arange(len(rows))
 
     def find(i: int) -> int:
@@ -95,6 +106,9 @@ def _links_of_blocks(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
         x, y = sides[0][x], sides[1][y]
         if alone:
             x, y = x[x != y], y[x != y]
+        elif (home[y] < section).any():
+            once = (home[y] >= section) | ~pd.MultiIndex.from_arrays([x, home[y]]).isin(visits)
+            x, y = x[once], y[once]
         np.add.at(links, x, copies[y])
         if not alone:
             np.add.at(links, y, copies[x])
@@ -107,19 +121,55 @@ def _links_of_blocks(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     return pd.DataFrame({"id": ids[found], "links": links[found], "root": ids[[find(i) for i in found]]})
 
 
-def in_blocks(distinct: DataFrame) -> DataFrame:
-    """The vectors with their ``block``: per label and size, ranges of ``place`` with about BLOCK vectors each.
+def sections(vectors: np.ndarray, lines: int, levels: int, min_cosine: float) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each vector's own section, and all sections that it visits (its own included)."""
+    reach = GUEST_WINDOW * sqrt(2 - 2 * min_cosine)
+    home, near = np.zeros(len(vectors), np.int64), [np.zeros(1, np.int64)] * len(vectors)
+    for level in range(levels if lines > 1 else 0):
+        along = vectors @ np.random.default_rng([11, level]).standard_normal((lines, vectors.shape[1])).T
+        home = home * lines + along.argmax(axis=1)
+        close = along >= along.max(axis=1, keepdims=True) - reach
+        near = [np.add.outer(n * lines, np.flatnonzero(c)).ravel() for n, c in zip(near, close, strict=True)]
+    return home, near
+
+
+def in_sections(distinct: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """The vectors with ``home``, their section, and ``near``, all sections that they visit."""
+    sizes = write_once(distinct.groupBy("label", "size").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("wanted")), "label-sizes")
+    levels = max(1, ceil(log(sizes.agg(F.max("wanted")).first()[0] or 1) / log(SECTION_LINES)))
+    lines = F.ceil(F.round(F.pow("wanted", F.lit(1 / levels)), 6)).cast("int")
+
+    def place(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for vectors, counts in batches:
+            home, near = np.zeros(len(vectors), np.int64), np.empty(len(vectors), object)
+            for (_, count), at in vectors.groupby([vectors.map(len), counts]).indices.items():
+                home[at], visited = sections(np.stack(vectors.iloc[at].to_numpy()), count, levels, min_cosine)
+                for i, numbers in zip(at, visited, strict=True):
+                    near[i] = numbers
+            yield pd.DataFrame({"home": home, "near": near})
+
+    placed = F.pandas_udf(place, "home long, near array<long>")("vector", lines)
+    return distinct.join(sizes, ["label", "size"]).withColumn("placed", placed).select(*distinct.columns, "placed.*")
+
+
+def in_blocks(placed: DataFrame) -> DataFrame:
+    """One row per vector and comparison that it takes part in: ``section``, ``block``, ``other`` and ``side``.
 
-    Ranges come from a bounded histogram.  Within a cell vectors are dealt by hash, so a cell with
-    any number of very close vectors is spread over as many blocks as it needs.
+    Members of a section are dealt by hash to blocks of about BLOCK vectors, residents to the first
+    blocks and guests to those after.  Resident blocks are compared with themselves and all
+    others, guests only with residents.
     """
-    distinct = distinct.withColumn("cell", F.floor((F.col("place") + 1) * 2048))
-    so_far = Window.partitionBy("label", "size").orderBy("cell")
-    cells = distinct.groupBy("label", "size", "cell").agg(F.count(F.lit(1)).alias("n"))
-    cells = cells.withColumn("before", F.sum("n").over(so_far) - F.col("n"))
-    position = F.col("before") + F.pmod(F.xxhash64("vector"), F.col("n"))
-    return (distinct.join(cells, ["label", "size", "cell"]).withColumn("block", F.floor(position / BLOCK))
-            .drop("cell", "n", "before"))
+    key = ["label", "size", "section"]
+    members = placed.withColumn("section", F.explode("near")).withColumn("guest", F.col("section") != F.col("home"))
+    counts = members.groupBy(*key).agg(F.ceil(F.count_if(~F.col("guest")) / BLOCK).alias("own"),
+                                       F.ceil(F.count_if("guest") / BLOCK).alias("visiting")).where("own > 0")
+    dealt = F.xxhash64("vector")
+    at = F.when(F.col("guest"), F.col("own") + F.pmod(dealt, "visiting")).otherwise(F.pmod(dealt, "own"))
+    last = F.when(F.col("guest"), F.col("own")).otherwise(F.col("own") + F.col("visiting")) - 1
+    return (members.join(counts, key).withColumn("at", at).withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+            .select(*key, F.least("at", "with").alias("block"), F.greatest("at", "with").alias("other"),
+                    (F.col("with") < F.col("at")).cast("int").alias("side"), "id", "copies", "vector", "home",
+                    F.when(F.col("guest"), F.array().cast("array<long>")).otherwise(F.col("near")).alias("near")))
 
 
 def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, vec_id: str = "vec_id",
@@ -139,31 +189,11 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, vec_id:
     unit = F.when(usable, F.transform("vector", lambda x: x / F.col("norm")))
     rows = write_once(rows.select("id", "label", unit.alias("vector")), "vectors")
 
-    distinct = rows.where("vector is not null").groupBy("label", "vector").agg(
-        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    first = np.random.default_rng(7).standard_normal(4096)  # a fixed line; longer vectors use its start again
-
-    def place(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for column in columns:
-            yield pd.Series([float(np.dot(v, np.resize(first, len(v)))) / float(np.linalg.norm(np.resize(first, len(v))))
-                             for v in column], dtype=float)
-
-    distinct = write_once(distinct.withColumns({"place": F.pandas_udf(place, "double")("vector"), "size": F.size("vector")}),
-                          "distinct-vectors")
-    blocks = write_once(in_blocks(distinct), "vector-blocks")
-    bounds = blocks.groupBy("label", "size", "block").agg(F.min("place").alias("low"), F.max("place").alias("high"))
-    other = bounds.select(F.col("label").alias("l"), F.col("size").alias("s"), F.col("block").alias("other"),
-                          F.col("low").alias("other_low"))
-    near = F.col("other_low") - F.col("high") <= sqrt(2 - 2 * min_cosine) + 1e-9
-    pairs = write_once(bounds.join(other, (F.col("label") == F.col("l")) & (F.col("size") == F.col("s"))
-                                   & (F.col("other") >= F.col("block")) & near)
-                       .select("label", "size", "block", "other"), "block-pairs")
-    sides = pairs.select("label", "size", F.col("block").alias("of"), F.lit(0).alias("side"), "block", "other").unionByName(
-        pairs.where("other > block").select("label", "size", F.col("other").alias("of"), F.lit(1).alias("side"), "block", "other"))
-    work = (blocks.withColumnRenamed("block", "of").join(sides, ["label", "size", "of"])
-            .select("label", "size", "block", "other", "side", "id", "copies", "vector"))
+    distinct = write_once(rows.where("vector is not null").groupBy("label", "vector").agg(
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")).withColumn("size", F.size("vector")), "distinct-vectors")
+    work = in_blocks(write_once(in_sections(distinct, min_cosine), "placed-vectors"))
     kind = dict(rows.dtypes)["id"]
-    found = write_once(work.groupBy("label", "size", "block", "other").applyInPandas(
+    found = write_once(work.groupBy("label", "size", "section", "block", "other").applyInPandas(
         lambda frame: _links_of_blocks(frame, min_cosine), f"id {kind}, links long, root {kind}"), "vector-links")
 
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))

@@ -7,6 +7,8 @@ import random
 import re
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from siteseries.llm import components, embeddings, repeats, shingle_join
 
@@ -144,12 +146,40 @@ def test_a_dense_cluster_is_spread_over_blocks(spark, monkeypatch):
     rng = np.random.default_rng(6)
     rows = [(i, (np.ones(8) + rng.standard_normal(8) * 1e-7).tolist(), 0) for i in range(300)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
-    placed = df.selectExpr("label", "embedding as vector", "0.5D as place", "8 as size")
-    sizes = [r["count"] for r in embeddings.in_blocks(placed).groupBy("block").count().collect()]
+    placed = df.selectExpr("label", "vec_id as id", "1 as copies", "embedding as vector", "8 as size")
+    blocks = embeddings.in_blocks(embeddings.in_sections(placed)).where("block = other")
+    sizes = [r["count"] for r in blocks.groupBy("section", "block").count().collect()]
     assert sum(sizes) == 300 and max(sizes) < 100
     assert sorted(map(tuple, embeddings.near_duplicates(df).collect())) == [(i, 299, 0, i == 0) for i in range(300)]
 
 
+@pytest.mark.parametrize("section_lines", [1024, 16])
+def test_large_labels_compare_few_pairs_and_keep_their_links(spark, monkeypatch, section_lines):
+    monkeypatch.setattr(embeddings, "BLOCK", 50)
+    monkeypatch.setattr(embeddings, "SECTION_LINES", section_lines)  # 16: lines in two levels
+    rng = np.random.default_rng(8)
+
+    def table(n: int) -> tuple:
+        base = rng.standard_normal((n // 2, 64))
+        vectors = np.concatenate([base, base + 0.37 * rng.standard_normal(base.shape)])  # cosines around 0.94
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        return unit, spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(unit)],
+                                           "vec_id long, embedding array<double>, label int")
+
+    def share_compared(df) -> float:
+        placed = df.selectExpr("label", "vec_id as id", "1 as copies", "embedding as vector", "64 as size")
+        blocks = embeddings.in_blocks(embeddings.in_sections(placed)).groupBy("section", "block", "other").agg(
+            F.sum(1 - F.col("side")).alias("a"), F.sum("side").alias("b"))
+        pairs = sum(r.a * (r.a / 2 if r.block == r.other else r.b) for r in blocks.collect())
+        return pairs / (df.count() ** 2 / 2)
+
+    small, (unit, large) = table(1000)[1], table(4000)
+    assert share_compared(large) < 0.75 * share_compared(small)
+    expected = ((unit @ unit.T) >= 0.93).sum(axis=1) - 1
+    found = np.array([r.n_links for r in embeddings.near_duplicates(large).orderBy("vec_id").collect()])
+    assert (found <= expected).all() and found.sum() >= 0.999 * expected.sum() > 1000
+
+
 def test_repeated_strings_match_brute_force(spark):
     rng = random.Random(4)
 
