@@ -204,6 +204,30 @@ SELECT zone, CAST(date_trunc('month', time) AS DATE) AS month_start, count(*) AS
        min(Wind) AS min_wind, max(Wind) AS max_wind, count(*) FILTER (WHERE Wind IS NULL) AS null_wind
 FROM clean GROUP BY ALL"""
 
+#: Shares of readings up to every value, compared between a year and all others.
+YEAR_CONSISTENCY_REPORT_SQL = "WITH " + REPAIRED_CTE + """,
+w AS (SELECT zone, Year, CAST(quarter(time) AS INTEGER) AS Quarter, Wind FROM clean WHERE Wind IS NOT NULL AND NOT isnan(Wind)),
+years AS (SELECT DISTINCT zone, Year, Quarter FROM w),
+means AS (
+  SELECT y.zone, y.Year, y.Quarter,
+         count(*) FILTER (w.Year = y.Year) AS readings, avg(w.Wind) FILTER (w.Year = y.Year) AS mean_wind,
+         count(*) FILTER (w.Year <> y.Year) AS other_readings, avg(w.Wind) FILTER (w.Year <> y.Year) AS other_mean
+  FROM years y JOIN w USING (zone, Quarter) GROUP BY ALL
+),
+per_value AS (SELECT zone, Quarter, Year, Wind, count(*) AS n FROM w GROUP BY ALL),
+grid AS (
+  SELECT y.zone, y.Year, y.Quarter, v.Wind, sum(v.n) FILTER (v.Year = y.Year) AS own, sum(v.n) FILTER (v.Year <> y.Year) AS other
+  FROM years y JOIN per_value v USING (zone, Quarter) GROUP BY ALL
+),
+shares AS (
+  SELECT zone, Year, Quarter, sum(own) OVER up / sum(own) OVER everything AS own, sum(other) OVER up / sum(other) OVER everything AS other
+  FROM grid
+  WINDOW up AS (PARTITION BY zone, Year, Quarter ORDER BY Wind), everything AS (PARTITION BY zone, Year, Quarter)
+)
+SELECT m.*, d.distance FROM means m JOIN (
+  SELECT zone, Year, Quarter, max(abs(coalesce(own, 0) - CASE WHEN other IS NULL AND m2.other_readings > 0 THEN 0 ELSE other END)) AS distance
+  FROM shares JOIN means m2 USING (zone, Year, Quarter) GROUP BY ALL) d USING (zone, Year, Quarter)"""
+
 _TREND_ROWS = BASE_ROWS_CTE + """,
 w AS (SELECT zone, row_id, Wind, inst, TRY_STRPTIME(substr(Date, 1, 19), '%Y-%m-%dT%H:%M:%S') AS wall FROM base)"""
 
@@ -623,6 +647,7 @@ def all_sql() -> dict[str, str]:
         "late_reading_report": LATE_READING_REPORT_SQL,
         "zone_hourly_profile": ZONE_HOURLY_PROFILE_SQL,
         "monthly_power_summary": MONTHLY_POWER_SUMMARY_SQL,
+        "year_consistency_report": YEAR_CONSISTENCY_REPORT_SQL,
         "trend_series": TREND_SERIES_SQL,
         "yearly_overlay": YEARLY_OVERLAY_SQL,
         "quarterly_overlay": QUARTERLY_OVERLAY_SQL,

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from siteseries.plans import catalog, power, reference_sql, responses, site_files, trends, weather
+from siteseries.plans import catalog, power, reference_sql, responses, site_files, trends, weather, year_consistency
 from siteseries.plans import tables as table_jobs
 from siteseries.streaming import power_stream
 
 from .compare import assert_same_rows
 
-MODULES = [power, trends, weather, responses, power_stream, catalog, table_jobs, site_files]
+MODULES = [power, trends, weather, responses, power_stream, catalog, table_jobs, site_files, year_consistency]
 
 
 def job(name):
