@@ -2,9 +2,9 @@
 
 ``write_archive`` stores pages as gzip members in WARC files and indexes them: capture
 lines are sorted by URL key (host parts reversed, so a site's pages lie together) and
-packed into compressed blocks; a sparse directory holds the first key of each block.
-A look-up searches the directory, opens the blocks that can hold the key, searches
-them, and reads only the record's byte range.
+packed into compressed blocks; a sparse directory holds the first and last key of each block.
+The directory lies beside the index, one part per index file, under a list of these files.  A look-up
+binary-searches list, part and block and reads only the record's byte range; it needs no Spark job.
 
 Pages with equal large payloads are stored once; the others become revisit records.
 Files are written by the tasks themselves through Arrow's file systems to the shared
@@ -24,7 +24,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import islice
+from itertools import islice, takewhile
 from urllib.parse import urlsplit
 
 import pandas as pd
@@ -40,6 +40,8 @@ MIN_SHARED_BYTES = 1000
 BLOCK_LINES = 3000
 #: Compressed bytes that one task reads back.
 BYTES_PER_TASK = 8 << 20
+#: List of the index files with their first and last keys, one per task that wrote the index.
+INDEX_FILES = "index-files.json"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 CAPTURE = "url_key string, page_id long, file string, offset long, length long"
@@ -60,6 +62,19 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
+def _write_list(folder: str, file: str, entries: list) -> None:
+    system, path = _open(folder)
+    system.create_dir(path, recursive=True)
+    with system.open_output_stream(f"{path}/{file}", compression=None) as out:
+        out.write(json.dumps(entries).encode())
+
+
+def _read_list(folder: str, file: str) -> list:
+    system, path = _open(folder)
+    with system.open_input_stream(f"{path}/{file}", compression=None) as source:
+        return json.loads(source.read())
+
+
 def url_key(url: str | None) -> str:
     """``http://a.example.com/x`` as ``com,example,a)/x``; an address without a host stays as it is."""
     try:
@@ -151,19 +166,22 @@ def write_archive(pages: DataFrame, min_shared_bytes: int = MIN_SHARED_BYTES) ->
         system, path = _open(folder)
         name, at = f"{uuid.uuid4().hex}.cdx.gz", 0
         lines = (row for frame in frames for row in frame.astype(object).where(frame.notna(), None).itertuples(index=False, name=None))
-        first = list(islice(lines, BLOCK_LINES))
+        first, blocks = list(islice(lines, BLOCK_LINES)), []
         if not first:
             return
         with system.open_output_stream(f"{path}/{name}", compression=None) as out:
             while first:
                 member = gzip.compress("\n".join(map(json.dumps, first)).encode(), 6, mtime=0)
                 out.write(member)
-                yield pd.DataFrame([(first[0][0], first[-1][0], name, at, len(member), len(first))],
-                                   columns=["first_key", "last_key", "file", "offset", "length", "lines"])
+                blocks.append((first[0][0], first[-1][0], name, at, len(member), len(first)))
                 at += len(member)
                 first = list(islice(lines, BLOCK_LINES))
+        _write_list(folder, f"{name}.blocks.json", blocks)
+        yield pd.DataFrame(blocks, columns=["first_key", "last_key", "file", "offset", "length", "lines"])
 
     directory = write_once(captures.orderBy("url_key", "page_id", "file", "offset").mapInPandas(pack, DIRECTORY), "directory")
+    files = directory.groupBy("file").agg(F.min("first_key").alias("first"), F.max("last_key").alias("last"))
+    _write_list(folder, INDEX_FILES, sorted((f["first"], f["last"], f["file"]) for f in files.collect()))
     return Archive(folder, captures, directory)
 
 
@@ -173,17 +191,23 @@ def _read_range(folder: str, file: str, offset: int, length: int) -> bytes:
         return source.read_at(length, offset)
 
 
-def look_up(archive: Archive, url: str) -> list[dict]:
-    """All records of one address, by directory, index block and byte range."""
+def look_up(folder: str, url: str) -> list[dict]:
+    """All records of one address in the archive at ``folder``, by page id, those without one last."""
     key, found = url_key(url), []
-    for block in archive.directory.where((F.col("first_key") <= key) & (F.col("last_key") >= key)).orderBy("first_key").toLocalIterator():
-        lines = [json.loads(x) for x in gzip.decompress(
-            _read_range(archive.folder, block["file"], block["offset"], block["length"])).split(b"\n")]
-        at = bisect_left(lines, key, key=lambda line: line[0])
-        while at < len(lines) and lines[at][0] == key:
-            found.append(parse_record(_read_range(archive.folder, *lines[at][2:])))
-            at += 1
-    return found
+
+    def holding(ranges: list) -> Iterator[list]:
+        """Entries, sorted by their first and last keys, whose range holds the key."""
+        start = bisect_left(ranges, key, key=lambda entry: entry[1])
+        return takewhile(lambda entry: entry[0] <= key, islice(ranges, start, None))
+
+    for _, _, index in holding(_read_list(folder, INDEX_FILES)):
+        for _, _, _, offset, length, _ in holding(_read_list(folder, f"{index}.blocks.json")):
+            lines = [json.loads(x) for x in gzip.decompress(_read_range(folder, index, offset, length)).split(b"\n")]
+            for line in islice(lines, bisect_left(lines, key, key=lambda line: line[0]), None):
+                if line[0] != key:
+                    break
+                found.append(parse_record(_read_range(folder, *line[2:])))
+    return sorted(found, key=lambda record: (record["page_id"] is None, record["page_id"] or 0))
 
 
 def read_archive(archive: Archive) -> DataFrame:

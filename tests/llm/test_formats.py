@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import tokenizers
+from pyspark.sql import functions as F
 
 from siteseries.llm import bpe, licenses, warc
 
@@ -40,10 +41,30 @@ def test_archive_round_trip_and_look_up(spark):
     assert (got[2].record_type, got[2].refers_to, got[2].html) == ("response", None, long)
     assert {k: got[k].record_type for k in (3, 4, 5, 6)} == dict.fromkeys((3, 4, 5, 6), "response")
     assert got[6].html == rows[5][2]
-    assert [r["page_id"] for r in warc.look_up(archive, "http://A.example.com/x?q=1")] == [1, 5]
-    assert warc.look_up(archive, "http://a.example.com/none") == []
+    assert [r["page_id"] for r in warc.look_up(archive.folder, "http://A.example.com/x?q=1")] == [1, 5]
+    assert warc.look_up(archive.folder, "http://a.example.com/none") == []
     assert warc.url_key("http://a.example.com/x") == "com,example,a)/x"
-    assert warc.read_archive(warc.write_archive(pages.limit(0))).count() == 0
+    empty = warc.write_archive(pages.limit(0))
+    assert warc.read_archive(empty).count() == 0 and warc.look_up(empty.folder, "http://a.example.com/") == []
+
+
+def test_look_ups_search_files_and_blocks_without_a_spark_job(spark):
+    # one address holds most captures, so that it spans blocks and index files
+    urls = F.when(F.col("id") % 10 < 7, "http://b.example.com/").otherwise(F.concat(F.lit("http://"), F.chr(97 + F.col("id") % 26), F.lit(".example.com/"), "id"))
+    pages = spark.range(12_000).select(F.col("id").alias("page_id"), urls.alias("url"), F.lit("x").alias("html"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        archive = warc.write_archive(pages)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert archive.directory.select("file").distinct().count() > 2
+    spark.sparkContext.setJobGroup("look-ups", "look-ups")
+    assert [r["page_id"] for r in warc.look_up(archive.folder, "http://b.example.com/")] == [i for i in range(12_000) if i % 10 < 7]
+    for i in (7, 1_238, 11_999):
+        assert [r["page_id"] for r in warc.look_up(archive.folder, f"http://{chr(97 + i % 26)}.example.com/{i}")] == [i]
+    assert warc.look_up(archive.folder, "http://zz.example.com/") == warc.look_up(archive.folder, "") == []
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("look-ups")
+    spark.sparkContext.setJobGroup("tests", "tests")
 
 
 def test_license_notices_are_found_in_place(spark):
