@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.clock import add_hours, calendar_day, wall_clock
@@ -50,17 +50,11 @@ def to_utc5(weather: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     parsed = weather.withColumn("local_time", wall_clock(F.col("time"))).where(F.col("local_time").isNotNull())
     daylight, ambiguous = daylight_flags(F.col("local_time"))
     flagged = parsed.withColumn("_dst", daylight).withColumn("_amb", ambiguous)
-    # Only the repeated autumn hour (one per site and year) needs its
-    # partner; those rows alone are joined, and every other row
-    # passes straight through without a shuffle.
-    amb = flagged.where(F.col("_amb"))
-    second = amb.select("location", "local_time", (F.col("ordinal") + 1).alias("ordinal")).distinct().withColumn(
-        "_before", F.lit(True))
-    first = amb.select("location", "local_time", (F.col("ordinal") - 1).alias("ordinal")).distinct().withColumn(
-        "_after", F.lit(True))
-    hour = ["location", "local_time", "ordinal"]
-    amb_daylight = amb.join(first, hour, "left").join(second, hour, "left").withColumn(
-        "_daylight", F.col("_after").isNotNull() | F.col("_before").isNull()).drop("_after", "_before")
+    # Only the repeated autumn hour (one per site and year) needs its partner; those rows
+    # alone are regrouped, and every other row passes straight through without a shuffle.
+    copies = Window.partitionBy("location", "local_time").orderBy("ordinal")
+    after, before = (F.count("location").over(copies.rangeBetween(step, step)) > 0 for step in (1, -1))
+    amb_daylight = flagged.where(F.col("_amb")).withColumn("_daylight", after | ~before)
     plain = flagged.where(~F.col("_amb")).withColumn("_daylight", F.col("_dst"))
     joined = plain.unionByName(amb_daylight)
     is_daylight = F.col("_daylight")

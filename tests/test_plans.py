@@ -55,3 +55,9 @@ def test_csv_round_trip_check_is_one_aggregation_without_joins(spark, tiny_dir):
     text = plan_text(site_files.site_weather_csv_check(spark, tiny_dir))
     _assert_no_python_or_pair_products(text)
     assert "Join" not in text
+
+
+def test_clock_normalisation_scans_the_weather_twice_at_most(spark, tiny_dir):
+    from siteseries.plans import clock_normalisation
+
+    assert plan_text(clock_normalisation.weather_clock_normalisation(spark, tiny_dir)).count("FileScan") <= 2
