@@ -40,6 +40,8 @@ REACH = LENGTH - PIECE
 OUTSIDE = 0xFF
 #: Surroundings that one transform covers, about.
 ROWS = 20_000
+#: Bytes of text whose anchors one group holds, about.
+GROUP_BYTES = 2 << 20
 FULL, PARTLY = 0, 1
 
 
@@ -199,45 +201,64 @@ def _compare(rows: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return row[again], offset[again]
 
 
+def _shared_letters(around: np.ndarray, hashes: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of anchor and letters that strings starting from ``low`` to ``high`` share, and whether all lie in the text."""
+    core = around[:, high:low + LENGTH]
+    base = np.arange(len(core)) * core.shape[1]
+    shared = range_hash(prefix_hash(core.ravel()), base, base + core.shape[1])
+    return mix(shared) + mix(hashes.view(np.uint64)), (core != OUTSIDE).all(1)
+
+
+def _join_spans(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans of starts, overlapping or neighbouring ones made one."""
+    order = np.argsort(first, kind="stable")
+    first, last = first[order], np.maximum.accumulate(last[order])
+    fresh = np.ones(len(first), bool)
+    fresh[1:] = first[1:] > last[:-1] + 1
+    return first[fresh], last[np.append(fresh[1:], True)] if len(first) else last
+
+
 def _compare_surroundings(frame: pd.DataFrame) -> pd.DataFrame:
     """Task: repeated strings around anchors of one hash range, as spans of their texts."""
     frame = frame.sort_values(["id", "tag", "at"], ignore_index=True)
     around = np.frombuffer(b"".join(frame["bytes"]), np.uint8).reshape(len(frame), -1)
     ids, tags, at, hashes = (frame[c].to_numpy(np.int64) for c in ("id", "tag", "at", "hash"))
-    when = np.cumsum(_first_of(np.arange(len(frame)), ids, tags)).astype(np.int64) << 32
-    running, base = prefix_hash(around.ravel()), np.arange(len(frame)) * around.shape[1]
-    outside = np.concatenate([np.zeros((len(frame), 1), int), np.cumsum(around == OUTSIDE, 1)], 1)
-    rows, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    new_text = _first_of(np.arange(len(frame)), ids, tags)
+    # a place's number over all texts: the text's number, then the place in it
+    place = ((np.cumsum(new_text).astype(np.int64) - 1) << 32) + at - REACH
+    spans = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     # strings that start in one quarter of the reach share a long core; where it is unique there is no repeat
-    for low in range(0, REACH, REACH // 4):
-        high = low + REACH // 4
-        core = mix(range_hash(running, base + high, base + low + LENGTH)) + mix(hashes.view(np.uint64))
-        core[outside[:, high] != outside[:, low + LENGTH]] = np.arange((outside[:, high] != outside[:, low + LENGTH]).sum())
-        order = np.argsort(core, kind="stable")
-        fresh = _first_of(order, core)
-        first = np.flatnonzero(fresh)
-        size = np.repeat(np.diff(np.append(first, len(order))), np.diff(np.append(first, len(order))))
-        order, letter = order[size > 1], np.cumsum(fresh)[size > 1] + 256
+    todo = [(low, low + REACH // 4, np.arange(len(frame))) for low in range(0, REACH, REACH // 4)]
+    while todo:
+        low, high, rows = todo.pop()
+        cores, whole = (np.concatenate(c) for c in zip(*(
+            _shared_letters(around[part], hashes[part], low, high) for part in np.split(rows, range(ROWS, len(rows), ROWS))), strict=True))
+        rows, cores = rows[whole], cores[whole]
+        order = np.argsort(cores, kind="stable")
+        fresh = _first_of(order, cores)
+        size = np.diff(np.append(np.flatnonzero(fresh), len(order)))
+        size = np.repeat(size, size)
+        # a core in very many places: fewer starts at a time share a longer core and leave fewer letters to compare
+        common = (size > ROWS) & (high - low > 1)
+        if common.any():
+            middle, often = (low + high) // 2, np.sort(rows[order[common]])
+            todo += [(low, middle, often), (middle, high, often)]
+        compared = (size > 1) & ~common
+        order, letter = rows[order[compared]], np.cumsum(fresh)[compared] + 256
         begin = 0
         while begin < len(order):  # whole cores, about ROWS rows at a time
             end = int(np.searchsorted(letter, letter[min(begin + ROWS, len(order)) - 1], "right"))
             part = order[begin:end]
             text = np.concatenate([around[part, low:high], letter[begin:end, None],
                                    around[part, low + LENGTH:high + LENGTH]], 1)
-            first_letter = when[part] + at[part] - REACH + low
-            row, offset = _compare(text, first_letter)
-            rows.append(part[row])
-            starts.append(at[part[row]] - REACH + low + offset)
+            row, offset = _compare(text, place[part] + low)
+            start = place[part[row]] + low + offset
+            spans.append(_join_spans(start, start))
             begin = end
-    row, start = np.concatenate(rows), np.concatenate(starts)
-    order = np.lexsort((start, when[row]))
-    row, start = row[order], start[order]
-    # neighbouring starts of one text make one span
-    fresh = np.ones(len(row), bool)
-    fresh[1:] = (when[row][1:] != when[row][:-1]) | (start[1:] > start[:-1] + 1)
-    last = np.append(np.flatnonzero(fresh)[1:], len(row)) - 1 if len(row) else np.zeros(0, np.int64)
-    return pd.DataFrame({"id": ids[row[fresh]], "tag": tags[row[fresh]].astype(np.int32), "start": start[fresh],
-                         "end": start[last] + LENGTH})
+    first, last = _join_spans(*(np.concatenate(c) for c in zip(*spans, strict=True)))
+    text = first >> 32
+    return pd.DataFrame({"id": ids[new_text][text], "tag": tags[new_text][text].astype(np.int32), "start": first & 0xFFFFFFFF,
+                         "end": (last & 0xFFFFFFFF) + LENGTH})
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -248,7 +269,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     comes first.  Cuts fall between bytes, so ``kept`` need not be valid UTF-8.
     """
     spark = docs.sparkSession
-    parts = max(256, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # more text makes more groups, not larger ones
+    total = docs.agg(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0
+    parts = max(256, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")), total // GROUP_BYTES)
     least = F.lit(np.iinfo(np.int64).min).cast("long")
     rows = docs.select(F.col(doc_id).cast("long").alias("doc"), F.coalesce(text, F.lit("")).alias("text")).withColumns({
         "id": F.coalesce("doc", least), "tag": F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int")})

@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -210,3 +212,39 @@ def test_repeated_strings_match_brute_force(spark):
         removed = sum(s["end"] - s["start"] for s in r.removed)
         assert (r.n_bytes, hashlib.sha256(r.kept).hexdigest(), removed) == expected[r.doc_id]
     assert repeats.remove_repeats(df.limit(0)).count() == 0
+
+
+def surroundings(rng: np.random.Generator, count: int, common: int) -> pd.DataFrame:
+    """One place in each of ``count`` made-up texts, with ``common`` bytes around its anchor that are the same in all."""
+    around = rng.integers(97, 123, (count, repeats.REACH + repeats.LENGTH), np.uint8)
+    around[:, repeats.REACH - 20:repeats.REACH - 20 + common] = around[0, repeats.REACH - 20:repeats.REACH - 20 + common]
+    return pd.DataFrame({"id": np.arange(count), "tag": 0, "at": repeats.REACH, "hash": 7, "bytes": [a.tobytes() for a in around]})
+
+
+def test_a_passage_in_very_many_texts_is_compared_in_few_letters(monkeypatch):
+    frame = surroundings(np.random.default_rng(5), 300, 95)
+    frame.loc[200:204, "bytes"] = [b[:20] + frame["bytes"][9][20:150] + b[150:] for b in frame["bytes"][200:205]]
+    letters, compare = [0], repeats._compare
+    monkeypatch.setattr(repeats, "_compare", lambda rows, start: letters.append(rows.size) or compare(rows, start))
+    monkeypatch.setattr(repeats, "ROWS", 50)
+    expected, seen = {}, set()
+    for text, data in zip(frame["id"], frame["bytes"], strict=True):
+        strings = [data[i:i + repeats.LENGTH] for i in range(repeats.REACH + 1)]
+        again = [i for i, string in enumerate(strings) if string in seen]
+        seen.update(strings)
+        if again:
+            expected[text] = again[0], again[-1] + repeats.LENGTH
+    got = repeats._compare_surroundings(frame)
+    assert {r.id: (r.start, r.end) for r in got.itertuples()} == expected
+    assert len(got) == len(expected) >= 5
+    assert max(letters) <= 3 * len(frame)
+
+
+def test_comparing_places_takes_little_memory_for_each():
+    frame = surroundings(np.random.default_rng(6), 60_000, 40)
+    tracemalloc.start()
+    try:
+        assert repeats._compare_surroundings(frame).empty
+        assert tracemalloc.get_traced_memory()[1] < 200e6
+    finally:
+        tracemalloc.stop()
