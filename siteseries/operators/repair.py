@@ -2,20 +2,23 @@
 
 All operators take rows ``keys..., row_id, time, Wind`` where ``time`` is a
 zone-free hour, and never change ``Wind`` values.  Neighbouring hours are found
-by equi-joins on a shifted hour rather than by ``lag``/``lead`` over a window,
-so no series is ever gathered into a single task.
+by windows over blocks of hours, so no series is ever gathered into a single
+task, and a task sorts its rows rather than keeping a table of all its hours.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.clock import add_hours, calendar_day, ntz_hour_index, ntz_hours_between
 from .sequence import ordered_positions
 
+#: Hours of a series that are sorted together.
+BLOCK_HOURS = 720
+
 
 def apply_time_patches(base: DataFrame, patches: DataFrame):
     """Overwrite ``time`` of rows named by hand-typed patches.
@@ -44,72 +47,50 @@ def apply_time_patches(base: DataFrame, patches: DataFrame):
     return patched, unknown, conflicts
 
 
-def hour_stats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per ``(keys, time)`` with its row count and the two extreme ids."""
-    return df.groupBy(*keys, "time").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count("Wind").alias("n_wind"),
-        F.min("row_id").alias("lo_id"),
-        F.max("row_id").alias("hi_id"),
-        F.min_by("Wind", "row_id").alias("lo_wind"),
-        F.max_by("Wind", "row_id").alias("hi_wind"),
-    )
+def _in_blocks(df: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """Rows dealt by key and block of hours, so that one sort puts an hour beside its neighbours.
 
+    Hours within ``reach`` (negative: at the end, positive: at the start) of a block's border are also
+    guests of the block next to it; ``_guest`` marks these copies.
+    """
+    hour = ntz_hour_index(F.col("time"))
+    own, place = F.floor(hour / BLOCK_HOURS), F.pmod(hour, F.lit(BLOCK_HOURS))
+    near, other = (place >= BLOCK_HOURS + reach, own + 1) if reach < 0 else (place < reach, own - 1)
+    stays = F.struct(own.alias("_block"), F.lit(False).alias("_guest"))
+    visits = F.struct(other.alias("_block"), F.lit(True).alias("_guest"))
+    return df.select("*", F.inline(F.when(near, F.array(stays, visits)).otherwise(F.array(stays)))).repartition(*keys, "_block")
 
-def nearest_moves(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows to move one hour earlier under the nearest-neighbour rule.
+
+def repair_nearest(df: DataFrame, keys: Sequence[str] = ("zone",)) -> DataFrame:
+    """Move one of two readings sharing an hour one hour earlier, by the nearest-neighbour rule; adds ``moved``.
 
     Where hour ``t`` has exactly two rows with non-NULL ``Wind``, ``t-1h`` has
     none and ``t-2h`` exactly one row with non-NULL ``Wind`` (the anchor), the
     row whose ``Wind`` is closer to the anchor moves to ``t-1h``; equal
-    distances move the lower ``row_id``.  Output: ``keys..., time, move_id``.
-
-    Each hour's summary is sent to itself and to the two following hours and
-    regrouped, so one aggregation sees an hour together with the two hours
-    before it: two shuffles of the per-hour table, no self-join.
+    distances move the lower ``row_id``.  Row count and values are kept.
     """
     keys = list(keys)
-    stats = hour_stats(df, keys)
-    views = stats.select(
-        *keys, "time",
-        F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("_shift"),
-        "n", "n_wind", "lo_id", "hi_id", "lo_wind", "hi_wind",
-    ).withColumn("time", add_hours(F.col("time"), F.col("_shift")))
-
-    def at(shift, col):
-        return F.max(F.when(F.col("_shift") == shift, F.col(col)))
-
-    grouped = views.groupBy(*keys, "time").agg(
-        at(0, "n").alias("n"), at(0, "n_wind").alias("n_wind"),
-        at(0, "lo_id").alias("lo_id"), at(0, "hi_id").alias("hi_id"),
-        at(0, "lo_wind").alias("lo_wind"), at(0, "hi_wind").alias("hi_wind"),
-        at(1, "n").alias("n_before"),
-        at(2, "n").alias("n_anchor"), at(2, "n_wind").alias("anchor_wind_rows"),
-        at(2, "lo_wind").alias("anchor"),
-    )
-    chosen = grouped.where(
-        (F.col("n") == 2) & (F.col("n_wind") == 2) & F.col("n_before").isNull()
-        & (F.col("n_anchor") == 1) & (F.col("anchor_wind_rows") == 1)
-    )
-    closer_low = F.abs(F.col("lo_wind") - F.col("anchor")) <= F.abs(F.col("hi_wind") - F.col("anchor"))
-    return chosen.select(
-        *keys, "time", F.when(closer_low, F.col("lo_id")).otherwise(F.col("hi_id")).alias("move_id")
-    )
-
-
-def repair_nearest(df: DataFrame, keys: Sequence[str] = ("zone",)) -> DataFrame:
-    """Apply :func:`nearest_moves`; adds ``moved``.  Row count and values are kept."""
-    keys = list(keys)
-    # Moves are at most one per repeated hour; adaptive execution broadcasts
-    # them when their runtime size is small and shuffles otherwise.
-    moves = nearest_moves(df, keys)
-    joined = df.join(moves, [*keys, "time"], "left")
-    moved = F.coalesce(F.col("row_id") == F.col("move_id"), F.lit(False))
-    return (
-        joined.withColumn("moved", moved)
-        .withColumn("time", F.when(F.col("moved"), add_hours(F.col("time"), -1)).otherwise(F.col("time")))
-        .drop("move_id")
-    )
+    # both windows want the same order, so rows are sorted once
+    series = Window.partitionBy(*keys, "_block").orderBy("time", "row_id")
+    hour = Window.partitionBy(*keys, "_block", "time").orderBy("row_id").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = _in_blocks(df, keys, -2).withColumns({
+        "_n": F.count(F.lit(1)).over(hour), "_n_wind": F.count("Wind").over(hour),
+        "_lo_id": F.min("row_id").over(hour), "_hi_id": F.max("row_id").over(hour),
+        "_lo_wind": F.min_by("Wind", "row_id").over(hour), "_hi_wind": F.max_by("Wind", "row_id").over(hour)})
+    # the row before an hour's first row is one back from it, and two back from its second row
+    row = F.struct("time", F.col("_n").alias("n"), "Wind")
+    placed = counted.withColumns({"_back1": F.lag(row, 1).over(series), "_back2": F.lag(row, 2).over(series)})
+    anchor = F.when(F.col("_back1.time") == F.col("time"), F.col("_back2")).otherwise(F.col("_back1"))
+    closer_low = F.abs(F.col("_lo_wind") - anchor["Wind"]) <= F.abs(F.col("_hi_wind") - anchor["Wind"])
+    moved = (
+        (F.col("_n") == 2) & (F.col("_n_wind") == 2) & (anchor["time"] == add_hours(F.col("time"), -2)) & (anchor["n"] == 1)
+        & anchor["Wind"].isNotNull() & (F.col("row_id") == F.when(closer_low, F.col("_lo_id")).otherwise(F.col("_hi_id"))))
+    for key in keys:
+        moved = moved & F.col(key).isNotNull()
+    others = [c for c in df.columns if c not in (*keys, "time")]
+    return placed.where(~F.col("_guest")).withColumn("moved", F.coalesce(moved, F.lit(False))).select(
+        *keys, F.when(F.col("moved"), add_hours(F.col("time"), -1)).otherwise(F.col("time")).alias("time"), *others, "moved")
 
 
 def drop_irregular_days(df: DataFrame, keys: Sequence[str] = ("zone",)) -> DataFrame:
@@ -154,32 +135,14 @@ def dedupe_interpolate(df: DataFrame, keys: Sequence[str] = ("zone",)) -> DataFr
     ``row_id`` NULL and ``filled`` true.  Longer gaps and edges stay open.
     """
     keys = list(keys)
-    kept = df.groupBy(*keys, "time").agg(
-        F.min("row_id").alias("row_id"), F.min_by("Wind", "row_id").alias("Wind")
-    )
-    # Each kept hour reports to the hour one and two before it; one regrouping
-    # then sees an hour with its next two hours.
-    views = kept.select(
-        *keys, "time", "Wind", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("_shift")
-    ).withColumn("time", add_hours(F.col("time"), -F.col("_shift")))
-
-    def seen(shift):
-        return F.max(F.when(F.col("_shift") == shift, F.lit(1)))
-
-    def wind(shift):
-        return F.max(F.when(F.col("_shift") == shift, F.col("Wind")))
-
-    grouped = views.groupBy(*keys, "time").agg(
-        seen(0).alias("_here"), seen(1).alias("_next1"), seen(2).alias("_next2"),
-        wind(0).alias("_w0"), wind(2).alias("_w2"),
-    )
-    fills = grouped.where(
-        F.col("_here").isNotNull() & F.col("_next1").isNull() & F.col("_next2").isNotNull()
-    ).select(
-        *keys,
-        F.lit(None).cast("long").alias("row_id"),
-        add_hours(F.col("time"), 1).alias("time"),
-        ((F.col("_w0") + F.col("_w2")) / 2).alias("Wind"),
-        F.lit(True).alias("filled"),
-    )
-    return kept.select(*keys, "row_id", "time", "Wind", F.lit(False).alias("filled")).unionByName(fills)
+    hour = Window.partitionBy(*keys, "_block", "time").orderBy(F.col("row_id").asc_nulls_last())
+    series = Window.partitionBy(*keys, "_block").orderBy("time")
+    kept = _in_blocks(df.select(*keys, "row_id", "time", "Wind"), keys, 2).withColumn(
+        "_copy", F.row_number().over(hour)).where(F.col("_copy") == 1)
+    following = kept.withColumn("_next", F.lead(F.struct("time", "Wind")).over(series)).where(~F.col("_guest"))
+    here = F.struct("row_id", "time", "Wind", F.lit(False).alias("filled"))
+    between = F.struct(
+        F.lit(None).cast("long").alias("row_id"), add_hours(F.col("time"), 1).alias("time"),
+        ((F.col("Wind") + F.col("_next.Wind")) / 2).alias("Wind"), F.lit(True).alias("filled"))
+    single_gap = F.col("_next.time") == add_hours(F.col("time"), 2)
+    return following.select(*keys, F.inline(F.when(single_gap, F.array(here, between)).otherwise(F.array(here))))

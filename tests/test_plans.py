@@ -61,3 +61,10 @@ def test_clock_normalisation_scans_the_weather_twice_at_most(spark, tiny_dir):
     from siteseries.plans import clock_normalisation
 
     assert plan_text(clock_normalisation.weather_clock_normalisation(spark, tiny_dir)).count("FileScan") <= 2
+
+
+def test_clean_power_sorts_its_rows_after_one_shuffle_and_groups_nothing(spark, tiny_dir):
+    text = plan_text(power.clean_power_of(spark, tiny_dir))
+    assert "Aggregate" not in text and "Join" not in text
+    assert (text.count("FileScan"), text.count("Exchange")) == (1, 1)
+    assert text.count(" Sort ") == 1
