@@ -6,7 +6,7 @@ no zone); it is parsed into a zone-free timestamp and never shifted here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.clock import calendar_day, ntz_hour_index, ntz_hours_between, ntz_literal, wall_clock
@@ -133,12 +133,11 @@ def missing_site_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location: rows, bad times, NULL measures, repeated copies, out-of-range values, good rows.
 
-    Identical rows are first collapsed to one row with a copy count (a
-    partial aggregate, so a heavily copied row never lands whole in one task).
+    Identical rows are numbered, and all but the first count as repeated.  That takes a sort, which
+    may spill, where grouping by whole rows would keep a table of nearly all of them in memory.
     """
-    weather = tables.site_weather(spark, data_dir)
-    copies = weather.groupBy(*tables.SITE_WEATHER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    bad_time = wall_clock(F.col("time")).isNull()
+    copies = Window.partitionBy(*tables.SITE_WEATHER_COLUMNS).orderBy("ordinal")
+    weather = tables.site_weather(spark, data_dir).select(*tables.SITE_WEATHER_COLUMNS, F.row_number().over(copies).alias("copy"))
     null_measure = F.lit(False)
     for m in MEASURES:
         null_measure = null_measure | F.col(m).isNull()
@@ -146,17 +145,15 @@ def weather_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("relative_humidity_2m") < 0) | (F.col("relative_humidity_2m") > 100)
         | (F.col("wind_direction_10m") < 0) | (F.col("wind_direction_10m") > 360)
     )
-    oor = F.coalesce(oor, F.lit(False))
-    flagged = copies.select("location", "copies", bad_time.alias("bad_time"),
-                            null_measure.alias("null_measure"), oor.alias("oor"))
-    n = F.col("copies")
+    flagged = weather.select("location", (F.col("copy") > 1).alias("repeated"), wall_clock(F.col("time")).isNull().alias("bad_time"),
+                             null_measure.alias("null_measure"), F.coalesce(oor, F.lit(False)).alias("oor"))
     return flagged.groupBy("location").agg(
-        F.sum(n).cast("long").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("bad_time"), n)), F.lit(0)).cast("long").alias("bad_time"),
-        F.coalesce(F.sum(F.when(F.col("null_measure"), n)), F.lit(0)).cast("long").alias("null_measure_rows"),
-        F.sum(n - 1).cast("long").alias("repeated_rows"),
-        F.coalesce(F.sum(F.when(F.col("oor"), n)), F.lit(0)).cast("long").alias("out_of_range"),
-        F.count(F.when(~(F.col("bad_time") | F.col("null_measure") | F.col("oor")), True)).alias("good_rows"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("bad_time").alias("bad_time"),
+        F.count_if("null_measure").alias("null_measure_rows"),
+        F.count_if("repeated").alias("repeated_rows"),
+        F.count_if("oor").alias("out_of_range"),
+        F.count_if(~(F.col("repeated") | F.col("bad_time") | F.col("null_measure") | F.col("oor"))).alias("good_rows"),
     )
 
 
