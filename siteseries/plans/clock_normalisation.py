@@ -47,7 +47,8 @@ def to_utc5(weather: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     partner counts as daylight time.  A location may hold several downloads.
     Columns named in ``keep`` are carried through.
     """
-    parsed = weather.withColumn("local_time", wall_clock(F.col("time"))).where(F.col("local_time").isNotNull())
+    # Made by a generator, the time is parsed once per row; filters on a plain column would each parse it again.
+    parsed = weather.select("*", F.explode(F.array(wall_clock(F.col("time")))).alias("local_time")).where(F.col("local_time").isNotNull())
     daylight, ambiguous = daylight_flags(F.col("local_time"))
     flagged = parsed.withColumn("_dst", daylight).withColumn("_amb", ambiguous)
     # Only the repeated autumn hour (one per site and year) needs its partner; those rows

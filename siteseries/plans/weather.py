@@ -75,6 +75,15 @@ def labels_with_rows(weather: DataFrame, sites: DataFrame) -> list[int]:
     return sorted(r["labels"] for r in alignment_rows(weather, sites).select("labels").distinct().collect())
 
 
+def utc5_weather_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[int]]:
+    """The weather aligned on the UTC-5 clock with the labels of its sites."""
+    sites, stored = catalog.active_sites_of(spark, data_dir), tables.site_weather(spark, data_dir)
+    # No clock change lies near New Year, so both clocks leave the same sites with rows.
+    labels = labels_with_rows(stored, sites)
+    aligned = align.align_sites(utc5_alignment_rows(stored, sites), ALIGN_KEYS, MEASURES, labels)
+    return aligned.select("ordinal", "time", F.col("sites").cast(f"array<{align.SITE_STRUCT}>")), labels
+
+
 def site_labels(aligned: DataFrame, data_dir: str) -> list[int]:
     """Labels of the aligned sites; if no hour aligns, those of all active sites with rows."""
     labels = align.labels_of(aligned)
@@ -103,10 +112,7 @@ def site_weather_utc5_alignment(spark: SparkSession, data_dir: str) -> DataFrame
     order), then aligned as ``wide_weather`` is: one row per ``(ordinal,
     time)`` that every site has exactly once.
     """
-    sites = catalog.active_sites_of(spark, data_dir)
-    rows = utc5_alignment_rows(tables.site_weather(spark, data_dir), sites)
-    aligned = align.align_sites(rows, ALIGN_KEYS, MEASURES)
-    return aligned.select("ordinal", "time", F.col("sites").cast(f"array<{align.SITE_STRUCT}>"))
+    return utc5_weather_and_labels(spark, data_dir)[0]
 
 
 def alignment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,3 +73,8 @@ def test_clean_power_sorts_its_rows_after_one_shuffle_and_groups_nothing(spark,
 def test_weather_quality_groups_by_location_only(spark, tiny_dir):
     text = plan_text(weather.weather_quality_report(spark, tiny_dir))
     assert text.count("HashAggregate") == text.count("HashAggregate(keys=[location") == 2
+
+
+def test_utc5_clock_parses_each_time_once_per_scan(spark, tiny_dir):
+    text = plan_text(weather.site_weather_utc5_alignment(spark, tiny_dir))
+    assert 1 <= text.count("RLIKE") <= text.count("FileScan")
