@@ -63,3 +63,11 @@ def test_a_release_holds_what_the_jobs_write(spark, small_dir):
     assert got["training_power", "Wind"].rows == training.count()
     assert got["training_power", "Wind"].max_value == training.agg({"Wind": "max"}).first()[0]
     assert table_path(spark, release.RELEASE, small_dir) in folder
+
+
+def test_describing_more_columns_takes_no_more_aggregates(spark):
+    def aggregates(columns: int) -> int:
+        df = spark.range(3).selectExpr(*(f"id + {i} AS c{i}" for i in range(columns)))
+        return release.describe_columns(df, "t")._jdf.queryExecution().optimizedPlan().toString().count("min(")
+
+    assert aggregates(3) == aggregates(12)
