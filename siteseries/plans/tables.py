@@ -72,12 +72,10 @@ def training_table_utc5(spark: SparkSession, data_dir: str) -> DataFrame:
     UTC-5.  Same columns and holdout as ``training_table``; writes
     ``training_table_utc5``.
     """
-    aligned = weather.site_weather_utc5_alignment(spark, data_dir)
+    aligned, labels = weather.utc5_weather_and_labels(spark, data_dir)
     clean = power.clean_power_of(spark, data_dir)
     train_power = write_table(clean.where(~in_holdout(F.col("time"))), "training_power_utc5", data_dir)
-    stored = write_table(join_weather_power(aligned, train_power), "training_table_utc5_sites", data_dir)
-    write_wide_table(stored, weather.site_labels(stored, data_dir), "training_table_utc5", data_dir)
-    return stored
+    return write_wide_table(join_weather_power(aligned, train_power), labels, "training_table_utc5", data_dir)
 
 
 def holdout_power(clean: DataFrame, policy: str | None) -> DataFrame:

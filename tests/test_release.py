@@ -71,3 +71,9 @@ def test_describing_more_columns_takes_no_more_aggregates(spark):
         return release.describe_columns(df, "t")._jdf.queryExecution().optimizedPlan().toString().count("min(")
 
     assert aggregates(3) == aggregates(12)
+
+
+def test_utc5_table_is_written_once(spark, tiny_dir):
+    tables.training_table_utc5(spark, tiny_dir)
+    assert versions.published(spark, table_path(spark, "training_table_utc5", tiny_dir))
+    assert not versions.published(spark, table_path(spark, "training_table_utc5_sites", tiny_dir))
