@@ -109,11 +109,9 @@ def testing_table_utc5(spark: SparkSession, data_dir: str, policy: str | None =
     """
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {', '.join(POLICIES)}; got {policy!r}")
-    aligned = weather.site_weather_utc5_alignment(spark, data_dir)
+    aligned, labels = weather.utc5_weather_and_labels(spark, data_dir)
     test_power = holdout_power(power.stored_clean_power(spark, data_dir), policy)
-    stored = write_table(join_weather_power(aligned, test_power), f"testing_table_utc5_{policy}_sites", data_dir)
-    write_wide_table(stored, weather.site_labels(stored, data_dir), f"testing_table_utc5_{policy}", data_dir)
-    return stored
+    return write_wide_table(join_weather_power(aligned, test_power), labels, f"testing_table_utc5_{policy}", data_dir)
 
 
 def testing_table_utc5_drop_irregular_days(spark: SparkSession, data_dir: str) -> DataFrame:

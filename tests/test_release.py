@@ -77,3 +77,10 @@ def test_utc5_table_is_written_once(spark, tiny_dir):
     tables.training_table_utc5(spark, tiny_dir)
     assert versions.published(spark, table_path(spark, "training_table_utc5", tiny_dir))
     assert not versions.published(spark, table_path(spark, "training_table_utc5_sites", tiny_dir))
+
+
+def test_utc5_holdout_table_is_written_once(spark, tiny_dir):
+    tables.testing_table_utc5_drop_irregular_days(spark, tiny_dir)
+    name = "testing_table_utc5_drop_irregular_days"
+    assert versions.published(spark, table_path(spark, name, tiny_dir))
+    assert not versions.published(spark, table_path(spark, f"{name}_sites", tiny_dir))
