@@ -96,14 +96,10 @@ def repair_nearest(df: DataFrame, keys: Sequence[str] = ("zone",)) -> DataFrame:
 def drop_irregular_days(df: DataFrame, keys: Sequence[str] = ("zone",)) -> DataFrame:
     """Keep a day's rows only if it has exactly 24 rows in 24 distinct hours."""
     keys = list(keys)
-    dated = df.withColumn("_day", calendar_day(F.col("time")))
-    regular = (
-        dated.groupBy(*keys, "_day")
-        .agg(F.count(F.lit(1)).alias("_rows"), F.countDistinct("time").alias("_hours"))
-        .where((F.col("_rows") == 24) & (F.col("_hours") == 24))
-        .select(*keys, "_day")
-    )
-    return dated.join(regular, [*keys, "_day"], "left_semi").drop("_day")
+    day = Window.partitionBy(*keys, "_day")
+    counted = df.withColumn("_day", calendar_day(F.col("time"))).dropna(subset=[*keys, "_day"]).withColumns({
+        "_rows": F.count(F.lit(1)).over(day), "_hours": F.size(F.collect_set("time").over(day))})
+    return counted.where((F.col("_rows") == 24) & (F.col("_hours") == 24)).drop("_day", "_rows", "_hours")
 
 
 def reindex_sequential(df: DataFrame, keys: Sequence[str] = ("zone", "Year")) -> DataFrame:

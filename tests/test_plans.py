@@ -70,6 +70,12 @@ def test_clean_power_sorts_its_rows_after_one_shuffle_and_groups_nothing(spark,
     assert text.count(" Sort ") == 1
 
 
+def test_irregular_days_are_found_by_sorts_without_tables_of_all_hours(spark, tiny_dir):
+    text = plan_text(power.drop_irregular_days(spark, tiny_dir))
+    assert "Aggregate" not in text and "Join" not in text
+    assert (text.count("FileScan"), text.count("Exchange")) == (1, 2)
+
+
 def test_weather_quality_groups_by_location_only(spark, tiny_dir):
     text = plan_text(weather.weather_quality_report(spark, tiny_dir))
     assert text.count("HashAggregate") == text.count("HashAggregate(keys=[location") == 2
