@@ -109,9 +109,9 @@ def reindex_sequential(df: DataFrame, keys: Sequence[str] = ("zone", "Year")) ->
     time inclusive are renumbered; others are unchanged.
     """
     keys = list(keys)
-    positioned = ordered_positions(
-        df, keys, ["time", "row_id"], ntz_hour_index(F.col("time")), "_pos", "_n"
-    )
+    # blocks of many hours: the table of their row counts stays far smaller than the rows
+    block = F.floor(ntz_hour_index(F.col("time")) / BLOCK_HOURS)
+    positioned = ordered_positions(df, keys, ["time", "row_id"], block, "_pos", "_n")
     span = df.groupBy(*keys).agg(F.min("time").alias("_first"), F.max("time").alias("_last"))
     span = span.withColumn(
         "_slots", ntz_hours_between(F.col("_first"), F.col("_last")) + 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from siteseries.operators import repair
 from siteseries.plans import power, tables, weather
 
 from .rows import weather as weather_rows
@@ -76,6 +77,20 @@ def test_irregular_days_are_found_by_sorts_without_tables_of_all_hours(spark, ti
     assert (text.count("FileScan"), text.count("Exchange")) == (1, 2)
 
 
+def test_renumbering_counts_rows_of_blocks_not_of_hours(spark, monkeypatch):
+    hours = spark.range(4000).selectExpr(
+        "'Z' zone", "id row_id", "timestampadd(HOUR, id, timestamp_ntz'2022-01-01 00:00:00') time", "1.0D Wind", "2022 Year")
+    counted = []
+
+    def positions(df, keys, order, bucket, *names, find=repair.ordered_positions):
+        counted.append(df.select(bucket).distinct().count())
+        return find(df, keys, order, bucket, *names)
+
+    monkeypatch.setattr(repair, "ordered_positions", positions)
+    assert repair.reindex_sequential(hours).count() == 4000
+    assert len(counted) == 1 and counted[0] < 10
+
+
 def test_weather_quality_groups_by_location_only(spark, tiny_dir):
     text = plan_text(weather.weather_quality_report(spark, tiny_dir))
     assert text.count("HashAggregate") == text.count("HashAggregate(keys=[location") == 2
