@@ -91,6 +91,12 @@ def test_renumbering_counts_rows_of_blocks_not_of_hours(spark, monkeypatch):
     assert len(counted) == 1 and counted[0] < 10
 
 
+def test_single_gaps_are_filled_without_writing_clean_power_first(spark, tiny_dir):
+    text = plan_text(power.dedupe_interpolate(spark, tiny_dir))
+    assert "power_readings.parquet" in text and "Join" not in text
+    assert (text.count("FileScan"), text.count("Exchange")) == (1, 2)
+
+
 def test_weather_quality_groups_by_location_only(spark, tiny_dir):
     text = plan_text(weather.weather_quality_report(spark, tiny_dir))
     assert text.count("HashAggregate") == text.count("HashAggregate(keys=[location") == 2
