@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.clock import wall_clock
@@ -23,7 +23,10 @@ def complete_series(clean: DataFrame, speeds: DataFrame, lo: str = SERIES_LO, hi
     lowest ``row_id`` counts.  Errors are those of a model that did not learn from a tenth of the hours,
     chosen by hash, at just these hours; the estimates come from one that learnt from all.
     """
-    readings = clean.where(F.col("Wind").isNotNull()).groupBy("zone", "time").agg(F.min_by("Wind", "row_id").alias("Wind"))
+    # rows are dealt first and then sorted, so that a task holds no more than its share of the shuffle
+    copies = Window.partitionBy("zone", "time").orderBy(F.col("row_id").asc_nulls_last())
+    readings = clean.where(F.col("Wind").isNotNull()).repartition("zone", "time").withColumn(
+        "_copy", F.row_number().over(copies)).where("_copy = 1").select("zone", "time", "Wind")
     hours = hourly_spine(clean.select("zone").distinct(), lo, hi)
     rows = write_version(hours.join(readings, ["zone", "time"], "left").join(speeds, "time", "left").withColumn(
         "holdout", F.pmod(F.xxhash64("zone", "time"), F.lit(10)) == 0), "power_hours")

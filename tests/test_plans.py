@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from siteseries.operators import repair
 from siteseries.plans import power, tables, weather
 
@@ -97,6 +99,22 @@ def test_single_gaps_are_filled_without_writing_clean_power_first(spark, tiny_di
     assert (text.count("FileScan"), text.count("Exchange")) == (1, 2)
 
 
+def test_completed_series_keeps_no_table_of_all_readings(spark, tiny_dir, monkeypatch):
+    from siteseries.plans import completion
+
+    plans = {}
+
+    def write(df, name, write=completion.write_version):
+        plans[name] = plan_text(df)
+        return write(df, name)
+
+    monkeypatch.setattr(completion, "write_version", write)
+    speeds = spark.createDataFrame([], "time timestamp_ntz, speed double")
+    completion.complete_series(power.clean_power_of(spark, tiny_dir), speeds)
+    assert "zone" in plans["power_hours"]
+    assert not re.search(r"Aggregate\(keys=\[zone#\d+, time#", plans["power_hours"])
+
+
 def test_weather_quality_groups_by_location_only(spark, tiny_dir):
     text = plan_text(weather.weather_quality_report(spark, tiny_dir))
     assert text.count("HashAggregate") == text.count("HashAggregate(keys=[location") == 2
