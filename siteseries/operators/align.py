@@ -1,9 +1,9 @@
 """Alignment of many sites' hourly rows into one row per hour.
 
 Joining site after site (one join per site) makes the plan grow with the
-number of sites.  Here alignment is two aggregations whatever the site count:
+number of sites.  Here alignment is two steps whatever the site count:
 
-1. per ``(ordinal, time, label)``: the number of rows and the measures;
+1. per ``(ordinal, time, label)``: the number of rows and the measures (by a sort);
 2. per ``(ordinal, time)``: how many sites have exactly one row, whether any
    site repeats, and the sites' measures gathered into an array ordered by
    label (at most one entry per site).
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SITE_STRUCT = "struct<labels: int, temperature_2m: double, relative_humidity_2m: double, " \
@@ -26,13 +26,14 @@ SITE_STRUCT = "struct<labels: int, temperature_2m: double, relative_humidity_2m:
 def per_site_hours(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Stage 1: row count and measures per ``(keys, labels)``.
 
-    Only groups with exactly one row are used, so each measure's ``max`` is
-    that row's value; plain numeric aggregates keep this a hash aggregate.
+    Only the measures of sites with exactly one row are used.  Nearly every row is a group of its
+    own, so grouping them would keep a table of all rows; they are sorted instead, after the only
+    shuffle that both stages need.
     """
-    per_site = rows.groupBy(*keys, "labels").agg(
-        F.count(F.lit(1)).alias("n"), *[F.max(m).alias(m) for m in measures]
-    )
-    return per_site.select(*keys, "labels", "n", F.struct("labels", *measures).alias("site"))
+    site = Window.partitionBy(*keys, "labels")
+    counted = rows.repartition(*keys).withColumns({
+        "n": F.count(F.lit(1)).over(site), "_copy": F.row_number().over(site.orderBy("labels"))})
+    return counted.where(F.col("_copy") == 1).select(*keys, "labels", "n", F.struct("labels", *measures).alias("site"))
 
 
 def hour_summary(per_site: DataFrame, keys: Sequence[str]) -> DataFrame:

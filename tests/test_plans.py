@@ -32,6 +32,12 @@ def test_alignment_joins_do_not_grow_with_sites(spark):
     assert _wide_plan(spark, 3).count("Join") == _wide_plan(spark, 39).count("Join")
 
 
+def test_alignment_deals_its_rows_once_and_keeps_no_table_of_them(spark):
+    text = _wide_plan(spark, 3)
+    assert text.count("hashpartitioning(ordinal") == 1
+    assert " HashAggregate(keys=[ordinal" not in text
+
+
 def test_clean_power_reads_only_needed_columns(spark, tiny_dir):
     text = plan_text(power.clean_power_of(spark, tiny_dir))
     schemas = [line for line in text.split("\n") if "ReadSchema" in line]
