@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.clock import add_hours, ntz_literal, with_calendar_fields
-from ..operators import align, repair
+from ..operators import align, correlation, repair
 from ..sources.sinks import write_table
+from ..sources.tables import power_readings
 from . import power, weather
 
 HOLDOUT_LO = "2023-01-01 00:00:00"
@@ -136,16 +137,13 @@ def testing_table_dedupe_interpolate(spark: SparkSession, data_dir: str) -> Data
 
 def wind_speed_power_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of each site's wind speed with each zone's power over training rows."""
-    joined, _ = build_training(spark, data_dir)
-    long = joined.select("zone", "Wind", F.explode("sites").alias("s")).select(
-        F.col("s.labels").alias("labels"), "zone", F.col("s.wind_speed_10m").alias("x"), F.col("Wind").alias("y")
-    ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = long.groupBy("labels", "zone").agg(
-        F.count(F.lit(1)).alias("pairs"), F.corr("x", "y").alias("_r"),
-        F.min("x").alias("_x0"), F.max("x").alias("_x1"), F.min("y").alias("_y0"), F.max("y").alias("_y1"),
-    )
-    usable = (F.col("pairs") >= 2) & (F.col("_x0") != F.col("_x1")) & (F.col("_y0") != F.col("_y1"))
-    return stats.select("labels", "zone", "pairs", F.when(usable, F.col("_r")).alias("r"))
+    aligned, labels = weather.wide_weather_and_labels(spark, data_dir)
+    train_power = power.clean_power_of(spark, data_dir).where(~in_holdout(F.col("time")))
+    site_blocks = correlation.blocks_for(len(labels))
+    zone_blocks = correlation.blocks_for(power_readings(spark, data_dir).select("zone").distinct().count())
+    return correlation.site_zone_correlations(
+        correlation.site_blocks(aligned, "wind_speed_10m", site_blocks), site_blocks,
+        correlation.zone_blocks(train_power, "Wind", zone_blocks), zone_blocks)
 
 
 #: Hour lags tried when checking the weather clock against the power clock.
